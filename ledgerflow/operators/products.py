@@ -158,7 +158,8 @@ def fact_claim(claim: DataFrame, fnol: DataFrame, party: DataFrame) -> DataFrame
 
 
 TRIAGE_COLUMNS = (
-    "claim_id", "policy_id", "insured_name", "line_of_business", "region", "incurred_amount",
+    "claim_id", "policy_id", "insured_name", "line_of_business", "region", "claim_status",
+    "incurred_amount",
     "paid_amount", "reserve_amount", "fraud_score", "fraud_flag", "litigation_flag",
     "report_lag_days", "cause_of_loss", "kyc_risk_rating", "triage_priority",
 )

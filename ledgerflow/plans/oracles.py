@@ -1,0 +1,15 @@
+"""Reference SQL for DuckDB, one ``.sql`` file per dataset beside this module.
+
+Each file computes what the query of the same name returns, over views named after the
+raw entities. Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerflow.operators import controls as A
 from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import products as D
@@ -378,6 +379,8 @@ class Pipeline:
 
         # Land the batch with lineage; a replay writes a new attempt, never a second copy.
         w("raw", stamp_lineage(rows, batch_id, f"LATE-{batch_id}"))
+        w("balance", A.balance(A.profile_pairs({"late_claim": rows}, {"late_claim": r("raw")})))
+        A.control_gate(r("balance"))
 
         claims_before = self.current_claims()
         gl_before = self.current_gl()
