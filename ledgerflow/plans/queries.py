@@ -428,21 +428,28 @@ def _view_totals(tb: DataFrame, period_col: str) -> DataFrame:
                                       cat("EXPENSE").alias("expenses"))
 
 
+def _null_safe_left(left: DataFrame, totals: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Left join of per-month totals that matches the NULL month too; totals columns are
+    renamed with ``prefix``."""
+    t = totals.select(F.col(key).alias("_k"), *[F.col(c).alias(f"{prefix}_{c}")
+                                                 for c in totals.columns if c != key])
+    return left.join(t, left[key].eqNullSafe(t["_k"]), "left").drop("_k")
+
+
 def booked_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per posting month the first batch touched: losses and ratios before and after."""
     from ledgerflow.functions.columns import ratio_half_up
 
     p = _late(spark, raw_dir)
     months = p.batch_table(1, "journals").select("posting_period").distinct()
-    before = _view_totals(p.table("ledger/trial_balance"), "posting_period").alias("b")
-    after = _view_totals(p.batch_table(1, "trial_balance"), "posting_period").alias("a")
+    before = _view_totals(p.table("ledger/trial_balance"), "posting_period")
+    after = _view_totals(p.batch_table(1, "trial_balance"), "posting_period")
     zero = F.lit(0).cast("decimal(38,2)")
-    j = months.join(before, "posting_period", "left").select(
-        "posting_period", *[F.col(f"b.{c}").alias(f"{c}_b") for c in ("losses", "premium", "expenses")]
-    ).join(after, "posting_period", "left")
-    lb, la = F.coalesce("losses_b", zero), F.coalesce("a.losses", zero)
-    pb, pa = F.col("premium_b"), F.col("a.premium")
-    eb, ea = F.coalesce("expenses_b", zero), F.coalesce("a.expenses", zero)
+    j = _null_safe_left(_null_safe_left(months, before, "posting_period", "b"), after,
+                        "posting_period", "a")
+    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
+    pb, pa = F.col("b_premium"), F.col("a_premium")
+    eb, ea = F.coalesce("b_expenses", zero), F.coalesce("a_expenses", zero)
     return j.select(
         "posting_period", lb.alias("losses_before"), la.alias("losses_after"),
         ratio_half_up(lb, pb, 4).alias("loss_ratio_before"),
@@ -458,16 +465,15 @@ def restatement_impact(spark: SparkSession, raw_dir: str, k: int = 12) -> DataFr
 
     p = _late(spark, raw_dir)
     months = p.batch_table(1, "journals").select("origin_period").distinct()
-    before = _view_totals(p.table("ledger/trial_balance_by_origin"), "origin_period").alias("b")
-    after = _view_totals(p.batch_table(1, "trial_balance_by_origin"), "origin_period").alias("a")
+    before = _view_totals(p.table("ledger/trial_balance_by_origin"), "origin_period")
+    after = _view_totals(p.batch_table(1, "trial_balance_by_origin"), "origin_period")
     zero = F.lit(0).cast("decimal(38,2)")
-    j = months.join(before, "origin_period", "left").select(
-        "origin_period", F.col("b.losses").alias("lb"), F.col("b.premium").alias("pb")
-    ).join(after, "origin_period", "left")
-    lb, la = F.coalesce("lb", zero), F.coalesce("a.losses", zero)
+    j = _null_safe_left(_null_safe_left(months, before, "origin_period", "b"), after,
+                        "origin_period", "a")
+    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
     return (j.select("origin_period", lb.alias("losses_before"), la.alias("losses_after"),
-                     ratio_half_up(lb, "pb", 4).alias("loss_ratio_before"),
-                     ratio_half_up(la, "a.premium", 4).alias("loss_ratio_after"))
+                     ratio_half_up(lb, "b_premium", 4).alias("loss_ratio_before"),
+                     ratio_half_up(la, "a_premium", 4).alias("loss_ratio_after"))
             .orderBy(F.abs(F.col("losses_after") - F.col("losses_before")).desc(), "origin_period")
             .limit(k))
 
