@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import mean_half_up, period_start, plain_ratio, ratio_half_up
 from ledgerflow.schemas import BALANCE, TOTAL
 
-ZERO = F.lit(0).cast(TOTAL)
+
+def _zero():
+    return F.lit(0).cast(TOTAL)
 
 
 def actuarial_report(fact_clm: DataFrame, fact_pol: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def claims_report(fact_clm: DataFrame) -> DataFrame:
 def _pnl(tb: DataFrame, period_col: str) -> DataFrame:
     """Pivot of balances by category per line, region and period (0 when absent)."""
     def cat(name: str):
-        return F.coalesce(F.sum(F.when(F.col("gl_category") == name, F.col("balance"))), ZERO) \
+        return F.coalesce(F.sum(F.when(F.col("gl_category") == name, F.col("balance"))), _zero()) \
             .cast(TOTAL)
     return tb.groupBy("line_of_business", "region", period_col).agg(
         cat("REVENUE").alias("premium_revenue"), cat("EXPENSE").alias("expenses"),
@@ -237,7 +239,7 @@ def ceded_listing(ceded: DataFrame) -> DataFrame:
 
 def late_kpis(log: DataFrame, calendar: DataFrame) -> DataFrame:
     def adj(entry: str):
-        return F.coalesce(F.sum(F.when(F.col("entry_type") == entry, F.col("adjustment"))), ZERO) \
+        return F.coalesce(F.sum(F.when(F.col("entry_type") == entry, F.col("adjustment"))), _zero()) \
             .cast(TOTAL)
     from_log = log.agg(
         F.count_distinct("batch_id").alias("late_batches"),

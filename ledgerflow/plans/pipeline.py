@@ -85,6 +85,8 @@ class Pipeline:
         self.run_at = _now()
         self._done: set[str] = set()
         self._lock = threading.RLock()
+        self.step_times: dict[str, float] = {}
+        self._commits: list | None = None
 
     # -- plumbing ---------------------------------------------------------------------
 
@@ -256,11 +258,15 @@ class Pipeline:
         return [r[0] for r in rows if r[0] is not None]
 
     def commits(self) -> list:
-        """Committed late batches, in order; the commit log is one row per batch."""
-        name = f"{self.late_root}/commits"
-        if not self.store.exists(name):
-            return []
-        return sorted(self.store.read(name, COMMIT_LOG).collect(), key=lambda r: r["batch_seq"])
+        """Committed late batches, in order; the commit log is one row per batch.
+
+        Read once per pipeline object and refreshed by every commit it makes.
+        """
+        if self._commits is None:
+            name = f"{self.late_root}/commits"
+            rows = self.store.read(name, COMMIT_LOG).collect() if self.store.exists(name) else []
+            self._commits = sorted(rows, key=lambda r: r["batch_seq"])
+        return list(self._commits)
 
     def _from_commits(self, table: str, schema: StructType | None = None) -> list[DataFrame]:
         out = []
@@ -372,7 +378,9 @@ class Pipeline:
         at = _now()
 
         def w(name: str, df: DataFrame, part: list[str] | None = None) -> None:
+            t = _now()
             self.store.write(f"{attempt}/{name}", df, part)
+            self.step_times[name] = (_now() - t).total_seconds()
 
         def r(name: str) -> DataFrame:
             return self.store.read(f"{attempt}/{name}")
@@ -435,4 +443,5 @@ class Pipeline:
         commit = self.spark.createDataFrame(
             [(seq, batch_id, booking, attempt, lines_added, _now())], COMMIT_LOG)
         self.store.append(f"{self.late_root}/commits", commit)
+        self._commits = None
         return True
