@@ -200,3 +200,8 @@ def conform_headcount(raw: DataFrame) -> DataFrame:
 
 def conform_plan(raw: DataFrame) -> DataFrame:
     return conform("plan_forecast", raw)
+
+
+def conform_lookup(raw: DataFrame, key: str) -> DataFrame:
+    """Lookup extracts (reserve factors, the rule catalogue) are deduplicated only."""
+    return dedup_latest(raw, key)

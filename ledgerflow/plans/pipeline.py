@@ -118,7 +118,11 @@ class Pipeline:
         """A pipeline sharing this one's base tables with a separate late-batch state."""
         other = Pipeline(self.spark, self.raw_dir, self.store.root, self.actor, late_root,
                          self.parallelism)
-        other._done = {s for s in self._done if not s.startswith("late")}
+        # Base stages are shared (built once for both); late stages are keyed by their root.
+        other.store = self.store
+        other._done = self._done
+        other._lock = self._lock
+        other.run_at = self.run_at
         return other
 
     # -- organized zone ----------------------------------------------------------------

@@ -637,3 +637,34 @@ def adjustments_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def period_listing(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.period_listing(_late(spark, raw_dir).current_calendar())
+
+
+def ceded_listing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dashboard listing of ceded reinsurance by line and treaty type."""
+    return R.ceded_listing(reinsurance_ceded(spark, raw_dir))
+
+
+def late_journal_listing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dashboard listing of what each late batch changed and where it was booked."""
+    return R.late_journal_listing(late_arrival_summary(spark, raw_dir))
+
+
+def semantic_flagged_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows the plausibility checks flagged, with the check, its issue and the record key."""
+    semantic_quality_checks(spark, raw_dir)
+    p = pipeline_for(spark, raw_dir)
+    parts = []
+    for check in (J.LEGAL_NAME_CHECK, J.CAUSE_LINE_CHECK, J.DESCRIPTION_CHECK):
+        name = f"organized_semantic/{check.entity}_flagged"
+        if p.store.exists(name):
+            parts.append(p.table(name).select(
+                F.col("_dq_ai_run_id").alias("dq_run_id"), F.lit(check.entity).alias("entity"),
+                F.col("_dq_ai_check").alias("check_name"),
+                F.col(check.key).alias("record_key"),
+                F.concat_ws(" | ", *[F.col(c).cast("string") for c in check.text_columns
+                                     if c in p.table(name).columns]).alias("text"),
+                F.col("_dq_ai_issue").alias("issue")))
+    if not parts:
+        return spark.createDataFrame([], "dq_run_id string, entity string, check_name string, "
+                                         "record_key string, text string, issue string")
+    return union_all(parts)
