@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import period, period_start
+from ledgerflow.functions.joins import bounded_broadcast
 from ledgerflow.operators.conform import claim_columns, dedup_latest
 from ledgerflow.operators.ledger import (
     LATE_ADJ,
@@ -29,6 +30,7 @@ from ledgerflow.sources.tables import align_to_schema
 LATE_REPORTED = "LATE_REPORTED"
 DEVELOPMENT = "DEVELOPMENT"
 LOSS_ACCOUNTS = ("5000", "5100")
+CALENDAR_ROWS = 100_000
 
 
 def batch_id_for(booking: date) -> str:
@@ -124,7 +126,9 @@ def route_journals(deltas: DataFrame, calendar: DataFrame, booking: date) -> Dat
     """CLOSED origin month: PRIOR_PERIOD_ADJ in the booking month on the booking date.
     OPEN or unregistered: LATE_ADJ in the origin month, on the required date or else the
     first of that month."""
-    cal = calendar.select(F.col("posting_period").alias("_cal_period"), F.col("status").alias("_status"))
+    # The calendar has one row per month: bounded by the time span, not the data volume.
+    cal = bounded_broadcast(calendar.select(F.col("posting_period").alias("_cal_period"),
+                                            F.col("status").alias("_status")), CALENDAR_ROWS)
     booking_lit = F.lit(booking).cast("date")
     closed = F.coalesce(F.col("_status") == "CLOSED", F.lit(False))
     joined = deltas.join(cal, deltas["origin_period"] == cal["_cal_period"], "left")
@@ -215,13 +219,21 @@ def refresh_balance(before: DataFrame, gl_after: DataFrame, touched: DataFrame,
     """Re-aggregates only the touched months; equals a full rebuild over ``gl_after``.
 
     ``touched`` has one column named ``period_col``. The ledger is partitioned by posting
-    month, so for the booked balance the semi join prunes the scan to touched folders.
+    month, so for the booked balance the filter reads only the touched folders.
     """
     from ledgerflow.operators.ledger import trial_balance
 
-    months = touched.select(period_col).distinct()
-    kept = before.join(months, before[period_col].eqNullSafe(months[period_col]), "left_anti")
-    lines = gl_after.join(months, gl_after[period_col].eqNullSafe(months[period_col]), "left_semi")
+    # Touched months are few (bounded by the calendar, not the data), so they are listed
+    # and applied as a literal filter that prunes ledger partitions at planning time.
+    months = [r[0] for r in touched.select(period_col).distinct().collect()]
+    col = F.col(period_col)
+    named = [m for m in months if m is not None]
+    in_touched = col.isin(*named) if named else F.lit(False)
+    if None in months:
+        in_touched = in_touched | col.isNull()
+    in_touched = F.coalesce(in_touched, F.lit(False))
+    kept = before.filter(~in_touched)
+    lines = gl_after.filter(in_touched)
     return kept.unionByName(trial_balance(lines, period_col).select(*before.columns))
 
 

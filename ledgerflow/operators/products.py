@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import mean_half_up, ratio_half_up
+from ledgerflow.functions.joins import bounded_broadcast, skew_safe_lookup
+
+# Producers are a fixed list (about two thousand); far below this bound.
+PRODUCER_BROADCAST_ROWS = 200_000
 
 
 def dim_party(party: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def fact_quote(quote: DataFrame, party: DataFrame) -> DataFrame:
     """Quotes with insured name, KYC rating, binding flag, rate on line and price adequacy."""
     insured = party.select("party_id", F.col("legal_name").alias("insured_name"),
                            "kyc_risk_rating")
-    return quote.join(insured, "party_id", "left").select(
+    return skew_safe_lookup(quote, insured, "party_id").select(
         "quote_id", "party_id", "line_of_business", "region", "risk_score", "premium_quoted",
         "quote_status", "insured_name", "kyc_risk_rating",
         (F.col("quote_status") == "BOUND").alias("is_bound"),
@@ -74,7 +78,9 @@ def fact_policy(policy: DataFrame, party: DataFrame, producer: DataFrame) -> Dat
     """Policies with insured, producer name and type, in-force flag (by status) and year."""
     insured = party.select("party_id", F.col("legal_name").alias("insured_name"))
     prod = producer.select("producer_id", "producer_name", "producer_type")
-    return (policy.join(insured, "party_id", "left").join(prod, "producer_id", "left").select(
+    with_insured = skew_safe_lookup(policy, insured, "party_id")
+    prod = bounded_broadcast(prod, PRODUCER_BROADCAST_ROWS)
+    return (with_insured.join(prod, "producer_id", "left").select(
         "policy_id", "party_id", "producer_id", "line_of_business", "region", "inception_date",
         "gross_written_premium", "net_premium", "currency", "policy_status", "insured_name",
         "producer_name", "producer_type",
@@ -86,12 +92,10 @@ def fact_policy(policy: DataFrame, party: DataFrame, producer: DataFrame) -> Dat
 def fact_policy_fee(fee: DataFrame, fact_pol: DataFrame) -> DataFrame:
     """Fees with their policy's line and region; orphan fees stay with NULLs.
 
-    One policy can hold a large share of all fees. The join is a many-to-one lookup on
-    ``policy_id``; adaptive execution splits an oversized shuffle partition of the fee
-    side (skew join), and the policy side carries one row per key.
+    One policy can hold a large share of all fees, so the lookup salts hot policy ids.
     """
     pol = fact_pol.select("policy_id", "line_of_business", "region")
-    return fee.join(pol, "policy_id", "left").select(
+    return skew_safe_lookup(fee, pol, "policy_id").select(
         "fee_id", "policy_id", "fee_type", "amount", "currency", "billed_date", "paid_flag",
         "line_of_business", "region",
     )
@@ -148,7 +152,8 @@ def fact_claim(claim: DataFrame, fnol: DataFrame, party: DataFrame) -> DataFrame
     severity = (F.when(incurred >= 10_000_000, F.lit("SEVERE"))
                 .when(incurred >= 1_000_000, F.lit("LARGE"))
                 .otherwise(F.lit("ATTRITIONAL")))
-    joined = claim.join(first_notice(fnol), "claim_id", "left").join(insured, "party_id", "left")
+    joined = skew_safe_lookup(claim.join(first_notice(fnol), "claim_id", "left"), insured,
+                              "party_id")
     return joined.select(
         *[c for c in CLAIM_FACT_COLUMNS[:20]], "insured_name", "kyc_risk_rating",
         F.col("claim_status").isin("OPEN", "REOPENED").alias("is_open"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import ratio_half_up
+from ledgerflow.functions.joins import skew_safe_lookup
 
 HIGH = "HIGH"
 MEDIUM = "MEDIUM"
@@ -160,9 +161,9 @@ def flag_rows(df: DataFrame, rules: list[Expectation],
     """Adds ``_dq_failed_rules`` (ids of every failed rule, comma-joined in rule order,
     empty if none) and ``_dq_status`` (FAIL when a HIGH rule fails, else PASS).
 
-    Reference rules left-join the distinct keys of the clean parent; parents are
-    fact-sized, so the join is left to the planner (a shuffle, or a broadcast when
-    adaptive execution measures the parent as small).
+    Reference rules left-join the distinct keys of the clean parent. Parents are
+    fact-sized, so the join shuffles (or is broadcast when adaptive execution measures the
+    parent as small), and child keys repeated in a large share of rows are salted.
     """
     parents = parents or {}
     out = df
@@ -171,10 +172,10 @@ def flag_rows(df: DataFrame, rules: list[Expectation],
         if rule.rule_type != "REFERENTIAL":
             continue
         marker = f"_ref_ok_{i}"
-        keys = (parents[rule.parent].select(F.col(rule.parent_key).alias(f"_ref_key_{i}"))
-                .filter(F.col(f"_ref_key_{i}").isNotNull()).distinct()
+        keys = (parents[rule.parent].select(F.col(rule.parent_key).alias(rule.column))
+                .filter(F.col(rule.column).isNotNull()).distinct()
                 .withColumn(marker, F.lit(True)))
-        out = out.join(keys, out[rule.column] == keys[f"_ref_key_{i}"], "left").drop(f"_ref_key_{i}")
+        out = skew_safe_lookup(out, keys, rule.column)
         markers[rule.rule_id] = F.col(marker)
     failures = [(rule, ~rule.passes(markers.get(rule.rule_id))) for rule in rules]
     failed_ids = F.concat_ws(",", *[F.when(fail, F.lit(rule.rule_id)) for rule, fail in failures])

@@ -102,7 +102,7 @@ def batch_balance(p: Pipeline) -> DataFrame:
     for c in p.commits():
         booking: date = c["booking_date"]
         source = with_source_file(p.raw("late_claim")).filter(
-            F.substring("extract_ts", 1, 10) == f"{booking:%Y-%m-%d}")
+            F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
         target = p.store.read(f"{c['attempt']}/raw").filter(F.col("_bronze_batch") == c["batch_id"])
         frames.append(A.balance(A.profile_pairs({"late_claim": source}, {"late_claim": target}))
                       .withColumn("batch_id", F.lit(c["batch_id"])))

@@ -378,7 +378,7 @@ class Pipeline:
         seq = len(commits) + 1
         attempt = f"{self.late_root}/batches/{seq:04d}-{batch_id}/{new_run_id('attempt')}"
         if rows is None:
-            rows = self.raw("late_claim").filter(F.substring("extract_ts", 1, 10) == f"{booking:%Y-%m-%d}")
+            rows = self.raw("late_claim").filter(F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
         at = _now()
 
         def w(name: str, df: DataFrame, part: list[str] | None = None) -> None:

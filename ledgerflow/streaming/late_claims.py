@@ -37,7 +37,7 @@ def apply_micro_batch(p: Pipeline, batch: DataFrame) -> int:
                          .orderBy("d").collect() if r[0] is not None]
     applied = 0
     for d in dates:
-        rows = batch.filter(F.substring("extract_ts", 1, 10) == f"{d:%Y-%m-%d}")
+        rows = batch.filter(F.col("extract_ts").startswith(f"{d:%Y-%m-%d}"))
         applied += int(p.apply_late_batch(d, rows))
     return applied
 
