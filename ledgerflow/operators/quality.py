@@ -235,6 +235,36 @@ def rule_metrics(flagged: DataFrame, entity: str, rules: list[Expectation]) -> D
     )
 
 
+def rule_counts(rules: list[Expectation]) -> list[Column]:
+    """Aggregate expressions counting rows and each rule's failures, for ``observe``."""
+    failed_list = F.split(F.col("_dq_failed_rules"), ",")
+    return [F.count(F.lit(1)).alias("_n")] + [
+        F.count_if(F.array_contains(failed_list, F.lit(r.rule_id))).alias(f"_f{i}")
+        for i, r in enumerate(rules)]
+
+
+def metrics_from_counts(spark, entity: str, rules: list[Expectation], counts: dict) -> DataFrame:
+    """Rule metrics from counts observed while the flagged rows were written.
+
+    ``counts`` holds one number per rule, so building the frame on the driver is bounded.
+    """
+    n = int(counts.get("_n", 0) or 0)
+    rows = []
+    for i, r in enumerate(rules):
+        failed = int(counts.get(f"_f{i}", 0) or 0)
+        rows.append((entity, r.rule_id, r.rule_type, r.column, r.severity, n, failed,
+                     r.description, i))
+    df = spark.createDataFrame(rows, "entity string, rule_id string, rule_type string, "
+                                     "column_name string, severity string, rows_evaluated bigint, "
+                                     "rows_failed bigint, description string, rule_order int")
+    return df.select(
+        "entity", "rule_id", "rule_type", "column_name", "severity", "rows_evaluated",
+        "rows_failed",
+        F.coalesce(ratio_half_up("rows_failed", "rows_evaluated", 6, scale=0), F.lit(0.0))
+        .alias("fail_rate"),
+        (F.col("rows_failed") == 0).alias("passed"), "description", "rule_order")
+
+
 def latest_quality_run(log: DataFrame) -> DataFrame:
     """Rule results of the greatest run id, failing rules first, then severity and entity."""
     latest = log.agg(F.max("dq_run_id").alias("_latest"))

@@ -24,7 +24,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -33,7 +33,13 @@ from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import products as D
 from ledgerflow.operators.conform import conform
-from ledgerflow.operators.quality import SUITE, flag_rows, rule_metrics
+from ledgerflow.operators.quality import (
+    SUITE,
+    flag_rows,
+    metrics_from_counts,
+    rule_counts,
+    rule_metrics,
+)
 from ledgerflow.schemas import (
     BASE_ENTITIES,
     DQ_RESULT,
@@ -132,16 +138,27 @@ class Pipeline:
         parents = {p: self.clean(p) for p in REFERENCE_PARENTS.get(entity, ())}
         return flag_rows(conformed, SUITE[entity], parents)
 
+    def _publish_flagged(self, entity: str) -> DataFrame:
+        """Writes one entity's flagged rows; rule counts are observed during the write, so
+        the metrics need no second pass over the data."""
+        obs = Observation(f"dq_{entity}")
+        flagged = self._flag_entity(entity).observe(obs, *rule_counts(SUITE[entity]))
+        self.store.write(f"organized/{entity}", flagged, ["_dq_status"])
+        return metrics_from_counts(self.spark, entity, SUITE[entity], obs.get)
+
     def organized(self) -> None:
         """Conform, check and publish every entity; record rule metrics as run DQ1."""
         def build():
             independent = [e for e in BASE_ENTITIES if e not in REFERENCE_PARENTS]
-            self._parallel(lambda e=e: self.store.write(f"organized/{e}", self._flag_entity(e),
-                                                        ["_dq_status"])
-                           for e in independent)
+            metrics: dict[str, DataFrame] = {}
+
+            def publish(e: str) -> None:
+                metrics[e] = self._publish_flagged(e)
+            self._parallel(lambda e=e: publish(e) for e in independent)
             for child in ("claim", "fnol"):
-                self.store.write(f"organized/{child}", self._flag_entity(child), ["_dq_status"])
-            self.store.append("logs/dq_result", self._metrics_from_published("DQ1"))
+                publish(child)
+            frames = [metrics[e] for e in BASE_ENTITIES]
+            self.store.append("logs/dq_result", self._metrics_rows(union_all(frames), "DQ1"))
         self._stage("organized", build)
 
     def flagged(self, entity: str) -> DataFrame:
@@ -157,10 +174,6 @@ class Pipeline:
         self.organized()
         return self.store.read(f"organized/{entity}").filter(F.col("_dq_status") == "FAIL")
 
-    def _metrics_from_published(self, run_id: str) -> DataFrame:
-        frames = [rule_metrics(self.store.read(f"organized/{e}"), e, SUITE[e]) for e in BASE_ENTITIES]
-        return self._metrics_rows(union_all(frames), run_id)
-
     def _metrics_rows(self, metrics: DataFrame, run_id: str) -> DataFrame:
         out = metrics.select(F.lit(run_id).alias("dq_run_id"), F.lit("organized").alias("layer"),
                              "*", F.lit(self.run_at).cast("timestamp").alias("checked_at"))

@@ -98,3 +98,14 @@ def test_stream_applies_the_same_journals(pipe):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
     run_late_claim_stream(forked, forked.store.path("landing/late_claim"))
     assert forked.late_log().count() == b.count()
+
+
+def test_observed_rule_metrics_equal_a_second_full_run(pipe):
+    pipe._stage("quality:DQ2", lambda: pipe.quality_run("DQ2"))
+    cols = ["entity", "rule_id", "rule_type", "column_name", "severity", "rows_evaluated",
+            "rows_failed", "fail_rate", "passed"]
+    log = pipe.dq_log()
+    first = log.filter(F.col("dq_run_id") == "DQ1").select(*cols)
+    second = log.filter(F.col("dq_run_id") == "DQ2").select(*cols)
+    assert first.count() == 30
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
