@@ -46,13 +46,21 @@ def screen_late_claims(batch: DataFrame, clean_policies: DataFrame) -> DataFrame
     against clean policies; a NULL policy id passes it, as in the base load.
     """
     deduped = dedup_latest(batch, "claim_id", keep_null_keys=True)
-    return flag_rows(claim_columns(deduped), SUITE["claim"], {"policy": clean_policies})
+    # Only the batch's policy ids matter; the semi join's small side can be broadcast, so
+    # the fact-sized policy table is filtered in place instead of shuffled.
+    policies = clean_policies.select("policy_id").join(
+        batch.select("policy_id").filter(F.col("policy_id").isNotNull()).distinct(),
+        "policy_id", "left_semi")
+    return flag_rows(claim_columns(deduped), SUITE["claim"], {"policy": policies})
 
 
 def classify_late_facts(batch: DataFrame, known_claims: DataFrame) -> DataFrame:
     """LATE_REPORTED for a claim id unseen among clean claims, DEVELOPMENT otherwise."""
     ids = batch.select("claim_id").filter(F.col("claim_id").isNotNull()).distinct()
-    known = known_claims.select("claim_id").distinct().withColumn("_known", F.lit(True))
+    # Known ids are looked up for the batch's ids only (a semi join with the small side
+    # broadcastable), then joined back to the batch ids.
+    known = (known_claims.select("claim_id").join(ids, "claim_id", "left_semi").distinct()
+             .withColumn("_known", F.lit(True)))
     return ids.join(known, "claim_id", "left").select(
         "claim_id",
         F.when(F.col("_known"), F.lit(DEVELOPMENT)).otherwise(F.lit(LATE_REPORTED))

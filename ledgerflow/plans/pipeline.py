@@ -83,8 +83,9 @@ class Pipeline:
                  actor: str = "controller", late_root: str = "late", parallelism: int = 4):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
+        fresh = root is None
         root = root or f"{checkpoint_root(spark)}/ledgerflow/{new_run_id()}"
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, fresh=fresh)
         self.actor = actor
         self.late_root = late_root
         self.parallelism = parallelism
@@ -421,7 +422,12 @@ class Pipeline:
         ])
         changes = r("claim_changes")
         keys = changes.select("claim_id")
-        w("fact_changes", D.fact_claim(changes, self.clean("fnol"), self.clean("party")))
+        # Notices and parties are narrowed to the affected claims before the fact is rebuilt.
+        notices = self.clean("fnol").join(keys, "claim_id", "left_semi")
+        insureds = self.clean("party").join(
+            changes.select("party_id").filter(F.col("party_id").isNotNull()).distinct(),
+            "party_id", "left_semi")
+        w("fact_changes", D.fact_claim(changes, notices, insureds))
         facts = r("fact_changes")
         calendar = G.register_periods(
             self.current_calendar(),

@@ -48,9 +48,12 @@ def new_run_id(prefix: str = "run") -> str:
 class TableStore:
     """Named Parquet tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` marks a root this process created: nothing exists there except what it
+        writes, so existence checks need no file-system probe."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
         self._known: set[str] = set()
 
     def path(self, name: str) -> str:
@@ -83,6 +86,8 @@ class TableStore:
     def exists(self, name: str) -> bool:
         if name in self._known:
             return True
+        if self.fresh:
+            return False
         try:
             self.spark.read.parquet(self.path(name)).schema
         except AnalysisException:
