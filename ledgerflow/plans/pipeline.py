@@ -111,6 +111,9 @@ class Pipeline:
                 f.result()
 
     def _stage(self, name: str, build) -> None:
+        """Runs a stage once. A completed stage leaves a marker, written after its tables, so
+        a pipeline reopened on the same state folder skips it. Late batches carry their own
+        commit log and are always re-checked for new arrivals."""
         # Built stages return without the lock: worker threads of a later stage call these
         # guards while the thread that runs that stage holds it.
         if name in self._done:
@@ -118,7 +121,15 @@ class Pipeline:
         with self._lock:
             if name in self._done:
                 return
+            marker = "_stages/" + name.replace(":", "-")
+            durable = not name.startswith("late")
+            if durable and self.store.exists(marker):
+                self._done.add(name)
+                return
             build()
+            if durable:
+                self.store.write(marker, self.spark.createDataFrame(
+                    [(name, _now())], "stage string, completed_at timestamp"))
             self._done.add(name)
 
     def fork(self, late_root: str) -> "Pipeline":
@@ -238,16 +249,21 @@ class Pipeline:
 
     # -- ledger ------------------------------------------------------------------------
 
-    def ledger(self, reset: bool = False) -> None:
-        """Posts the base load, builds both balances, registers periods, summarises cessions.
+    def rebuild(self, reset: bool = False) -> "Pipeline":
+        """A full rebuild of the ledger from the raw extracts, as a new state folder.
 
-        Refuses to run over a state whose calendar has closed months unless ``reset``.
+        Refused while this state holds committed late batches, whose closed months must not
+        be reposted, unless ``reset`` is given. The existing state is left untouched.
         """
+        if self.commits() and not reset:
+            raise LedgerResetRequired(
+                "late batches closed months in this state; pass reset=True to rebuild")
+        return Pipeline(self.spark, self.raw_dir, actor=self.actor, parallelism=self.parallelism)
+
+    def ledger(self) -> None:
+        """Posts the base load, builds both balances, registers periods, summarises cessions."""
         def build():
             self.spokes()
-            if self.store.exists(f"{self.late_root}/commits") and not reset:
-                raise LedgerResetRequired(
-                    "late batches have closed months in this state; pass reset=True to rebuild")
             gl = G.gl_detail(self.table("spoke/fact_policy"), self.table("spoke/fact_policy_fee"),
                              self.table("spoke/fact_claim"), posted_at=self.run_at)
             self.store.write("ledger/base", gl, ["posting_period"])
