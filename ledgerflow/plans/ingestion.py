@@ -46,10 +46,11 @@ def landing_counts(p: Pipeline) -> DataFrame:
 def _log(p: Pipeline, balanced: DataFrame, run_id: str, started) -> None:
     ended = _now()
     paths = {e: p.store.path(f"landing/{e}") for e in LANDED_ENTITIES}
-    p.store.append("logs/ingestion_audit",
-                   A.ingestion_audit(balanced, run_id, "raw", started, ended, paths))
-    p.store.append("logs/control_exception",
-                   A.control_exceptions(balanced, run_id, "raw", ended))
+    p.store.append_log("logs/ingestion_audit",
+                       A.ingestion_audit(balanced, run_id, "raw", started, ended, paths),
+                       INGESTION_AUDIT)
+    p.store.append_log("logs/control_exception",
+                       A.control_exceptions(balanced, run_id, "raw", ended), CONTROL_EXCEPTION)
 
 
 def ingest(p: Pipeline, run_id: str = "R1") -> None:
@@ -92,7 +93,7 @@ def audit_log(p: Pipeline) -> DataFrame:
 
 
 def exception_log(p: Pipeline) -> DataFrame:
-    return p.store.read("logs/control_exception", CONTROL_EXCEPTION)
+    return p.store.read_or_empty("logs/control_exception", CONTROL_EXCEPTION)
 
 
 def batch_balance(p: Pipeline) -> DataFrame:

@@ -64,6 +64,12 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _publish_order(entity: str) -> tuple[int, int]:
+    """Parents first (so children waiting on them never hold every worker), then the rest."""
+    chain = ("policy", "claim", "fnol")
+    return (0, chain.index(entity)) if entity in chain else (1, BASE_ENTITIES.index(entity))
+
+
 def month_of(d: date) -> str:
     return f"{d:%Y-%m}"
 
@@ -80,7 +86,7 @@ class Pipeline:
     """One run of the pipeline over a folder of raw extracts (``<raw_dir>/<entity>.parquet``)."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None,
-                 actor: str = "controller", late_root: str = "late", parallelism: int = 4):
+                 actor: str = "controller", late_root: str = "late", parallelism: int = 8):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         fresh = root is None
@@ -161,16 +167,20 @@ class Pipeline:
     def organized(self) -> None:
         """Conform, check and publish every entity; record rule metrics as run DQ1."""
         def build():
-            independent = [e for e in BASE_ENTITIES if e not in REFERENCE_PARENTS]
-            metrics: dict[str, DataFrame] = {}
-
-            def publish(e: str) -> None:
-                metrics[e] = self._publish_flagged(e)
-            self._parallel(lambda e=e: publish(e) for e in independent)
-            for child in ("claim", "fnol"):
-                publish(child)
-            frames = [metrics[e] for e in BASE_ENTITIES]
-            self.store.append("logs/dq_result", self._metrics_rows(union_all(frames), "DQ1"))
+            # Each entity starts as soon as the parents its reference rules read are
+            # published; the rest run side by side.
+            with ThreadPoolExecutor(max_workers=max(self.parallelism, 1)) as pool:
+                futures: dict = {}
+
+                def publish(entity: str) -> DataFrame:
+                    for parent in REFERENCE_PARENTS.get(entity, ()):
+                        futures[parent].result()
+                    return self._publish_flagged(entity)
+                for entity in sorted(BASE_ENTITIES, key=_publish_order):
+                    futures[entity] = pool.submit(publish, entity)
+                frames = [futures[e].result() for e in BASE_ENTITIES]
+            self.store.append_log("logs/dq_result", self._metrics_rows(union_all(frames), "DQ1"),
+                                  DQ_RESULT)
         self._stage("organized", build)
 
     def flagged(self, entity: str) -> DataFrame:
@@ -195,7 +205,8 @@ class Pipeline:
         """Re-evaluates the rule suite over the raw extracts and appends its metrics."""
         self.organized()
         frames = [rule_metrics(self._flag_entity(e), e, SUITE[e]) for e in BASE_ENTITIES]
-        self.store.append("logs/dq_result", self._metrics_rows(union_all(frames), run_id))
+        self.store.append_log("logs/dq_result", self._metrics_rows(union_all(frames), run_id),
+                              DQ_RESULT)
 
     def dq_log(self) -> DataFrame:
         self.organized()

@@ -24,7 +24,13 @@ from ledgerflow.operators.masking import masked_party_dimension
 from ledgerflow.operators.quality import latest_quality_run as latest_run
 from ledgerflow.plans import ingestion as I
 from ledgerflow.plans.pipeline import Pipeline, month_before, month_of
-from ledgerflow.schemas import BASE_ENTITIES, ENTITY_KEYS, LANDED_ENTITIES, PERIOD_CONTROL
+from ledgerflow.schemas import (
+    BASE_ENTITIES,
+    DQ_SEMANTIC_RESULT,
+    ENTITY_KEYS,
+    LANDED_ENTITIES,
+    PERIOD_CONTROL,
+)
 from ledgerflow.sources.raw import read_entity, stamp_lineage as stamp, with_source_file
 from ledgerflow.sources.tables import union_all
 
@@ -144,7 +150,7 @@ def semantic_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
                 metrics.append(m)
             except Exception as err:  # one failing check must not stop the others
                 metrics.append(J.error_metrics(spark, check, name, "DQAI1", 200, str(err)))
-        p.store.append("logs/dq_semantic_result", union_all(metrics))
+        p.store.append_log("logs/dq_semantic_result", union_all(metrics), DQ_SEMANTIC_RESULT)
     p._stage("semantic", build)
     return p.table("logs/dq_semantic_result")
 

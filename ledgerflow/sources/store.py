@@ -71,6 +71,27 @@ class TableStore:
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         return self.write(name, df, partition_by, mode="append")
 
+    def publish_snapshot(self, name: str, df: DataFrame,
+                         partition_by: list[str] | None = None) -> str:
+        """Publishes a table's complete new contents (schema included) as ``name``.
+
+        Snapshots are never overwritten in place: a replacement is published under a new
+        name (a new run or batch attempt folder), which readers then resolve.
+        """
+        return self.write(name, df, partition_by)
+
+    def append_log(self, name: str, df: DataFrame, schema: StructType) -> bool:
+        """Appends rows to a fixed-schema log: columns aligned to ``schema`` (missing ones as
+        typed NULLs, extra ones dropped); an empty input writes nothing. Returns whether
+        anything was written."""
+        from ledgerflow.sources.tables import align_to_schema
+
+        aligned = align_to_schema(df, schema)
+        if aligned.isEmpty():
+            return False
+        self.append(name, aligned)
+        return True
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
