@@ -205,3 +205,18 @@ def conform_plan(raw: DataFrame) -> DataFrame:
 def conform_lookup(raw: DataFrame, key: str) -> DataFrame:
     """Lookup extracts (reserve factors, the rule catalogue) are deduplicated only."""
     return dedup_latest(raw, key)
+
+
+def conform_entity(entity: str, raw: DataFrame, parents: dict[str, DataFrame] | None = None,
+                   conformed_at=None, quarantine: bool = True):
+    """Transform, dedup, stamp ``_conformed_at``, then check: (clean, quarantine, metrics).
+
+    ``parents`` holds the clean parent tables that the entity's reference rules read.
+    """
+    from ledgerflow.operators.quality import SUITE, flag_rows, rule_metrics, split_quarantine
+
+    stamp = F.lit(conformed_at).cast("timestamp") if conformed_at else F.current_timestamp()
+    conformed = conform(entity, raw).withColumn("_conformed_at", stamp)
+    flagged = flag_rows(conformed, SUITE[entity], parents)
+    clean, rejected = split_quarantine(flagged, quarantine)
+    return clean, rejected, rule_metrics(flagged, entity, SUITE[entity])

@@ -55,6 +55,22 @@ def profile_pairs(source: dict[str, DataFrame], target: dict[str, DataFrame],
     return out
 
 
+def row_count_balance(source_rows, target_rows):
+    """Row variance (source minus target, a missing target counting 0) and whether it is 0."""
+    variance = source_rows - F.coalesce(target_rows, F.lit(0))
+    return variance, variance == 0
+
+
+def control_total_balance(source_total, target_total, tolerance: float = 0.0):
+    """Control-total variance to 2 dp and whether abs(variance) <= tolerance x abs(source),
+    using 1 for a zero source. A NULL target counts 0; a NULL source gives NULLs."""
+    tgt = F.coalesce(target_total, F.lit(0).cast(EXACT))
+    variance = F.when(source_total.isNotNull(), F.round(source_total - tgt, 2))
+    base = F.when(source_total == 0, F.lit(1).cast(EXACT)).otherwise(F.abs(source_total))
+    return variance, F.when(variance.isNotNull(),
+                            F.abs(variance) <= F.lit(tolerance).cast(EXACT) * base)
+
+
 def balance(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Row-count and control-total balance with a status and message per entity.
 
@@ -64,14 +80,10 @@ def balance(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """
     src_n = F.col("source_row_count")
     tgt_n = F.coalesce(F.col("target_row_count"), F.lit(0))
-    src_t = F.col("source_control_total")
+    src_t = F.when(F.col("control_column").isNotNull(), F.col("source_control_total"))
     tgt_t = F.coalesce(F.col("target_control_total"), F.lit(0).cast(EXACT))
-    variance = F.when(F.col("control_column").isNotNull() & src_t.isNotNull(),
-                      F.round(src_t - tgt_t, 2))
-    base = F.when(src_t == 0, F.lit(1).cast(EXACT)).otherwise(F.abs(src_t))
-    totals_ok = F.when(variance.isNotNull(),
-                       F.abs(variance) <= F.lit(tolerance).cast(EXACT) * base)
-    rows_ok = (src_n - tgt_n) == 0
+    _, rows_ok = row_count_balance(src_n, F.col("target_row_count"))
+    variance, totals_ok = control_total_balance(src_t, F.col("target_control_total"), tolerance)
     empty = tgt_n == 0
     status = (F.when(empty | ~rows_ok, F.lit("FAILED"))
               .when(F.coalesce(~totals_ok, F.lit(False)), F.lit("WARN"))

@@ -269,3 +269,157 @@ def closed_period_check(before: DataFrame, after: DataFrame, calendar: DataFrame
 
 class ClosedPeriodChanged(RuntimeError):
     """Raised when a batch would change a closed month of the booked trial balance."""
+
+
+def merge_late_claims(claims: DataFrame, clean_rows: DataFrame, booking: date) -> DataFrame:
+    """Upserts a batch's clean rows into the clean claims on ``claim_id``, stamping late
+    arrival and booking date; rows are replaced whole and nothing is deleted."""
+    from ledgerflow.sources.tables import upsert
+
+    return upsert(claims, merge_rows(clean_rows, booking).select(*claims.columns), ["claim_id"])
+
+
+def refresh_fact_claim(fact: DataFrame, merged_claims: DataFrame, fnol: DataFrame,
+                       party: DataFrame, keys: DataFrame) -> DataFrame:
+    """Recomputes the claim fact for the affected claims only; equals a full rebuild."""
+    from ledgerflow.operators.products import fact_claim
+    from ledgerflow.sources.tables import replace_keys
+
+    ids = keys.select("claim_id").distinct()
+    claims = merged_claims.join(ids, "claim_id", "left_semi")
+    rebuilt = fact_claim(claims.select(*[c for c in claims.columns if not c.startswith("_")]),
+                         fnol.join(ids, "claim_id", "left_semi"), party)
+    return replace_keys(fact, ids, rebuilt, ["claim_id"])
+
+
+def refresh_fraud_triage(triage: DataFrame, fact: DataFrame, keys: DataFrame) -> DataFrame:
+    """Recomputes triage for the affected claims; a claim that no longer qualifies leaves."""
+    from ledgerflow.operators.products import fraud_triage
+    from ledgerflow.sources.tables import replace_keys
+
+    ids = keys.select("claim_id").distinct()
+    return replace_keys(triage, ids, fraud_triage(fact.join(ids, "claim_id", "left_semi")),
+                        ["claim_id"])
+
+
+def post_journals(gl: DataFrame, routed: DataFrame, attributes: DataFrame, batch_id: str,
+                  batch_seq: int, booking: date, posted_at: datetime) -> DataFrame:
+    """The ledger lines a batch adds: routed adjustments whose ``gl_id`` is not yet posted."""
+    return new_journal_lines(gl, journal_lines(routed, attributes, batch_id, batch_seq, booking,
+                                               posted_at))
+
+
+def refresh_trial_balance(tb: DataFrame, gl_after: DataFrame, journals: DataFrame) -> DataFrame:
+    """The booked balance after a batch, re-aggregating only the posting months it touched."""
+    return refresh_balance(tb, gl_after, journals.select("posting_period"), "posting_period")
+
+
+def refresh_origin_balance(tbo: DataFrame, gl_after: DataFrame, journals: DataFrame) -> DataFrame:
+    """The restated balance after a batch, re-aggregating only the origin months it touched."""
+    return refresh_balance(tbo, gl_after, journals.select("origin_period"), "origin_period")
+
+
+def _view_totals(tb: DataFrame, period_col: str) -> DataFrame:
+    """Losses (paid + reserves), premium and expenses per month over all lines and regions."""
+    def cat(*names):
+        return F.coalesce(F.sum(F.when(F.col("gl_category").isin(*names), F.col("balance"))),
+                          F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)")
+    return tb.groupBy(period_col).agg(cat("LOSS", "RESERVE").alias("losses"),
+                                      cat("REVENUE").alias("premium"),
+                                      cat("EXPENSE").alias("expenses"))
+
+
+def _null_safe_left(left: DataFrame, totals: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Left join of per-month totals that matches the NULL month too; totals columns are
+    renamed with ``prefix``."""
+    t = totals.select(F.col(key).alias("_k"), *[F.col(c).alias(f"{prefix}_{c}")
+                                                 for c in totals.columns if c != key])
+    return left.join(t, left[key].eqNullSafe(t["_k"]), "left").drop("_k")
+
+
+def booked_impact(tb_before: DataFrame, tb_after: DataFrame, journals: DataFrame) -> DataFrame:
+    """Per posting month that received a journal: losses, loss and combined ratio (4 dp)
+    before and after the batch; missing amounts count 0, ratios need premium."""
+    from ledgerflow.functions.columns import ratio_half_up
+
+    months = journals.select("posting_period").distinct()
+    j = _null_safe_left(_null_safe_left(months, _view_totals(tb_before, "posting_period"),
+                                        "posting_period", "b"),
+                        _view_totals(tb_after, "posting_period"), "posting_period", "a")
+    zero = F.lit(0).cast("decimal(38,2)")
+    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
+    pb, pa = F.col("b_premium"), F.col("a_premium")
+    eb, ea = F.coalesce("b_expenses", zero), F.coalesce("a_expenses", zero)
+    return j.select(
+        "posting_period", lb.alias("losses_before"), la.alias("losses_after"),
+        ratio_half_up(lb, pb, 4).alias("loss_ratio_before"),
+        ratio_half_up(la, pa, 4).alias("loss_ratio_after"),
+        ratio_half_up(lb + eb, pb, 4).alias("combined_ratio_before"),
+        ratio_half_up(la + ea, pa, 4).alias("combined_ratio_after"),
+    )
+
+
+def restatement_impact(tbo_before: DataFrame, tbo_after: DataFrame, journals: DataFrame,
+                       k: int = 12) -> DataFrame:
+    """The k origin months whose restated losses a batch moved most (ties by month)."""
+    from ledgerflow.functions.columns import ratio_half_up
+
+    months = journals.select("origin_period").distinct()
+    j = _null_safe_left(_null_safe_left(months, _view_totals(tbo_before, "origin_period"),
+                                        "origin_period", "b"),
+                        _view_totals(tbo_after, "origin_period"), "origin_period", "a")
+    zero = F.lit(0).cast("decimal(38,2)")
+    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
+    return (j.select("origin_period", lb.alias("losses_before"), la.alias("losses_after"),
+                     ratio_half_up(lb, "b_premium", 4).alias("loss_ratio_before"),
+                     ratio_half_up(la, "a_premium", 4).alias("loss_ratio_after"))
+            .orderBy(F.abs(F.col("losses_after") - F.col("losses_before")).desc(), "origin_period")
+            .limit(k))
+
+
+def journal_summary(routed: DataFrame) -> DataFrame:
+    """Lines and adjustment of a batch's journals by entry type and ledger category."""
+    return routed.groupBy("entry_type", account_category(F.col("account_code")).alias("gl_category")) \
+        .agg(F.count(F.lit(1)).alias("lines"),
+             F.sum("adjustment").cast("decimal(38,2)").alias("adjustment"))
+
+
+def late_batch_summary(log: DataFrame) -> DataFrame:
+    """Distinct claims, lines and adjustment per batch, entry type and late type."""
+    return log.groupBy("batch_id", "entry_type", "late_type").agg(
+        F.count_distinct("claim_id").alias("claims"), F.count(F.lit(1)).alias("lines"),
+        F.sum("adjustment").cast("decimal(38,2)").alias("adjustment"))
+
+
+def ledger_loads(gl: DataFrame) -> DataFrame:
+    """One row per load (``_batch_seq``): lines it added and their loss plus reserve total."""
+    return gl.groupBy("_batch_seq").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("gl_category").isin("LOSS", "RESERVE"), F.col("amount"))),
+                   F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)").alias("loss_reserve"),
+        F.max("_batch_id").alias("batch_id"))
+
+
+def ledger_as_of(gl: DataFrame) -> DataFrame:
+    """The ledger's line count and loss plus reserve total as it stood after each load.
+
+    Loads are aggregated first (one row per load), so the running total is a window over
+    a handful of rows, never over ledger lines.
+    """
+    from pyspark.sql import Window
+
+    upto = Window.orderBy("_batch_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ledger_loads(gl).select(
+        F.col("_batch_seq").alias("batch_seq"),
+        F.sum("lines").over(upto).cast("bigint").alias("lines"),
+        F.sum("loss_reserve").over(upto).cast("decimal(38,2)").alias("loss_reserve_total"))
+
+
+def ledger_history(gl: DataFrame, k: int = 5) -> DataFrame:
+    """The k latest loads, newest first, with their kind and lines added."""
+    return ledger_loads(gl).select(
+        F.col("_batch_seq").alias("batch_seq"), "batch_id",
+        F.when(F.col("_batch_seq") == 0, F.lit("BASE_LOAD")).otherwise(F.lit("LATE_BATCH"))
+        .alias("kind"),
+        F.col("lines").alias("lines_added"),
+    ).orderBy(F.col("batch_seq").desc()).limit(k)

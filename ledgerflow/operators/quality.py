@@ -272,3 +272,27 @@ def latest_quality_run(log: DataFrame) -> DataFrame:
             .select("dq_run_id", "entity", "rule_id", "severity", "rows_evaluated",
                     "rows_failed", "fail_rate", "passed")
             .orderBy(F.col("passed").asc(), "severity", "entity", "rule_id"))
+
+
+def quality_suite(conformed: dict[str, DataFrame]) -> tuple[dict, dict, DataFrame]:
+    """The rule suite over conformed entities, parents first, so that rejections cascade:
+    a claim on a quarantined policy fails its reference rule, and so on to notices.
+
+    Returns clean tables, quarantines and one metrics frame for all entities. Clean
+    parents stay lazy here; a job that publishes them (see the pipeline) cuts lineage.
+    """
+    parent_of = {"claim": "policy", "fnol": "claim"}
+    clean: dict[str, DataFrame] = {}
+    quarantine: dict[str, DataFrame] = {}
+    metrics = []
+    for entity in SUITE:
+        if entity not in conformed:
+            continue
+        parents = {parent_of[entity]: clean[parent_of[entity]]} if entity in parent_of else {}
+        flagged = flag_rows(conformed[entity], SUITE[entity], parents)
+        clean[entity], quarantine[entity] = split_quarantine(flagged)
+        metrics.append(rule_metrics(flagged, entity, SUITE[entity]))
+    out = metrics[0]
+    for m in metrics[1:]:
+        out = out.unionByName(m)
+    return clean, quarantine, out

@@ -149,3 +149,51 @@ def error_metrics(spark: SparkSession, check: SemanticCheck, judge_name: str, ru
             ",".join(check.text_columns), None, None, None, check.severity, n,
             check.description, datetime.now(), error[:500])]
     return spark.createDataFrame(row, DQ_SEMANTIC_RESULT)
+
+
+def check_legal_name(party: DataFrame, run_id: str, judge: Judge | None = None,
+                     judge_name: str = "rules:name-patterns", n: int = 200):
+    """Flags test, placeholder or gibberish party names (MEDIUM)."""
+    return semantic_check(party, LEGAL_NAME_CHECK, judge or legal_name_judge(), judge_name,
+                          run_id, n)
+
+
+def check_cause_vs_line(spark: SparkSession, claim: DataFrame, run_id: str,
+                        judge: Judge | None = None, judge_name: str = "rules:cause-line-pairs",
+                        n: int = 200):
+    """Flags a cause of loss implausible for the claim's line of business (MEDIUM)."""
+    return semantic_check(claim, CAUSE_LINE_CHECK, judge or cause_line_judge(spark), judge_name,
+                          run_id, n)
+
+
+def check_description_vs_cause(fnol: DataFrame, claim: DataFrame, run_id: str,
+                               judge: Judge | None = None,
+                               judge_name: str = "rules:text-contains-cause", n: int = 200):
+    """Flags notices whose text disagrees with the claim's recorded cause (LOW)."""
+    return semantic_check(notices_with_cause(fnol, claim), DESCRIPTION_CHECK,
+                          judge or description_cause_judge(), judge_name, run_id, n)
+
+
+def semantic_metrics(spark: SparkSession, checks, run_id: str, n: int = 200,
+                     enabled: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Runs each (check, frame, judge, judge name) and gathers flagged rows and metrics.
+
+    A check that fails is recorded with its error in the metrics; the others still run.
+    When disabled nothing is judged and the metrics are empty.
+    """
+    flagged: dict[str, DataFrame] = {}
+    metrics = []
+    if enabled:
+        for check, df, judge, name in checks:
+            try:
+                rows, m = semantic_check(df, check, judge, name, run_id, n)
+                flagged[check.check_name] = rows
+                metrics.append(m)
+            except Exception as err:  # one failing check must not stop the others
+                metrics.append(error_metrics(spark, check, name, run_id, n, str(err)))
+    if not metrics:
+        return flagged, spark.createDataFrame([], DQ_SEMANTIC_RESULT)
+    out = metrics[0]
+    for m in metrics[1:]:
+        out = out.unionByName(m)
+    return flagged, out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.sampling import sample_rows as hash_sample
 from ledgerflow.operators import controls as A
+from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import semantic as J
@@ -142,15 +143,12 @@ def semantic_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
             (J.DESCRIPTION_CHECK, J.notices_with_cause(p.clean("fnol"), p.clean("claim")),
              J.description_cause_judge(), "rules:text-contains-cause"),
         ]
-        metrics = []
-        for check, df, judge, name in checks:
-            try:
-                flagged, m = J.semantic_check(df, check, judge, name, "DQAI1")
-                p.store.write(f"organized_semantic/{check.entity}_flagged", flagged)
-                metrics.append(m)
-            except Exception as err:  # one failing check must not stop the others
-                metrics.append(J.error_metrics(spark, check, name, "DQAI1", 200, str(err)))
-        p.store.append_log("logs/dq_semantic_result", union_all(metrics), DQ_SEMANTIC_RESULT)
+        flagged, metrics = J.semantic_metrics(spark, checks, "DQAI1")
+        by_name = {c.check_name: c for c, _, _, _ in checks}
+        for name, rows in flagged.items():
+            # Replaced on every run, even when empty, so no earlier flags linger.
+            p.store.write(f"organized_semantic/{by_name[name].entity}_flagged", rows)
+        p.store.append_log("logs/dq_semantic_result", metrics, DQ_SEMANTIC_RESULT)
     p._stage("semantic", build)
     return p.table("logs/dq_semantic_result")
 
@@ -425,112 +423,36 @@ def refresh_trial_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _late(spark, raw_dir).batch_table(1, "trial_balance")
 
 
-def _view_totals(tb: DataFrame, period_col: str) -> DataFrame:
-    def cat(*names):
-        return F.coalesce(F.sum(F.when(F.col("gl_category").isin(*names), F.col("balance"))),
-                          F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)")
-    return tb.groupBy(period_col).agg(cat("LOSS", "RESERVE").alias("losses"),
-                                      cat("REVENUE").alias("premium"),
-                                      cat("EXPENSE").alias("expenses"))
-
-
-def _null_safe_left(left: DataFrame, totals: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Left join of per-month totals that matches the NULL month too; totals columns are
-    renamed with ``prefix``."""
-    t = totals.select(F.col(key).alias("_k"), *[F.col(c).alias(f"{prefix}_{c}")
-                                                 for c in totals.columns if c != key])
-    return left.join(t, left[key].eqNullSafe(t["_k"]), "left").drop("_k")
-
-
 def booked_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per posting month the first batch touched: losses and ratios before and after."""
-    from ledgerflow.functions.columns import ratio_half_up
-
     p = _late(spark, raw_dir)
-    months = p.batch_table(1, "journals").select("posting_period").distinct()
-    before = _view_totals(p.table("ledger/trial_balance"), "posting_period")
-    after = _view_totals(p.batch_table(1, "trial_balance"), "posting_period")
-    zero = F.lit(0).cast("decimal(38,2)")
-    j = _null_safe_left(_null_safe_left(months, before, "posting_period", "b"), after,
-                        "posting_period", "a")
-    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
-    pb, pa = F.col("b_premium"), F.col("a_premium")
-    eb, ea = F.coalesce("b_expenses", zero), F.coalesce("a_expenses", zero)
-    return j.select(
-        "posting_period", lb.alias("losses_before"), la.alias("losses_after"),
-        ratio_half_up(lb, pb, 4).alias("loss_ratio_before"),
-        ratio_half_up(la, pa, 4).alias("loss_ratio_after"),
-        ratio_half_up(lb + eb, pb, 4).alias("combined_ratio_before"),
-        ratio_half_up(la + ea, pa, 4).alias("combined_ratio_after"),
-    )
+    return L.booked_impact(p.table("ledger/trial_balance"), p.batch_table(1, "trial_balance"),
+                           p.batch_table(1, "journals"))
 
 
 def restatement_impact(spark: SparkSession, raw_dir: str, k: int = 12) -> DataFrame:
     """The k origin months whose restated losses the first batch moved most."""
-    from ledgerflow.functions.columns import ratio_half_up
-
     p = _late(spark, raw_dir)
-    months = p.batch_table(1, "journals").select("origin_period").distinct()
-    before = _view_totals(p.table("ledger/trial_balance_by_origin"), "origin_period")
-    after = _view_totals(p.batch_table(1, "trial_balance_by_origin"), "origin_period")
-    zero = F.lit(0).cast("decimal(38,2)")
-    j = _null_safe_left(_null_safe_left(months, before, "origin_period", "b"), after,
-                        "origin_period", "a")
-    lb, la = F.coalesce("b_losses", zero), F.coalesce("a_losses", zero)
-    return (j.select("origin_period", lb.alias("losses_before"), la.alias("losses_after"),
-                     ratio_half_up(lb, "b_premium", 4).alias("loss_ratio_before"),
-                     ratio_half_up(la, "a_premium", 4).alias("loss_ratio_after"))
-            .orderBy(F.abs(F.col("losses_after") - F.col("losses_before")).desc(), "origin_period")
-            .limit(k))
+    return L.restatement_impact(p.table("ledger/trial_balance_by_origin"),
+                                p.batch_table(1, "trial_balance_by_origin"),
+                                p.batch_table(1, "journals"), k)
 
 
 def journal_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    routed = _late(spark, raw_dir).batch_table(1, "routed")
-    return routed.groupBy("entry_type", G.account_category(F.col("account_code")).alias("gl_category")) \
-        .agg(F.count(F.lit(1)).alias("lines"),
-             F.sum("adjustment").cast("decimal(38,2)").alias("adjustment"))
+    return L.journal_summary(_late(spark, raw_dir).batch_table(1, "routed"))
 
 
 def late_batch_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    log = _late(spark, raw_dir).late_log()
-    return log.groupBy("batch_id", "entry_type", "late_type").agg(
-        F.count_distinct("claim_id").alias("claims"), F.count(F.lit(1)).alias("lines"),
-        F.sum("adjustment").cast("decimal(38,2)").alias("adjustment"))
-
-
-def _per_load(p: Pipeline) -> DataFrame:
-    gl = p.current_gl()
-    return gl.groupBy("_batch_seq").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.when(F.col("gl_category").isin("LOSS", "RESERVE"), F.col("amount"))),
-                   F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)").alias("loss_reserve"),
-        F.max("_batch_id").alias("batch_id"))
+    return L.late_batch_summary(_late(spark, raw_dir).late_log())
 
 
 def ledger_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Line count and loss plus reserve total of the ledger after each load.
-
-    Loads are aggregated first (one row per load), so the running total is a window over
-    a handful of rows.
-    """
-    from pyspark.sql import Window
-
-    loads = _per_load(_late(spark, raw_dir))
-    upto = Window.orderBy("_batch_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return loads.select(
-        F.col("_batch_seq").alias("batch_seq"),
-        F.sum("lines").over(upto).cast("bigint").alias("lines"),
-        F.sum("loss_reserve").over(upto).cast("decimal(38,2)").alias("loss_reserve_total"))
+    """Line count and loss plus reserve total of the ledger after each load."""
+    return L.ledger_as_of(_late(spark, raw_dir).current_gl())
 
 
 def ledger_history(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
-    loads = _per_load(_late(spark, raw_dir))
-    return loads.select(
-        F.col("_batch_seq").alias("batch_seq"), "batch_id",
-        F.when(F.col("_batch_seq") == 0, F.lit("BASE_LOAD")).otherwise(F.lit("LATE_BATCH"))
-        .alias("kind"),
-        F.col("lines").alias("lines_added"),
-    ).orderBy(F.col("batch_seq").desc()).limit(k)
+    return L.ledger_history(_late(spark, raw_dir).current_gl(), k)
 
 
 # -- reports ------------------------------------------------------------------------------

@@ -109,3 +109,21 @@ def test_observed_rule_metrics_equal_a_second_full_run(pipe):
     second = log.filter(F.col("dq_run_id") == "DQ2").select(*cols)
     assert first.count() == 30
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_in_memory_suite_matches_published_clean_tables(pipe):
+    from ledgerflow.operators.conform import conform_entity
+    from ledgerflow.operators.quality import quality_suite
+
+    conformed = {e: conform(e, pipe.raw(e)) for e in BASE_ENTITIES}
+    clean, quarantine, metrics = quality_suite(conformed)
+    for e in ("policy", "claim", "fnol"):
+        key = ENTITY_KEYS[e]
+        a, b = clean[e].select(key), pipe.clean(e).select(key)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, e
+    assert metrics.count() == 30
+    c_clean, c_quarantine, _ = conform_entity("claim", pipe.raw("claim"),
+                                              {"policy": pipe.clean("policy")})
+    assert "_conformed_at" in c_clean.columns
+    assert c_clean.count() == pipe.clean("claim").count()
+    assert c_quarantine.count() == pipe.quarantine("claim").count()
