@@ -104,6 +104,8 @@ def batch_balance(p: Pipeline) -> DataFrame:
         booking: date = c["booking_date"]
         source = with_source_file(p.raw("late_claim")).filter(
             F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
+        if c["source_files"]:
+            source = source.filter(F.col("_source_file").isin(*c["source_files"]))
         target = p.store.read(f"{c['attempt']}/raw").filter(F.col("_bronze_batch") == c["batch_id"])
         frames.append(A.balance(A.profile_pairs({"late_claim": source}, {"late_claim": target}))
                       .withColumn("batch_id", F.lit(c["batch_id"])))

@@ -26,7 +26,15 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from ledgerflow.operators import controls as A
 from ledgerflow.operators import late as L
@@ -47,7 +55,7 @@ from ledgerflow.schemas import (
     LATE_ARRIVAL_LOG,
     PERIOD_CONTROL,
 )
-from ledgerflow.sources.raw import read_entity, stamp_lineage
+from ledgerflow.sources.raw import read_entity, stamp_lineage, with_source_file
 from ledgerflow.sources.store import TableStore, checkpoint_root, new_run_id
 from ledgerflow.sources.tables import align_to_schema, union_all
 
@@ -55,6 +63,7 @@ COMMIT_LOG = StructType([
     StructField("batch_seq", LongType()), StructField("batch_id", StringType()),
     StructField("booking_date", DateType()), StructField("attempt", StringType()),
     StructField("lines_added", LongType()), StructField("committed_at", TimestampType()),
+    StructField("source_files", ArrayType(StringType())),
 ])
 
 REFERENCE_PARENTS = {"claim": ("policy",), "fnol": ("claim",)}
@@ -407,19 +416,34 @@ class Pipeline:
         self._stage(f"late:{self.late_root}", build)
 
     def apply_late_batch(self, booking: date, rows: DataFrame | None = None) -> bool:
-        """Applies one batch; returns False when it was already committed (a replay).
-
-        ``rows`` defaults to the late facts whose ``extract_ts`` falls on ``booking``.
+        """Applies the late facts of one booking date; returns False when there is nothing new.
+
+        ``rows`` defaults to the raw late facts whose ``extract_ts`` falls on ``booking``.
+        Each commit records the source files it applied. Rows from files already applied
+        for this booking date are a replay and post nothing; rows from new files (a
+        delivery split over several files, or a straggler) are applied as a follow-up
+        batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. Only the file names of
+        the batch, never its rows, come back to the driver.
         """
         self.ledger()
-        batch_id = L.batch_id_for(booking)
+        base_id = L.batch_id_for(booking)
         commits = self.commits()
-        if any(c["batch_id"] == batch_id for c in commits):
+        same_day = [c for c in commits if c["booking_date"] == booking]
+        applied = {f for c in same_day for f in (c["source_files"] or [])}
+        if rows is None:
+            rows = with_source_file(self.raw("late_claim")).filter(
+                F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
+        elif "_source_file" not in rows.columns:
+            rows = rows.withColumn("_source_file", F.lit(None).cast("string"))
+        files = sorted(r[0] or "" for r in rows.select("_source_file").distinct().collect())
+        new_files = [f for f in files if f not in applied]
+        if not new_files or (same_day and not [f for f in new_files if f]):
             return False
+        if applied:
+            rows = rows.filter(F.coalesce(F.col("_source_file"), F.lit("")).isin(*new_files))
+        batch_id = base_id if not same_day else f"{base_id}_{len(same_day) + 1}"
         seq = len(commits) + 1
         attempt = f"{self.late_root}/batches/{seq:04d}-{batch_id}/{new_run_id('attempt')}"
-        if rows is None:
-            rows = self.raw("late_claim").filter(F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
         at = _now()
 
         def w(name: str, df: DataFrame, part: list[str] | None = None) -> None:
@@ -471,17 +495,16 @@ class Pipeline:
                                   r("period_control"), booking)
         w("routed", routed)
         attrs = L.journal_attributes(gl_before, changes, keys)
-        lines = L.journal_lines(r("routed"), attrs, batch_id, seq, booking, at)
         # Journals are written before any balance is touched; every later step reads them.
-        w("journals", L.new_journal_lines(gl_before, lines), ["posting_period"])
+        w("journals", L.post_journals(gl_before, r("routed"), attrs, batch_id, seq, booking, at),
+          ["posting_period"])
         journals = self.store.read(f"{attempt}/journals", GL_DETAIL)
         gl_after = gl_before.unionByName(journals)
         tb_before = self.current_tb()
         self._parallel([
-            lambda: w("trial_balance", L.refresh_balance(
-                tb_before, gl_after, journals.select("posting_period"), "posting_period")),
-            lambda: w("trial_balance_by_origin", L.refresh_balance(
-                self.current_tbo(), gl_after, journals.select("origin_period"), "origin_period")),
+            lambda: w("trial_balance", L.refresh_trial_balance(tb_before, gl_after, journals)),
+            lambda: w("trial_balance_by_origin", L.refresh_origin_balance(
+                self.current_tbo(), gl_after, journals)),
             lambda: w("log", L.late_arrival_log(
                 r("routed"), L.required_postings(facts), r("classified"), batch_id, booking, at)),
         ])
@@ -491,7 +514,7 @@ class Pipeline:
             raise L.ClosedPeriodChanged(f"{batch_id} would change closed months; not committed")
         lines_added = journals.count()
         commit = self.spark.createDataFrame(
-            [(seq, batch_id, booking, attempt, lines_added, _now())], COMMIT_LOG)
+            [(seq, batch_id, booking, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
         self.store.append(f"{self.late_root}/commits", commit)
         self._commits = None
         return True

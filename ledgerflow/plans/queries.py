@@ -345,7 +345,11 @@ def late_claim_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def continuous_late_claim_ingestion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The late-arrival log produced by applying late facts as a stream."""
+    """The late-arrival log after applying the landed late facts as a stream.
+
+    The stream keeps its own late-batch state on top of the shared base ledger, so it can
+    be compared with the batch job: both must book the same journals.
+    """
     from ledgerflow.streaming.late_claims import run_late_claim_stream
 
     p = _ledger(spark, raw_dir).fork("late-stream")
