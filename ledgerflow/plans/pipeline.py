@@ -442,6 +442,10 @@ class Pipeline:
         if applied:
             rows = rows.filter(F.coalesce(F.col("_source_file"), F.lit("")).isin(*new_files))
         batch_id = base_id if not same_day else f"{base_id}_{len(same_day) + 1}"
+        # Facts that arrive after a later booking date was applied are booked in the
+        # current booking period: their own month may already be closed.
+        latest = max((c["booking_date"] for c in commits), default=booking)
+        requested, booking = booking, max(booking, latest)
         seq = len(commits) + 1
         attempt = f"{self.late_root}/batches/{seq:04d}-{batch_id}/{new_run_id('attempt')}"
         at = _now()
@@ -514,7 +518,7 @@ class Pipeline:
             raise L.ClosedPeriodChanged(f"{batch_id} would change closed months; not committed")
         lines_added = journals.count()
         commit = self.spark.createDataFrame(
-            [(seq, batch_id, booking, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
+            [(seq, batch_id, requested, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
         self.store.append(f"{self.late_root}/commits", commit)
         self._commits = None
         return True

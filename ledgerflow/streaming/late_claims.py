@@ -52,7 +52,9 @@ def start_late_claim_stream(p: Pipeline, source: str, checkpoint: str | None = N
     # Landed folders carry source_system as a partition column, typed here as text.
     landed = StructType([f for f in schema.fields if f.name != "source_system"]
                         + [StructField("source_system", StringType(), True)])
-    stream = (p.spark.readStream.schema(landed).option("maxFilesPerTrigger", 1).parquet(source)
+    # No per-trigger file limit: every file available at a trigger is one micro-batch, so a
+    # booking date spread over several files is applied whole, in date order.
+    stream = (p.spark.readStream.schema(landed).parquet(source)
               .select(*schema.fieldNames(), F.col("_metadata.file_path").alias("_source_file")))
     writer = (stream.writeStream.foreachBatch(lambda df, _epoch: apply_micro_batch(p, df))
               .option("checkpointLocation", checkpoint))

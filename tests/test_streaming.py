@@ -13,12 +13,12 @@ def test_split_delivery_and_replay(spark, data_dir, tmp_path_factory):
     booking = base.booking_dates()[0]
     rows = base.raw("late_claim").filter(F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
     half = F.pmod(F.xxhash64("claim_id"), F.lit(2)) == 0
-    # One booking date delivered as two files that land one after the other.
+    # One booking date delivered as two files; the second lands after the first was booked.
     rows.filter(half).coalesce(1).write.mode("append").parquet(deliveries)
-    rows.filter(~half | F.col("claim_id").isNull()).coalesce(1).write.mode("append").parquet(deliveries)
-
     streamed = base.fork("late-split")
     run_late_claim_stream(streamed, deliveries)
+    rows.filter(~half | F.col("claim_id").isNull()).coalesce(1).write.mode("append").parquet(deliveries)
+    run_late_claim_stream(streamed, deliveries)
     ids = [c["batch_id"] for c in streamed.commits()]
     assert ids[0] == f"{booking:%Y%m%d}_LATE" and len(ids) == 2 and ids[1].endswith("_LATE_2")
 
@@ -36,3 +36,30 @@ def test_split_delivery_and_replay(spark, data_dir, tmp_path_factory):
             f"{streamed.commits()[0]['attempt']}/raw").drop(
             "_ingested_at", "_bronze_batch", "_abc_run_id")) is False
     assert streamed.current_gl().count() == lines
+
+
+def test_straggler_for_a_closed_month_is_booked_in_the_open_period(spark, data_dir,
+                                                                     tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("straggler-state"))
+    deliveries = str(tmp_path_factory.mktemp("straggler-deliveries"))
+    p = Pipeline(spark, f"{data_dir}/sf0.001", root=root)
+    first, second = p.booking_dates()[:2]
+    rows = p.raw("late_claim")
+    def on(d):
+        return F.col("extract_ts").startswith(f"{d:%Y-%m-%d}")
+    late_half = F.pmod(F.xxhash64("claim_id"), F.lit(2)) == 0
+    # The first date arrives without half of its claims; the second date follows.
+    rows.filter(on(first) & ~late_half).coalesce(1).write.mode("append").parquet(deliveries)
+    rows.filter(on(second)).coalesce(1).write.mode("append").parquet(deliveries)
+    run_late_claim_stream(p, deliveries)
+    rows.filter(on(first) & late_half).coalesce(1).write.mode("append").parquet(deliveries)
+    run_late_claim_stream(p, deliveries)
+    commits = p.commits()
+    assert [c["booking_date"] for c in commits] == [first, second, first]
+    assert commits[-1]["batch_id"] == f"{first:%Y%m%d}_LATE_2"
+    straggler = p.store.read(f"{commits[-1]['attempt']}/journals")
+    months = {r[0] for r in straggler.filter(F.col("entry_type") == "PRIOR_PERIOD_ADJ")
+              .select("posting_period").distinct().collect()}
+    assert months <= {f"{second:%Y-%m}"}
+    for c in commits:
+        assert p.store.read(f"{c['attempt']}/closed_check").collect()[0]["unchanged"]
