@@ -105,6 +105,8 @@ c_billing AS ({CONFORMED['billing_transaction']}),
 c_claim AS ({CONFORMED['claim']}),
 c_fnol AS ({CONFORMED['fnol']}),
 c_treaty AS ({CONFORMED['reinsurance_contract']}),
+c_headcount AS ({CONFORMED['headcount']}),
+c_plan AS ({CONFORMED['plan_forecast']}),
 party_ok AS (SELECT * FROM c_party WHERE party_id IS NOT NULL AND tax_id IS NOT NULL),
 producer_ok AS (SELECT * FROM c_producer WHERE producer_id IS NOT NULL
     AND coalesce(CAST(commission_rate AS DOUBLE) BETWEEN 0 AND 1, false)),
@@ -333,7 +335,95 @@ SELECT 'DQ_fnol_claim_ref', 'fnol', COUNT(*),
     COUNT(*) FILTER (WHERE claim_id NOT IN (SELECT claim_id FROM c_claim WHERE claim_id IS NOT NULL))
 FROM c_fnol WHERE claim_id IS NOT NULL AND claim_id NOT IN (SELECT claim_id FROM claim_ok)""")
 
+def _rng(c: str, lo: float | None, hi: float | None) -> str:
+    cond = [f"CAST({c} AS DOUBLE) >= {lo}" if lo is not None else None,
+            f"CAST({c} AS DOUBLE) <= {hi}" if hi is not None else None]
+    return "NOT coalesce(" + " AND ".join(x for x in cond if x) + ", false)"
+
+
+_EMAIL = r"'^[^@\s]+@[^@\s]+\.[^@\s]+$'"
+
+# The rule suite restated as failure predicates over the conformed CTEs, in suite order:
+# (entity, conformed CTE, key, [(rule id, type, column, severity, fails when)]).
+RULES_SQL = [
+    ("party", "c_party", "party_id", [
+        ("NN_party_id", "NOT_NULL", "party_id", "HIGH", "party_id IS NULL"),
+        ("CR002", "NOT_NULL", "tax_id", "HIGH", "tax_id IS NULL"),
+        ("DQ_party_kyc_status", "IN_SET", "kyc_status", "MEDIUM",
+         "NOT coalesce(kyc_status IN ('CLEARED', 'PENDING', 'REVIEW'), false)"),
+        ("CR004", "REGEX", "email", "MEDIUM", f"NOT coalesce(regexp_matches(email, {_EMAIL}), false)"),
+    ]),
+    ("producer", "c_producer", "producer_id", [
+        ("NN_producer_id", "NOT_NULL", "producer_id", "HIGH", "producer_id IS NULL"),
+        ("DQ_producer_commission", "RANGE", "commission_rate", "HIGH", _rng("commission_rate", 0, 1)),
+    ]),
+    ("quote", "c_quote", "quote_id", [
+        ("NN_quote_id", "NOT_NULL", "quote_id", "HIGH", "quote_id IS NULL"),
+        ("NN_party_id", "NOT_NULL", "party_id", "HIGH", "party_id IS NULL"),
+        ("CR005", "RANGE", "risk_score", "MEDIUM", _rng("risk_score", 1, 100)),
+        ("DQ_quote_premium", "RANGE", "premium_quoted", "HIGH", _rng("premium_quoted", 0, None)),
+    ]),
+    ("policy", "c_policy", "policy_id", [
+        ("NN_policy_id", "NOT_NULL", "policy_id", "HIGH", "policy_id IS NULL"),
+        ("NN_party_id", "NOT_NULL", "party_id", "HIGH", "party_id IS NULL"),
+        ("CR001", "RANGE", "gross_written_premium", "HIGH", _rng("gross_written_premium", 0.01, None)),
+        ("DQ_policy_status", "IN_SET", "policy_status", "MEDIUM",
+         "NOT coalesce(policy_status IN ('INFORCE', 'EXPIRED', 'RENEWED', 'CANCELLED'), false)"),
+    ]),
+    ("policy_fee", "c_fee", "fee_id", [
+        ("NN_fee_id", "NOT_NULL", "fee_id", "HIGH", "fee_id IS NULL"),
+        ("DQ_fee_amount", "RANGE", "amount", "MEDIUM", _rng("amount", 0, None)),
+    ]),
+    ("billing_transaction", "c_billing", "txn_id", [
+        ("NN_txn_id", "NOT_NULL", "txn_id", "HIGH", "txn_id IS NULL"),
+        ("NN_policy_id", "NOT_NULL", "policy_id", "HIGH", "policy_id IS NULL"),
+    ]),
+    ("claim", "c_claim", "claim_id", [
+        ("NN_claim_id", "NOT_NULL", "claim_id", "HIGH", "claim_id IS NULL"),
+        ("CR003", "REFERENTIAL", "policy_id", "HIGH",
+         "policy_id IS NOT NULL AND policy_id NOT IN (SELECT policy_id FROM policy_ok)"),
+        ("DQ_claim_incurred", "RANGE", "incurred_amount", "HIGH", _rng("incurred_amount", 0, None)),
+        ("DQ_claim_paid", "RANGE", "paid_amount", "MEDIUM", _rng("paid_amount", 0, None)),
+        ("DQ_claim_reserve", "RANGE", "reserve_amount", "MEDIUM", _rng("reserve_amount", 0, None)),
+    ]),
+    ("fnol", "c_fnol", "fnol_id", [
+        ("NN_fnol_id", "NOT_NULL", "fnol_id", "HIGH", "fnol_id IS NULL"),
+        ("DQ_fnol_claim_ref", "REFERENTIAL", "claim_id", "HIGH",
+         "claim_id IS NOT NULL AND claim_id NOT IN (SELECT claim_id FROM claim_ok)"),
+    ]),
+    ("reinsurance_contract", "c_treaty", "treaty_id", [
+        ("NN_treaty_id", "NOT_NULL", "treaty_id", "HIGH", "treaty_id IS NULL"),
+        ("DQ_reins_ceded_share", "RANGE", "ceded_share", "HIGH", _rng("ceded_share", 0, 1)),
+    ]),
+    ("headcount", "c_headcount", "employee_id", [
+        ("NN_employee_id", "NOT_NULL", "employee_id", "HIGH", "employee_id IS NULL"),
+        ("DQ_headcount_fte", "RANGE", "fte", "MEDIUM", _rng("fte", 0, 1)),
+    ]),
+    ("plan_forecast", "c_plan", "plan_id", [
+        ("NN_plan_id", "NOT_NULL", "plan_id", "HIGH", "plan_id IS NULL"),
+    ]),
+]
+
+RULE_METRICS_SQL = _with(
+    "SELECT entity, rule_id, rule_type, column_name, severity, rows_evaluated, rows_failed, "
+    f"coalesce({_ratio('rows_failed', 'rows_evaluated', 6, 0)}, 0.0) AS fail_rate, "
+    "rows_failed = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{entity}' AS entity, '{rid}' AS rule_id, '{rtype}' AS rule_type, "
+        f"'{col}' AS column_name, '{sev}' AS severity, COUNT(*) AS rows_evaluated, "
+        f"COUNT(*) FILTER (WHERE {fails}) AS rows_failed FROM {cte}"
+        for entity, cte, _, rules in RULES_SQL for rid, rtype, col, sev, fails in rules)
+    + "\n)")
+
+QUARANTINED_RECORDS_SQL = _with("\nUNION ALL\n".join(
+    f"SELECT '{entity}' AS entity, {key} AS record_key, concat_ws(',', "
+    + ", ".join(f"CASE WHEN {fails} THEN '{rid}' END" for rid, _, _, _, fails in rules)
+    + f") AS _dq_failed_rules FROM {cte} WHERE "
+    + " OR ".join(f"({fails})" for _, _, _, sev, fails in rules if sev == "HIGH")
+    for entity, cte, key, rules in RULES_SQL))
+
 REFERENCE_SQL: dict[str, str] = {
+    "organized_conform_and_quality": RULE_METRICS_SQL,
+    "quarantine_rows": QUARANTINED_RECORDS_SQL,
     "conform_party": CONFORMED_PARTY_SQL,
     "conform_producer": CONFORMED_PRODUCER_SQL,
     "conform_quote": CONFORMED_QUOTE_SQL,
