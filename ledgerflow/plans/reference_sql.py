@@ -421,7 +421,35 @@ QUARANTINED_RECORDS_SQL = _with("\nUNION ALL\n".join(
     + " OR ".join(f"({fails})" for _, _, _, sev, fails in rules if sev == "HIGH")
     for entity, cte, key, rules in RULES_SQL))
 
+# The first booking month is the month of the earliest late-claim booking date.
+_FIRST_BOOKING_MONTH = ("(SELECT strftime(min(CAST(substr(extract_ts, 1, 10) AS DATE)), '%Y-%m') "
+                        "FROM late_claim)")
+
+REGISTERED_PERIODS_SQL = _with(f"""
+SELECT posting_period, 'OPEN' AS status, CAST(NULL AS TIMESTAMP) AS closed_at,
+    CAST(NULL AS VARCHAR) AS closed_by
+FROM (SELECT posting_period FROM gl_detail WHERE posting_period IS NOT NULL
+      UNION SELECT {_FIRST_BOOKING_MONTH})""")
+
+PERIOD_STATUS_SQL = _with("""
+SELECT CASE WHEN posting_period <= (SELECT through FROM cut) THEN 'CLOSED' ELSE 'OPEN' END
+    AS status, COUNT(*) AS periods, min(posting_period) AS first_period,
+    max(posting_period) AS last_period
+FROM months GROUP BY 1""", f"""months AS (
+    SELECT posting_period FROM gl_detail WHERE posting_period IS NOT NULL
+    UNION SELECT {_FIRST_BOOKING_MONTH}),
+cut AS (SELECT strftime(CAST({_FIRST_BOOKING_MONTH} || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+        AS through)""")
+
+BACKFILLED_LEDGER_SQL = _with("""
+SELECT source_line_id, account_code, amount, posting_period, 'ORIGINAL' AS entry_type,
+    posting_period AS origin_period, false AS _late_arrival
+FROM gl_detail""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "register_periods": REGISTERED_PERIODS_SQL,
+    "period_status": PERIOD_STATUS_SQL,
+    "ledger_schema_backfill": BACKFILLED_LEDGER_SQL,
     "organized_conform_and_quality": RULE_METRICS_SQL,
     "quarantine_rows": QUARANTINED_RECORDS_SQL,
     "conform_party": CONFORMED_PARTY_SQL,
