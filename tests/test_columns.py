@@ -55,3 +55,29 @@ def test_mean_half_up_ignores_nulls(spark):
 def test_period_of_date(spark):
     df = spark.createDataFrame([("2024-03-05",), (None,)], "t string")
     assert [r[0] for r in df.select(period(iso_date("t"))).collect()] == ["2024-03", None]
+
+
+def test_ratio_matches_decimal_arithmetic_on_random_values(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cents = st.integers(min_value=-(10**13), max_value=10**13)
+    rows = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(cents, cents.filter(lambda d: d != 0), st.integers(min_value=0, max_value=6))
+    def collect(n, d, k):
+        rows.append((Decimal(n).scaleb(-2), Decimal(d).scaleb(-2), k))
+
+    collect()
+    # Exact ties: numerators that sit half a unit between two results.
+    rows += [(Decimal("0.05"), Decimal("1.00"), 1), (Decimal("-2.50"), Decimal("1.00"), 0),
+             (Decimal("1.25"), Decimal("100.00"), 4)]
+    df = spark.createDataFrame(rows, "n decimal(18,2), d decimal(18,2), k int")
+    by_k = {}
+    for k in range(7):
+        for r in (df.filter(F.col("k") == k)
+                  .select("n", "d", ratio_half_up("n", "d", k).alias("r")).collect()):
+            by_k[(r["n"], r["d"], k)] = r["r"]
+    for n, d, k in rows:
+        assert by_k[(n, d, k)] == _half_up(n, d, k), (n, d, k)
