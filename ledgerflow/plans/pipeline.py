@@ -500,8 +500,10 @@ class Pipeline:
         w("routed", routed)
         attrs = L.journal_attributes(gl_before, changes, keys)
         # Journals are written before any balance is touched; every later step reads them.
-        w("journals", L.post_journals(gl_before, r("routed"), attrs, batch_id, seq, booking, at),
-          ["posting_period"])
+        # Their line count is observed during the write.
+        posted = Observation(f"journals_{seq}")
+        w("journals", L.post_journals(gl_before, r("routed"), attrs, batch_id, seq, booking, at)
+          .observe(posted, F.count(F.lit(1)).alias("lines")), ["posting_period"])
         journals = self.store.read(f"{attempt}/journals", GL_DETAIL)
         gl_after = gl_before.unionByName(journals)
         tb_before = self.current_tb()
@@ -516,7 +518,7 @@ class Pipeline:
         check = r("closed_check").collect()[0]
         if not check["unchanged"]:
             raise L.ClosedPeriodChanged(f"{batch_id} would change closed months; not committed")
-        lines_added = journals.count()
+        lines_added = int(posted.get.get("lines", 0) or 0)
         commit = self.spark.createDataFrame(
             [(seq, batch_id, requested, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
         self.store.append(f"{self.late_root}/commits", commit)

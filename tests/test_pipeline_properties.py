@@ -76,6 +76,7 @@ def test_closed_months_never_change_and_replay_posts_nothing(pipe):
     for c in pipe.commits():
         check = pipe.store.read(f"{c['attempt']}/closed_check").collect()[0]
         assert check["unchanged"]
+        assert c["lines_added"] == pipe.store.read(f"{c['attempt']}/journals").count()
     lines = pipe.current_gl().count()
     for booking in pipe.booking_dates():
         assert pipe.apply_late_batch(booking) is False
