@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgerflow.functions.columns import ratio_half_up
 from ledgerflow.functions.sampling import sample_rows
@@ -33,6 +34,28 @@ def column_judge(ok: Column, issue: str) -> Judge:
     return judge
 
 
+def pandas_judge(score: Callable) -> Judge:
+    """A judge from a function over pandas batches, for model-backed verdicts.
+
+    ``score(batch) -> (ok, issue)`` receives each Arrow batch of the sampled rows as a
+    pandas DataFrame and returns two sequences aligned with it. It runs inside the tasks
+    via ``mapInPandas``, so a model is called once per batch, not once per row.
+    """
+    def judge(df: DataFrame) -> DataFrame:
+        schema = StructType(df.schema.fields + [StructField("_ok", BooleanType()),
+                                                StructField("_issue", StringType())])
+
+        def run(batches):
+            for batch in batches:
+                ok, issue = score(batch)
+                yield batch.assign(_ok=list(ok), _issue=list(issue))
+        return (df.mapInPandas(run, schema)
+                .withColumn("_verdict", F.struct(F.col("_ok").alias("ok"),
+                                                 F.col("_issue").alias("issue")))
+                .drop("_ok", "_issue"))
+    return judge
+
+
 # Names that are tests, placeholders or keyboard noise rather than a person or company.
 PLACEHOLDER_NAME = (
     r"(?i)^\s*$|^(test|dummy|sample|placeholder|unknown|none|null|n/?a|tbd|tba|xxx+|asdf\w*|qwerty)"

@@ -115,3 +115,20 @@ def test_failing_check_is_recorded_and_others_run(spark):
     assert raised
     flagged, metrics = J.semantic_check(df, check, J.legal_name_judge(), "rules", "RUN")
     assert flagged.count() == 0 and metrics.collect()[0]["rows_evaluated"] == 1
+
+
+def test_batch_judge_runs_per_arrow_batch(spark):
+    # Made-up names for the test.
+    df = spark.createDataFrame([(str(i), n) for i, n in enumerate(
+        ["Acme Ltd", "R2D2 Holdings", "Blue Harbour plc", "Unit 7", None])],
+        "party_id string, legal_name string")
+
+    def no_digits(batch):
+        ok = [isinstance(n, str) and not any(ch.isdigit() for ch in n) for n in batch["legal_name"]]
+        return ok, ["" if o else "digits in name" for o in ok]
+
+    flagged, metrics = J.semantic_check(df, J.LEGAL_NAME_CHECK, J.pandas_judge(no_digits),
+                                        "batch:no-digits", "RUN")
+    assert sorted(r["party_id"] for r in flagged.collect()) == ["1", "3", "4"]
+    m = metrics.collect()[0]
+    assert (m["rows_evaluated"], m["rows_flagged"], m["model"]) == (5, 3, "batch:no-digits")
