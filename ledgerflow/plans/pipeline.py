@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +51,7 @@ from ledgerflow.operators.quality import (
 )
 from ledgerflow.schemas import (
     BASE_ENTITIES,
+    RAW_SCHEMAS,
     DQ_RESULT,
     GL_DETAIL,
     LATE_ARRIVAL_LOG,
@@ -393,7 +395,8 @@ class Pipeline:
         return kept.unionByName(current.select(*base.columns))
 
     def late_log(self) -> DataFrame:
-        self.late()
+        """The late-arrival log of every committed batch (however it was applied)."""
+        self.ledger()
         logs = self._from_commits("log", LATE_ARRIVAL_LOG)
         if not logs:
             return self.spark.createDataFrame([], LATE_ARRIVAL_LOG)
@@ -419,28 +422,32 @@ class Pipeline:
         """Applies the late facts of one booking date; returns False when there is nothing new.
 
         ``rows`` defaults to the raw late facts whose ``extract_ts`` falls on ``booking``.
-        Each commit records the source files it applied. Rows from files already applied
-        for this booking date are a replay and post nothing; rows from new files (a
-        delivery split over several files, or a straggler) are applied as a follow-up
-        batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. Only the file names of
-        the batch, never its rows, come back to the driver.
+        Rows equal to ones already applied for this booking date are a replay and post
+        nothing; new rows (a delivery split over several files, or a straggler) are applied
+        as a follow-up batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. Each
+        commit records the source files it applied. Only file names, never rows, come back
+        to the driver.
         """
         self.ledger()
         base_id = L.batch_id_for(booking)
         commits = self.commits()
         same_day = [c for c in commits if c["booking_date"] == booking]
-        applied = {f for c in same_day for f in (c["source_files"] or [])}
         if rows is None:
             rows = with_source_file(self.raw("late_claim")).filter(
                 F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
         elif "_source_file" not in rows.columns:
             rows = rows.withColumn("_source_file", F.lit(None).cast("string"))
-        files = sorted(r[0] or "" for r in rows.select("_source_file").distinct().collect())
-        new_files = [f for f in files if f not in applied]
-        if not new_files or (same_day and not [f for f in new_files if f]):
+        if same_day:
+            # Rows already applied for this booking date (equal in every column, NULLs
+            # included) are a replay, whatever file they came from; only new ones remain.
+            cols = RAW_SCHEMAS["late_claim"].fieldNames()
+            prior = union_all([self.store.read(f"{c['attempt']}/raw").select(*cols)
+                               for c in same_day])
+            same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(prior[c]) for c in cols])
+            rows = rows.join(prior, same, "left_anti")
+        new_files = sorted(r[0] or "" for r in rows.select("_source_file").distinct().collect())
+        if not new_files:
             return False
-        if applied:
-            rows = rows.filter(F.coalesce(F.col("_source_file"), F.lit("")).isin(*new_files))
         batch_id = base_id if not same_day else f"{base_id}_{len(same_day) + 1}"
         # Facts that arrive after a later booking date was applied are booked in the
         # current booking period: their own month may already be closed.

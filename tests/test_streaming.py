@@ -63,3 +63,18 @@ def test_straggler_for_a_closed_month_is_booked_in_the_open_period(spark, data_d
     assert months <= {f"{second:%Y-%m}"}
     for c in commits:
         assert p.store.read(f"{c['attempt']}/closed_check").collect()[0]["unchanged"]
+
+
+def test_stream_then_log_applies_nothing_twice(spark, data_dir, tmp_path_factory):
+    from ledgerflow.plans.ingestion import land
+
+    root = str(tmp_path_factory.mktemp("stream-only"))
+    p = Pipeline(spark, f"{data_dir}/sf0.001", root=root)
+    land(p)
+    run_late_claim_stream(p, p.store.path("landing/late_claim"))
+    ids = [c["batch_id"] for c in p.commits()]
+    p.late_log().count()
+    assert [c["batch_id"] for c in p.commits()] == ids
+    p.late()
+    assert [c["batch_id"] for c in p.commits()] == ids
+    assert all(i.endswith("_LATE") for i in ids) and len(ids) == len(p.booking_dates())
