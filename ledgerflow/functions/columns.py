@@ -65,7 +65,10 @@ def ratio_half_up(numerator: str | Column, denominator: str | Column, digits: in
     top = (F.abs(n) * F.lit(2 * 10**digits) + F.abs(d)).cast(DecimalType(38, 0))
     bottom = (F.abs(d) * F.lit(2)).cast(DecimalType(38, 0))
     whole = ((top - top % bottom) / bottom).cast(DecimalType(38, 0))
-    return (sign * whole).cast("double") / F.lit(float(10**digits))
+    # One rounding to double: the exact decimal result, read from its decimal text.
+    exact = ((sign * whole).cast(DecimalType(38, 0)) * F.lit(10**-digits if digits else 1)
+             .cast(DecimalType(digits + 1, digits))).cast(DecimalType(38, digits))
+    return exact.cast("string").cast("double")
 
 
 def mean_half_up(c: str | Column, digits: int, scale: int = 10) -> Column:

@@ -26,10 +26,11 @@ def _units(c: str, scale: int) -> str:
 def _ratio(n: str, d: str, k: int, scale: int = 2) -> str:
     """n / d rounded half away from zero to k places, by integer arithmetic."""
     nn, dd = _units(n, scale), _units(d, scale)
+    unit = f"CAST(1 AS DECIMAL({k + 1},{k}))" if k == 0 else f"CAST('{10 ** -k:.{k}f}' AS DECIMAL({k + 1},{k}))"
     return (f"(CASE WHEN ({n}) IS NULL OR ({d}) IS NULL OR {dd} = 0 THEN NULL ELSE "
-            f"CAST((CASE WHEN ({nn} < 0) <> ({dd} < 0) THEN -1 ELSE 1 END) * "
-            f"((2 * abs({nn}) * {10 ** k} + abs({dd})) // (2 * abs({dd}))) AS DOUBLE) "
-            f"/ {float(10 ** k)} END)")
+            f"CAST(CAST(CAST(CAST((CASE WHEN ({nn} < 0) <> ({dd} < 0) THEN -1 ELSE 1 END) * "
+            f"((2 * abs({nn}) * {10 ** k} + abs({dd})) // (2 * abs({dd}))) AS DECIMAL(38,0)) "
+            f"* {unit} AS DECIMAL(38,{k})) AS VARCHAR) AS DOUBLE) END)")
 
 
 def _mean(c: str, k: int, scale: int = 10) -> str:
