@@ -96,10 +96,10 @@ def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     found = staged(map_batches(rows, _paragraphs,
                                "doc_id long, paragraph int, node long, words binary"), "paragraphs")
     place = F.struct("doc_id", "paragraph")
-    distinct = found.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    distinct = staged(distinct, "distinct-paragraphs")
-    texts = found.join(distinct.select("node", F.col("first.*")), ["node", "doc_id", "paragraph"])
-    texts = staged(texts.select("node", "words").dropDuplicates(["node"]), "paragraph-texts")
+    distinct = staged(found.groupBy("node").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"),
+        F.any_value("words").alias("words")), "distinct-paragraphs")
+    texts = distinct.select("node", "words")
     banded = map_batches(texts, lambda r: {
         "node": r["node"], "bands": [bands(shingles(w.split())) for w in r["words"]]},
         "node long, bands array<long>")
@@ -111,7 +111,7 @@ def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     members = groups.select("group", F.explode("nodes").alias("node"))
     edges = members.join(texts, "node").groupBy("group").applyInArrow(_verify, "a long, b long")
     linked = components(edges)
-    clusters = (distinct.join(linked, "node", "left")
+    clusters = (distinct.drop("words").join(linked, "node", "left")
                 .filter("copies > 1 or component is not null")
                 .withColumn("component", F.coalesce("component", "node")))
     firsts = clusters.groupBy("component").agg(F.min("first").alias("kept"))
