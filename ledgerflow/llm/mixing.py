@@ -125,9 +125,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> Data
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it. Texts are not shuffled."""
     plan = _plan(_sizes(docs), weights).select("key", "whole", "edge")
-    return (docs.withColumns({"key": _key(), "hash": _hash()}).join(plan, "key")
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), _repeats())))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("doc"), _key().alias("key"), _hash().alias("hash"))
+    return (rows.join(plan, "key").withColumn("copy", F.explode(F.array_repeat(F.lit(0), _repeats())))
+            .select("doc.*"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -120,16 +120,20 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                        "doc_id long, found array<struct<start: long, end: long, kind: string>>")
 
 
+#: Holds the text's bytes beside the other columns of a table.
+RAW = "_text_bytes"
+
+
 def _redact(rows: dict[str, list]) -> dict[str, list]:
     out = []
-    for text in rows["bytes"]:
+    for text in rows[RAW]:
         parts, at = [], 0
         for start, end, _ in find_secrets(text) if text else ():
             if end > at:
                 parts += [text[at:start], b"" if start < at else b"[SECRET]"]
                 at = end
         out.append(None if text is None else (b"".join(parts) + text[at:]).decode(errors="replace"))
-    return {**{k: v for k, v in rows.items() if k != "bytes"}, "text": out}
+    return {**{k: v for k, v in rows.items() if k != RAW}, "text": out}
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     except that ``n_chars``, where present, is the new text's length. Null texts stay null."""
     fields = [f for f in docs.schema if f.name != "text"]
     rows = docs.select(*[F.col(f"`{f.name}`") for f in fields],
-                       F.col("text").cast("binary").alias("bytes"))
+                       F.col("text").cast("binary").alias(RAW))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
                        + ["text string"])
     clean = map_batches(rows, _redact, schema).select(*[f"`{c}`" for c in docs.columns])
