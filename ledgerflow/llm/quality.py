@@ -111,7 +111,8 @@ def js_distance(counts: Column, reference: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     terms = F.zip_with(_shares(counts), _shares(reference), lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    divergence = F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2
+    return F.when(reference.isNotNull(), F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
 
 def language_references(features: DataFrame) -> DataFrame:
