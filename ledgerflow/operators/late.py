@@ -22,6 +22,7 @@ from ledgerflow.operators.ledger import (
     PRIOR_PERIOD_ADJ,
     account_category,
     account_name,
+    trial_balance_by_origin,
 )
 from ledgerflow.operators.quality import SUITE, flag_rows
 from ledgerflow.schemas import BALANCE, GL_DETAIL, LATE_ARRIVAL_LOG, MONEY
@@ -54,6 +55,14 @@ def screen_late_claims(batch: DataFrame, clean_policies: DataFrame) -> DataFrame
     return flag_rows(claim_columns(deduped), SUITE["claim"], {"policy": policies})
 
 
+def superseded_facts(batch: DataFrame, claims: DataFrame) -> DataFrame:
+    """Late facts that are older than what is known of their claim: a delivery that was
+    overtaken by a later one. They are recorded, but must not replace newer values."""
+    known = claims.select("claim_id", F.col("extract_ts").alias("_known_ts"))
+    return (batch.join(known, "claim_id").filter(F.col("extract_ts") < F.col("_known_ts"))
+            .drop("_known_ts").select(*batch.columns))
+
+
 def classify_late_facts(batch: DataFrame, known_claims: DataFrame) -> DataFrame:
     """LATE_REPORTED for a claim id unseen among clean claims, DEVELOPMENT otherwise."""
     ids = batch.select("claim_id").filter(F.col("claim_id").isNotNull()).distinct()
@@ -314,9 +323,13 @@ def refresh_trial_balance(tb: DataFrame, gl_after: DataFrame, journals: DataFram
     return refresh_balance(tb, gl_after, journals.select("posting_period"), "posting_period")
 
 
-def refresh_origin_balance(tbo: DataFrame, gl_after: DataFrame, journals: DataFrame) -> DataFrame:
-    """The restated balance after a batch, re-aggregating only the origin months it touched."""
-    return refresh_balance(tbo, gl_after, journals.select("origin_period"), "origin_period")
+def refresh_origin_balance(tbo: DataFrame, journals: DataFrame) -> DataFrame:
+    """The restated balance after a batch. Balances add up, so only the journals are aggregated
+    and added to the balance before; the ledger is not read."""
+    keys = [c for c in tbo.columns if c not in ("balance", "posting_count")]
+    return (tbo.unionByName(trial_balance_by_origin(journals)).groupBy(*keys)
+            .agg(F.sum("balance").cast(BALANCE).alias("balance"),
+                 F.sum("posting_count").alias("posting_count")).select(*tbo.columns))
 
 
 def _view_totals(tb: DataFrame, period_col: str) -> DataFrame:

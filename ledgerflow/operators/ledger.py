@@ -129,14 +129,20 @@ def gl_detail(fact_pol: DataFrame, fact_fee: DataFrame, fact_clm: DataFrame,
     return _finish(lines, ORIGINAL, posted_at)
 
 
-def trial_balance(gl: DataFrame, period_col: str = "posting_period") -> DataFrame:
-    """Balance and line count by account, line, region and period; NULLs form groups."""
-    return gl.groupBy(*TB_KEYS, period_col).agg(
+def trial_balance(gl: DataFrame, *period: str) -> DataFrame:
+    """Balance and line count by account, line, region and period (by default the posting
+    month); NULLs form groups."""
+    return gl.groupBy(*TB_KEYS, *(period or ("posting_period",))).agg(
         F.sum("amount").cast(BALANCE).alias("balance"),
         F.count(F.lit(1)).alias("posting_count"),
     )
 
 
+def currency_trial_balance(gl: DataFrame) -> DataFrame:
+    """The booked trial balance per currency; amounts of different currencies never add up."""
+    return trial_balance(gl, "posting_period", "currency")
+
+
 def trial_balance_by_origin(gl: DataFrame) -> DataFrame:
     return trial_balance(gl, "origin_period")
 

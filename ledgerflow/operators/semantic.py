@@ -59,7 +59,7 @@ def pandas_judge(score: Callable) -> Judge:
 # Names that are tests, placeholders or keyboard noise rather than a person or company.
 PLACEHOLDER_NAME = (
     r"(?i)^\s*$|^(test|dummy|sample|placeholder|unknown|none|null|n/?a|tbd|tba|xxx+|asdf\w*|qwerty)"
-    r"(\s|$|[^a-z])|\b(test account|unknown insured|asdfgh|qwerty)\b|^[^\p{L}]*$|(.)\2{3,}"
+    r"(\s|$|\P{L})|\b(test account|unknown insured|asdfgh|qwerty)\b|^[^\p{L}]*$|(?<letter>.)\k<letter>{3,}"
 )
 
 
@@ -119,12 +119,13 @@ class SemanticCheck:
 
 
 def semantic_check(df: DataFrame, check: SemanticCheck, judge: Judge, judge_name: str,
-                   run_id: str, n: int = 200, seed: str = "42") -> tuple[DataFrame, DataFrame]:
-    """Judges a repeatable sample of at most ``n`` rows.
+                   run_id: str, n: int | None = 200,
+                   seed: str = "42") -> tuple[DataFrame, DataFrame]:
+    """Judges a repeatable sample of at most ``n`` rows, or every row if ``n`` is None.
 
     Returns (flagged rows with issue, run id and check name; one metrics row).
     """
-    sampled = sample_rows(df, check.key, n, seed).drop("sample_rank")
+    sampled = df if n is None else sample_rows(df, check.key, n, seed).drop("sample_rank")
     judged = judge(sampled)
     flag = ~F.coalesce(F.col("_verdict.ok"), F.lit(False))
     flagged = judged.filter(flag).select(
@@ -170,33 +171,10 @@ def error_metrics(spark: SparkSession, check: SemanticCheck, judge_name: str, ru
     """A metrics row recording that a check failed to run; other checks still run."""
     row = [(run_id, "organized", check.entity, check.check_name, check.check_type, judge_name,
             ",".join(check.text_columns), None, None, None, check.severity, n,
-            check.description, datetime.now(), error[:500])]
+            check.description, datetime.now(), error)]
     return spark.createDataFrame(row, DQ_SEMANTIC_RESULT)
 
 
-def check_legal_name(party: DataFrame, run_id: str, judge: Judge | None = None,
-                     judge_name: str = "rules:name-patterns", n: int = 200):
-    """Flags test, placeholder or gibberish party names (MEDIUM)."""
-    return semantic_check(party, LEGAL_NAME_CHECK, judge or legal_name_judge(), judge_name,
-                          run_id, n)
-
-
-def check_cause_vs_line(spark: SparkSession, claim: DataFrame, run_id: str,
-                        judge: Judge | None = None, judge_name: str = "rules:cause-line-pairs",
-                        n: int = 200):
-    """Flags a cause of loss implausible for the claim's line of business (MEDIUM)."""
-    return semantic_check(claim, CAUSE_LINE_CHECK, judge or cause_line_judge(spark), judge_name,
-                          run_id, n)
-
-
-def check_description_vs_cause(fnol: DataFrame, claim: DataFrame, run_id: str,
-                               judge: Judge | None = None,
-                               judge_name: str = "rules:text-contains-cause", n: int = 200):
-    """Flags notices whose text disagrees with the claim's recorded cause (LOW)."""
-    return semantic_check(notices_with_cause(fnol, claim), DESCRIPTION_CHECK,
-                          judge or description_cause_judge(), judge_name, run_id, n)
-
-
 def semantic_metrics(spark: SparkSession, checks, run_id: str, n: int = 200,
                      enabled: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """Runs each (check, frame, judge, judge name) and gathers flagged rows and metrics.

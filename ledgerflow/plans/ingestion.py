@@ -7,14 +7,12 @@ entity therefore never reaches readers, and the logs explain why.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import controls as A
 from ledgerflow.plans.pipeline import Pipeline, _now
-from ledgerflow.schemas import CONTROL_EXCEPTION, INGESTION_AUDIT, LANDED_ENTITIES, RAW_SCHEMAS
+from ledgerflow.schemas import CONTROL_EXCEPTION, INGESTION_AUDIT, LANDED_ENTITIES
 from ledgerflow.sources.raw import read_landed, stamp_lineage, with_source_file, write_by_source
 from ledgerflow.sources.tables import union_all
 
@@ -97,22 +95,11 @@ def exception_log(p: Pipeline) -> DataFrame:
 
 
 def batch_balance(p: Pipeline) -> DataFrame:
-    """Each committed late batch's landed rows against the raw rows stamped with it."""
+    """Each committed late batch's balance of source against landed rows, as taken when the
+    batch was applied, whether it came from the raw extracts or from a stream."""
     p.late()
-    frames = []
-    for c in p.commits():
-        booking: date = c["booking_date"]
-        source = with_source_file(p.raw("late_claim")).filter(
-            F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
-        if c["source_files"]:
-            source = source.filter(F.col("_source_file").isin(*c["source_files"]))
-        target = p.store.read(f"{c['attempt']}/raw").filter(F.col("_bronze_batch") == c["batch_id"])
-        frames.append(A.balance(A.profile_pairs({"late_claim": source}, {"late_claim": target}))
-                      .withColumn("batch_id", F.lit(c["batch_id"])))
-    return union_all(frames).select(
+    return union_all([
+        p.store.read(f"{c['attempt']}/balance").withColumn("batch_id", F.lit(c["batch_id"]))
+        for c in p.commits()]).select(
         "batch_id", "source_row_count", "target_row_count", "source_control_total",
         "target_control_total", "status")
-
-
-def raw_schema_columns(entity: str) -> list[str]:
-    return RAW_SCHEMAS[entity].fieldNames()

@@ -288,7 +288,9 @@ class Pipeline:
             self.spokes()
             gl = G.gl_detail(self.table("spoke/fact_policy"), self.table("spoke/fact_policy_fee"),
                              self.table("spoke/fact_claim"), posted_at=self.run_at)
-            self.store.write("ledger/base", gl, ["posting_period"])
+            # Few files per month; months with very many lines are split over several tasks.
+            self.store.write("ledger/base", gl.hint("rebalance", "posting_period"),
+                             ["posting_period"])
             base = self.base_gl()
             empty_cal = self.spark.createDataFrame([], PERIOD_CONTROL)
             self._parallel([
@@ -472,9 +474,12 @@ class Pipeline:
 
         claims_before = self.current_claims()
         gl_before = self.current_gl()
-        w("screened", L.screen_late_claims(r("raw").drop(
-            "_ingested_at", "_bronze_batch", "_source_file", "_abc_run_id"),
-            self.clean("policy")), ["_dq_status"])
+        facts_in = r("raw").drop("_ingested_at", "_bronze_batch", "_source_file", "_abc_run_id")
+        w("superseded", L.superseded_facts(facts_in, claims_before))
+        overtaken = r("superseded").select("claim_id", "extract_ts").distinct()
+        w("screened", L.screen_late_claims(
+            facts_in.join(overtaken, ["claim_id", "extract_ts"], "left_anti")
+            .select(*facts_in.columns), self.clean("policy")), ["_dq_status"])
         screened = r("screened")
         clean_rows = screened.filter(F.col("_dq_status") == "PASS").drop(
             "_dq_failed_rules", "_dq_status")
@@ -517,7 +522,7 @@ class Pipeline:
         self._parallel([
             lambda: w("trial_balance", L.refresh_trial_balance(tb_before, gl_after, journals)),
             lambda: w("trial_balance_by_origin", L.refresh_origin_balance(
-                self.current_tbo(), gl_after, journals)),
+                self.current_tbo(), journals)),
             lambda: w("log", L.late_arrival_log(
                 r("routed"), L.required_postings(facts), r("classified"), batch_id, booking, at)),
         ])

@@ -131,18 +131,24 @@ def sample_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hash_sample(p.clean("claim"), "claim_id", 200, "42").select("claim_id", "sample_rank")
 
 
+def _plausibility_checks(p: Pipeline) -> list[tuple]:
+    """(check, rows, judge, judge's name) for each plausibility check."""
+    return [
+        (J.LEGAL_NAME_CHECK, p.clean("party"), J.legal_name_judge(), "rules:name-patterns"),
+        (J.CAUSE_LINE_CHECK, p.clean("claim"), J.cause_line_judge(p.spark),
+         "rules:cause-line-pairs"),
+        (J.DESCRIPTION_CHECK, J.notices_with_cause(p.clean("fnol"), p.clean("claim")),
+         J.description_cause_judge(), "rules:text-contains-cause"),
+    ]
+
+
 def semantic_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Advisory plausibility checks on sampled names, causes and notice texts."""
     p = pipeline_for(spark, raw_dir)
 
     def build():
         p.organized()
-        checks = [
-            (J.LEGAL_NAME_CHECK, p.clean("party"), J.legal_name_judge(), "rules:name-patterns"),
-            (J.CAUSE_LINE_CHECK, p.clean("claim"), J.cause_line_judge(spark), "rules:cause-line-pairs"),
-            (J.DESCRIPTION_CHECK, J.notices_with_cause(p.clean("fnol"), p.clean("claim")),
-             J.description_cause_judge(), "rules:text-contains-cause"),
-        ]
+        checks = _plausibility_checks(p)
         flagged, metrics = J.semantic_metrics(spark, checks, "DQAI1")
         by_name = {c.check_name: c for c, _, _, _ in checks}
         for name, rows in flagged.items():
@@ -286,6 +292,11 @@ def ledger_posting(spark: SparkSession, raw_dir: str) -> DataFrame:
 trial_balance = ledger_posting
 
 
+def currency_trial_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The booked trial balance of the base ledger, one balance per currency."""
+    return G.currency_trial_balance(_ledger(spark, raw_dir).base_gl())
+
+
 def trial_balance_by_origin(spark: SparkSession, raw_dir: str) -> DataFrame:
     p = pipeline_for(spark, raw_dir)
     p.late()
@@ -582,21 +593,18 @@ def late_journal_listing(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def semantic_flagged_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows the plausibility checks flagged, with the check, its issue and the record key."""
-    semantic_quality_checks(spark, raw_dir)
+    """Every record that a plausibility check flags, with the check, its issue and the record key.
+
+    Unlike the sampled run that only logs metrics, this judges all rows."""
     p = pipeline_for(spark, raw_dir)
+    p.organized()
     parts = []
-    for check in (J.LEGAL_NAME_CHECK, J.CAUSE_LINE_CHECK, J.DESCRIPTION_CHECK):
-        name = f"organized_semantic/{check.entity}_flagged"
-        if p.store.exists(name):
-            parts.append(p.table(name).select(
-                F.col("_dq_ai_run_id").alias("dq_run_id"), F.lit(check.entity).alias("entity"),
-                F.col("_dq_ai_check").alias("check_name"),
-                F.col(check.key).alias("record_key"),
-                F.concat_ws(" | ", *[F.col(c).cast("string") for c in check.text_columns
-                                     if c in p.table(name).columns]).alias("text"),
-                F.col("_dq_ai_issue").alias("issue")))
-    if not parts:
-        return spark.createDataFrame([], "dq_run_id string, entity string, check_name string, "
-                                         "record_key string, text string, issue string")
+    for check, rows, judge, name in _plausibility_checks(p):
+        flagged, _ = J.semantic_check(rows, check, judge, name, "ALL_ROWS", n=None)
+        parts.append(flagged.select(
+            F.col("_dq_ai_run_id").alias("dq_run_id"), F.lit(check.entity).alias("entity"),
+            F.col("_dq_ai_check").alias("check_name"), F.col(check.key).alias("record_key"),
+            F.concat_ws(" | ", *[F.col(c).cast("string") for c in check.text_columns
+                                 if c in flagged.columns]).alias("text"),
+            F.col("_dq_ai_issue").alias("issue")))
     return union_all(parts)

@@ -19,6 +19,13 @@ def pipe(spark, data_dir, tmp_path_factory):
     return Pipeline(spark, f"{data_dir}/odd", root=root)
 
 
+def test_name_judge_knows_repeated_and_accented_letters(spark):
+    names = {"aaaaaaaa": False, "Zzzzzz Ltd": False, "Naïma Rahal": True, "Test": False,
+             "Testa Motors": True, "Unknown é": False}
+    df = spark.createDataFrame([(n,) for n in names], "legal_name string")
+    assert {r["legal_name"]: r["_verdict"]["ok"] for r in J.legal_name_judge()(df).collect()} == names
+
+
 def test_landing_round_trip_is_the_raw_multiset(pipe):
     I.land(pipe)
     for e in LANDED_ENTITIES:

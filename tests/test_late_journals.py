@@ -77,3 +77,11 @@ def test_open_origin_without_required_side_posts_on_first_of_month(spark):
               L.route_journals(deltas, _calendar(spark), BOOKING).collect()}
     assert routed[("5100", "2024-07")]["posting_date"] == date(2024, 7, 1)
     assert routed[("5100", "2024-07")]["entry_type"] == "LATE_ADJ"
+
+
+def test_older_delivery_is_superseded(spark):
+    schema = "claim_id string, extract_ts string, paid_amount double"
+    known = spark.createDataFrame([("C1", "2025-11-15", 900.0), ("C2", "2025-09-30T10:00:00", 1.0)], schema)
+    batch = spark.createDataFrame([("C1", "2025-10-15", 500.0), ("C2", "2025-10-15", 2.0),
+                                   ("C3", "2025-10-15", 3.0), (None, "2025-10-15", 4.0)], schema)
+    assert [r["paid_amount"] for r in L.superseded_facts(batch, known).collect()] == [500.0]

@@ -1,23 +1,23 @@
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import (
+    EMAIL_PATTERN,
+    MEDIUM,
     SUITE,
-    expect_in_set,
-    expect_not_null,
-    expect_range,
-    expect_reference,
-    expect_regex,
+    Rule,
     flag_rows,
+    key_rule,
+    number,
     rule_metrics,
     split_quarantine,
 )
 
 RULES = [
-    expect_not_null("id"),
-    expect_range("amount", 0, 10, rule_id="R_AMT"),
-    expect_in_set("status", ["A", "B"], rule_id="S_STATUS"),
-    expect_regex("email", r"^[^@\s]+@[^@\s]+\.[^@\s]+$", rule_id="E_MAIL"),
-    expect_reference("parent_id", "parent", "pid", rule_id="REF_P"),
+    key_rule("id", "has an id"),
+    Rule("R_AMT", "RANGE", "amount", "small", number(lambda v: v.between(0, 10))),
+    Rule("S_STATUS", "IN_SET", "status", "known", lambda v: v.isin("A", "B"), MEDIUM),
+    Rule("E_MAIL", "REGEX", "email", "an address", lambda v: v.rlike(EMAIL_PATTERN), MEDIUM),
+    Rule("REF_P", "REFERENTIAL", "parent_id", "has a parent", parent=("parent", "pid")),
 ]
 
 
@@ -41,7 +41,7 @@ def test_null_fails_every_rule_but_reference(spark):
 
 
 def test_medium_failures_are_listed_but_keep_the_row(spark):
-    rules = [expect_not_null("id"), expect_in_set("status", ["A"], rule_id="S", severity="MEDIUM")]
+    rules = [RULES[0], Rule("S", "IN_SET", "status", "is A", lambda v: v.isin("A"), MEDIUM)]
     flagged = flag_rows(_rows(spark).filter(F.col("id") == "4"), rules)
     row = flagged.collect()[0]
     assert (row["_dq_failed_rules"], row["_dq_status"]) == ("S", "PASS")
