@@ -19,6 +19,7 @@ from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import semantic as J
+from ledgerflow.operators.conform import conform_lookup
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.masking import masked_kyc_profile as mask_kyc
 from ledgerflow.operators.masking import masked_party_dimension
@@ -131,6 +132,16 @@ def sample_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hash_sample(p.clean("claim"), "claim_id", 200, "42").select("claim_id", "sample_rank")
 
 
+def conform_reserve_factor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The newest extract of every actuarial reserve factor."""
+    return conform_lookup(spark.read.parquet(f"{raw_dir}/reserve_factor.parquet"), "factor_id")
+
+
+def conform_conformance_rule(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The newest extract of every rule in the business's catalogue."""
+    return conform_lookup(spark.read.parquet(f"{raw_dir}/conformance_rule.parquet"), "rule_id")
+
+
 def _plausibility_checks(p: Pipeline) -> list[tuple]:
     """(check, rows, judge, judge's name) for each plausibility check."""
     return [
