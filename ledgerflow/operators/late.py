@@ -55,6 +55,12 @@ def screen_late_claims(batch: DataFrame, clean_policies: DataFrame) -> DataFrame
     return flag_rows(claim_columns(deduped), SUITE["claim"], {"policy": policies})
 
 
+def undated_facts(facts: DataFrame) -> DataFrame:
+    """Late facts that no batch can take because they lack a delivery date, as quarantine rows."""
+    return (facts.filter(F.substring("extract_ts", 1, 10).try_cast("date").isNull())
+            .withColumns({"_dq_failed_rules": F.lit("LATE_extract_ts"), "_dq_status": F.lit("FAIL")}))
+
+
 def superseded_facts(batch: DataFrame, claims: DataFrame) -> DataFrame:
     """Late facts that are older than what is known of their claim: a delivery that was
     overtaken by a later one. They are recorded, but must not replace newer values."""

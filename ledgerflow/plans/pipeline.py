@@ -418,6 +418,9 @@ class Pipeline:
             self.ledger()
             for booking in self.booking_dates():
                 self.apply_late_batch(booking)
+            # Facts without a delivery time belong to no batch; they go to quarantine.
+            self.store.write(f"{self.late_root}/{new_run_id('undated')}",
+                             L.undated_facts(self.raw("late_claim")))
         self._stage(f"late:{self.late_root}", build)
 
     def apply_late_batch(self, booking: date, rows: DataFrame | None = None) -> bool:

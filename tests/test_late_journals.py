@@ -85,3 +85,10 @@ def test_older_delivery_is_superseded(spark):
     batch = spark.createDataFrame([("C1", "2025-10-15", 500.0), ("C2", "2025-10-15", 2.0),
                                    ("C3", "2025-10-15", 3.0), (None, "2025-10-15", 4.0)], schema)
     assert [r["paid_amount"] for r in L.superseded_facts(batch, known).collect()] == [500.0]
+
+
+def test_facts_without_a_delivery_date_go_to_quarantine(spark):
+    facts = spark.createDataFrame([("C1", "2025-10-15"), ("C2", None), ("C3", "soon")],
+                                  "claim_id string, extract_ts string")
+    rows = {r["claim_id"]: r["_dq_status"] for r in L.undated_facts(facts).collect()}
+    assert rows == {"C2": "FAIL", "C3": "FAIL"}
