@@ -396,6 +396,49 @@ def restatement_impact(tbo_before: DataFrame, tbo_after: DataFrame, journals: Da
             .limit(k))
 
 
+def impact_by_batch(tb: DataFrame, tbo: DataFrame, journals: DataFrame) -> DataFrame:
+    """What every late batch did to each month it touched: losses, loss ratio and combined ratio
+    before and after it, in the booked and the restated view.
+
+    ``tb`` and ``tbo`` are the balances of the base load. Journals are summed per batch and month
+    first, so the running totals are over a few rows per month, whatever the ledger's size.
+    """
+    from pyspark.sql import Window
+
+    from ledgerflow.functions.columns import ratio_half_up
+
+    total = "decimal(38,2)"
+    changes = journals.withColumnRenamed("amount", "balance")
+    views = []
+    for view, balances, month in (("BOOKED", tb, "posting_period"),
+                                  ("RESTATED", tbo, "origin_period")):
+        def sums(df: DataFrame, *load: str) -> DataFrame:
+            def cat(*names: str):
+                return F.coalesce(F.sum(F.when(F.col("gl_category").isin(*names), F.col("balance"))),
+                                  F.lit(0)).cast(total)
+            return df.groupBy(*load, F.col(month).alias("period")).agg(
+                cat("LOSS", "RESERVE").alias("losses"), cat("REVENUE").alias("premium"),
+                cat("EXPENSE").alias("expenses"))
+
+        base = sums(balances).withColumns({"_batch_seq": F.lit(0).cast("bigint"),
+                                           "_batch_id": F.lit(None).cast("string")})
+        views.append(base.unionByName(sums(changes, "_batch_seq", "_batch_id"))
+                     .withColumn("view", F.lit(view)))
+    loads = Window.partitionBy("view", "period").orderBy("_batch_seq")
+    after = loads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = loads.rowsBetween(Window.unboundedPreceding, -1)
+    names = ("losses", "premium", "expenses")
+    running = views[0].unionByName(views[1]).withColumns({
+        f"{name}_{when}": F.coalesce(F.sum(name).over(window), F.lit(0)).cast(total)
+        for name in names for when, window in (("before", before), ("after", after))})
+    return running.filter(F.col("_batch_seq") > 0).select(
+        F.col("_batch_id").alias("batch_id"), "view", "period", "losses_before", "losses_after",
+        *[ratio_half_up(f"losses_{when}", f"premium_{when}", 4).alias(f"loss_ratio_{when}")
+          for when in ("before", "after")],
+        *[ratio_half_up(F.col(f"losses_{when}") + F.col(f"expenses_{when}"), f"premium_{when}", 4)
+          .alias(f"combined_ratio_{when}") for when in ("before", "after")])
+
+
 def journal_summary(routed: DataFrame) -> DataFrame:
     """Lines and adjustment of a batch's journals by entry type and ledger category."""
     return routed.groupBy("entry_type", account_category(F.col("account_code")).alias("gl_category")) \

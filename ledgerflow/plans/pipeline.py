@@ -347,6 +347,11 @@ class Pipeline:
         return union_all([self.base_gl()] + self._from_commits("journals", GL_DETAIL)) \
             .select(*GL_DETAIL.fieldNames())
 
+    def journals(self) -> DataFrame:
+        """The journals of every committed late batch."""
+        return union_all([self.spark.createDataFrame([], GL_DETAIL)]
+                         + self._from_commits("journals", GL_DETAIL))
+
     def current_tb(self) -> DataFrame:
         self.ledger()
         return self._latest_version("trial_balance", "ledger/trial_balance")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.sampling import sample_rows as hash_sample
 from ledgerflow.operators import controls as A
+from ledgerflow.operators import forecasts as P
 from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import reports as R
@@ -24,6 +25,7 @@ from ledgerflow.operators.conform import conform
 from ledgerflow.operators.masking import masked_kyc_profile as mask_kyc
 from ledgerflow.operators.masking import masked_party_dimension
 from ledgerflow.operators.quality import latest_quality_run as latest_run
+from ledgerflow.operators.reconciliation import source_to_ledger
 from ledgerflow.plans import ingestion as I
 from ledgerflow.plans.pipeline import Pipeline, month_before, month_of
 from ledgerflow.schemas import (
@@ -349,6 +351,14 @@ def ledger_schema_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
                                          "_late_arrival")
 
 
+def source_to_ledger_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per ledger account, where every amount of the extracts went in the base load."""
+    p = _ledger(spark, raw_dir)
+    tables = ("policy", "policy_fee", "claim")
+    return source_to_ledger({t: p.raw(t) for t in tables}, {t: p.flagged(t) for t in tables},
+                            p.base_gl())
+
+
 # -- late batches -------------------------------------------------------------------------
 
 LOG_COLUMNS = ("batch_id", "booking_date", "claim_id", "late_type", "account_code", "gl_category",
@@ -464,6 +474,13 @@ def restatement_impact(spark: SparkSession, raw_dir: str, k: int = 12) -> DataFr
                                 p.batch_table(1, "journals"), k)
 
 
+def late_impact_by_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Losses and ratios before and after every late batch, for each month that it touched."""
+    p = _late(spark, raw_dir)
+    return L.impact_by_batch(p.table("ledger/trial_balance"),
+                             p.table("ledger/trial_balance_by_origin"), p.journals())
+
+
 def journal_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return L.journal_summary(_late(spark, raw_dir).batch_table(1, "routed"))
 
@@ -488,6 +505,24 @@ def actuarial_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.actuarial_report(p.current_fact_claim(), p.table("spoke/fact_policy"))
 
 
+def reported_claims_triangle(spark: SparkSession, raw_dir: str,
+                             valuation_year: int = 2025) -> DataFrame:
+    """The actuarial triangle of reported claims after all late batches."""
+    return P.reported_claims_triangle(_late(spark, raw_dir).current_fact_claim(), valuation_year)
+
+
+def ultimate_loss_projection(spark: SparkSession, raw_dir: str,
+                             valuation_year: int = 2025) -> DataFrame:
+    """Ultimate losses and the reserve for unreported claims, by line and accident year."""
+    return P.ultimate_loss_projection(actuarial_report(spark, raw_dir),
+                                      conform_reserve_factor(spark, raw_dir), valuation_year)
+
+
+def plan_vs_actual(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The financial plan against the booked ledger, by line, month and metric."""
+    return P.plan_vs_actual(conform_plan(spark, raw_dir), _late(spark, raw_dir).current_tb())
+
+
 def risk_fraud_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.risk_fraud_report(_late(spark, raw_dir).current_triage())
 
