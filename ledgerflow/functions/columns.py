@@ -82,11 +82,6 @@ def mean_half_up(c: str | Column, digits: int, scale: int = 10) -> Column:
     return ratio_half_up(total, F.count(v), digits, scale=scale)
 
 
-def exact_sum(c: str | Column, scale: int = 10) -> Column:
-    """Order-independent sum of a double column, returned as double."""
-    return F.sum(col(c).cast(DecimalType(28, scale))).cast("double")
-
-
 def plain_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """An unrounded ratio of sums as double; NULL when the denominator is zero or NULL."""
     d = col(denominator)

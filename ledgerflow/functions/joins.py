@@ -3,8 +3,9 @@
 A fact table can concentrate a large share of its rows on one key (a fleet policy's fees,
 its claims' insured, a producer writing a fifth of all business). In a shuffle join every
 row of that key lands in one task. ``skew_safe_lookup`` finds such keys with a partial
-aggregate, spreads their fact rows over ``buckets`` salt values and replicates only those
-keys' dimension rows to match; every other key joins as usual on salt 0.
+aggregate, spreads their fact rows over salt values and replicates only those keys' dimension
+rows to match; every other key joins as usual on salt 0. The number of salt values follows the
+key's row count, so a task's share of a hot key stays the same as the data grows.
 
 ``bounded_broadcast`` broadcasts a side only after checking its row count against a bound,
 so a table that grows past the bound silently falls back to a shuffle join.
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1 << 20
-SALT_BUCKETS = 32
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -30,28 +30,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def hot_keys(fact: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with at least ``threshold`` rows. At most rows/threshold keys can qualify, so
-    the result is small by construction and safe to broadcast."""
+    """Keys with at least ``threshold`` rows, and how many salt values each needs (one per
+    ``threshold`` / 4 rows). At most rows/threshold keys can qualify, so the result is small by
+    construction and safe to broadcast."""
     return (fact.filter(F.col(key).isNotNull()).groupBy(key).count()
-            .filter(F.col("count") >= threshold).select(F.col(key).alias("_hot_key")))
+            .filter(F.col("count") >= threshold)
+            .select(F.col(key).alias("_hot_key"),
+                    F.ceil(F.col("count") * 4 / threshold).cast("int").alias("_salts")))
 
 
 def skew_safe_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                     threshold: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+                     threshold: int = HOT_KEY_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` for a ``dim`` with one row per key, with hot keys salted.
 
-    Output columns are those of ``fact.join(dim, key, how)``.
+    Output columns are those of ``fact.join(dim, key, how)``. Where ``fact`` is costly to compute,
+    ``counted`` is a cheaper table with the same key column to count keys in.
     """
-    hot = F.broadcast(hot_keys(fact, key, threshold).withColumn("_is_hot", F.lit(True)))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    hot = F.broadcast(hot_keys(fact if counted is None else counted, key, threshold))
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_salts")).cast("int")
     salted_fact = (fact.join(hot, fact[key] == hot["_hot_key"], "left")
-                   .withColumn("_salt", F.when(F.col("_is_hot"), salt_of_row).otherwise(F.lit(0)))
-                   .drop("_hot_key", "_is_hot"))
+                   .withColumn("_salt", F.coalesce(salt_of_row, F.lit(0)))
+                   .drop("_hot_key", "_salts"))
     salted_dim = (dim.join(hot, dim[key] == hot["_hot_key"], "left")
-                  .withColumn("_salt", F.explode(F.when(
-                      F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                      .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot_key", "_is_hot"))
+                  .withColumn("_salt", F.explode(F.sequence(
+                      F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))))
+                  .drop("_hot_key", "_salts"))
     joined = salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
     return joined.select(*[key] + [c for c in fact.columns if c != key]
                          + [c for c in dim.columns if c != key])

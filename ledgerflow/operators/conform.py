@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions.columns import clean_code, iso_date, money
-from ledgerflow.schemas import ENTITY_KEYS
+from ledgerflow.schemas import ENTITY_KEYS, LOOKUP_ENTITIES
 from ledgerflow.sources.tables import latest_by
 
 
@@ -155,7 +155,8 @@ def conform(entity: str, raw: DataFrame) -> DataFrame:
     Deduplicating first keeps the aggregation on raw columns; the transform is row-wise,
     so the order of the two does not change the result.
     """
-    return TRANSFORMS[entity](dedup_latest(raw, ENTITY_KEYS[entity]))
+    newest = dedup_latest(raw, ENTITY_KEYS[entity])
+    return newest if entity in LOOKUP_ENTITIES else TRANSFORMS[entity](newest)
 
 
 def conform_party(raw: DataFrame) -> DataFrame:

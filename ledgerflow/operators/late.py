@@ -26,7 +26,7 @@ from ledgerflow.operators.ledger import (
 )
 from ledgerflow.operators.quality import SUITE, flag_rows
 from ledgerflow.schemas import BALANCE, GL_DETAIL, LATE_ARRIVAL_LOG, MONEY
-from ledgerflow.sources.tables import align_to_schema
+from ledgerflow.sources.tables import align_to_schema, insert_if_absent
 
 LATE_REPORTED = "LATE_REPORTED"
 DEVELOPMENT = "DEVELOPMENT"
@@ -107,6 +107,13 @@ def required_postings(claims: DataFrame) -> DataFrame:
                          F.inline(rows))
 
 
+def claim_lines(gl: DataFrame, claim_keys: DataFrame) -> DataFrame:
+    """All ledger lines of the given claims."""
+    return gl.filter(F.col("ref_type") == "CLAIM").join(
+        claim_keys.select(F.col("claim_id").alias("source_ref")).distinct(), "source_ref",
+        "left_semi").select(*gl.columns)
+
+
 def booked_positions(gl: DataFrame, claim_keys: DataFrame) -> DataFrame:
     """What the ledger holds per claim, loss account and origin month, originals and earlier
     adjustments alike. Reads only claim lines of the affected claims."""
@@ -212,10 +219,8 @@ def journal_lines(routed: DataFrame, attributes: DataFrame, batch_id: str, batch
 
 def new_journal_lines(gl: DataFrame, lines: DataFrame) -> DataFrame:
     """The journal lines whose ``gl_id`` the ledger does not hold yet."""
-    existing = (gl.filter(F.col("ref_type") == "CLAIM")
-                .join(lines.select("source_ref").distinct(), "source_ref", "left_semi")
-                .select("gl_id"))
-    return lines.join(existing, "gl_id", "left_anti").select(*lines.columns)
+    existing = claim_lines(gl, lines.select(F.col("source_ref").alias("claim_id")))
+    return insert_if_absent(existing, lines, ["gl_id"]).select(*lines.columns)
 
 
 def late_arrival_log(routed: DataFrame, required_attrs: DataFrame, late_types: DataFrame,
@@ -286,37 +291,6 @@ class ClosedPeriodChanged(RuntimeError):
     """Raised when a batch would change a closed month of the booked trial balance."""
 
 
-def merge_late_claims(claims: DataFrame, clean_rows: DataFrame, booking: date) -> DataFrame:
-    """Upserts a batch's clean rows into the clean claims on ``claim_id``, stamping late
-    arrival and booking date; rows are replaced whole and nothing is deleted."""
-    from ledgerflow.sources.tables import upsert
-
-    return upsert(claims, merge_rows(clean_rows, booking).select(*claims.columns), ["claim_id"])
-
-
-def refresh_fact_claim(fact: DataFrame, merged_claims: DataFrame, fnol: DataFrame,
-                       party: DataFrame, keys: DataFrame) -> DataFrame:
-    """Recomputes the claim fact for the affected claims only; equals a full rebuild."""
-    from ledgerflow.operators.products import fact_claim
-    from ledgerflow.sources.tables import replace_keys
-
-    ids = keys.select("claim_id").distinct()
-    claims = merged_claims.join(ids, "claim_id", "left_semi")
-    rebuilt = fact_claim(claims.select(*[c for c in claims.columns if not c.startswith("_")]),
-                         fnol.join(ids, "claim_id", "left_semi"), party)
-    return replace_keys(fact, ids, rebuilt, ["claim_id"])
-
-
-def refresh_fraud_triage(triage: DataFrame, fact: DataFrame, keys: DataFrame) -> DataFrame:
-    """Recomputes triage for the affected claims; a claim that no longer qualifies leaves."""
-    from ledgerflow.operators.products import fraud_triage
-    from ledgerflow.sources.tables import replace_keys
-
-    ids = keys.select("claim_id").distinct()
-    return replace_keys(triage, ids, fraud_triage(fact.join(ids, "claim_id", "left_semi")),
-                        ["claim_id"])
-
-
 def post_journals(gl: DataFrame, routed: DataFrame, attributes: DataFrame, batch_id: str,
                   batch_seq: int, booking: date, posted_at: datetime) -> DataFrame:
     """The ledger lines a batch adds: routed adjustments whose ``gl_id`` is not yet posted."""

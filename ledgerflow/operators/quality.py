@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import ratio_half_up
 from ledgerflow.functions.joins import skew_safe_lookup
+from ledgerflow.schemas import ENTITY_KEYS
 
 HIGH = "HIGH"
 MEDIUM = "MEDIUM"
@@ -132,14 +133,21 @@ SUITE: dict[str, list[Rule]] = {
 }
 
 
+def rules_of(entity: str) -> list[Rule]:
+    """The entity's rules; of a lookup table, only the key is checked."""
+    return SUITE.get(entity) or [key_rule(ENTITY_KEYS[entity], "an entry has an id")]
+
+
 def flag_rows(df: DataFrame, rules: list[Rule],
-              parents: dict[str, DataFrame] | None = None) -> DataFrame:
+              parents: dict[str, DataFrame] | None = None,
+              raw: DataFrame | None = None) -> DataFrame:
     """Adds ``_dq_failed_rules`` (ids of every failed rule, comma-joined in rule order,
     empty if none) and ``_dq_status`` (FAIL when a HIGH rule fails, else PASS).
 
     Reference rules left-join the distinct keys of the clean parent. Parents are
     fact-sized, so the join shuffles (or is broadcast when adaptive execution measures the
-    parent as small), and child keys repeated in a large share of rows are salted.
+    parent as small), and child keys repeated in a large share of rows are salted. They are
+    counted in ``raw``, the rows before conforming, where given.
     """
     parents = parents or {}
     out = df
@@ -152,7 +160,7 @@ def flag_rows(df: DataFrame, rules: list[Rule],
         keys = (parents[table].select(F.col(key).alias(rule.column))
                 .filter(F.col(rule.column).isNotNull()).distinct()
                 .withColumn(marker, F.lit(True)))
-        out = skew_safe_lookup(out, keys, rule.column)
+        out = skew_safe_lookup(out, keys, rule.column, counted=raw)
         markers[rule.rule_id] = F.col(marker)
     failures = [(rule, rule.fails(markers.get(rule.rule_id))) for rule in rules]
     failed_ids = F.concat_ws(",", *[F.when(fail, F.lit(rule.rule_id)) for rule, fail in failures])

@@ -152,21 +152,6 @@ def top_restatements(fin: DataFrame, fin_origin: DataFrame, k: int = 50) -> Data
             .orderBy(F.abs(gap).desc(), F.col("period").asc()).limit(k))
 
 
-def ranked_reports(fin: DataFrame, actuarial: DataFrame, triage: DataFrame,
-                   log: DataFrame) -> dict[str, DataFrame]:
-    """The ranked listings used in reviews: segments by combined ratio and by loss ratio
-    (descending), P1 triage claims, and journals by batch, claim and account."""
-    return {
-        "segments_by_combined_ratio": fin.orderBy(F.col("combined_ratio").desc_nulls_last(),
-                                                  "line_of_business", "region", "posting_period"),
-        "lines_by_loss_ratio": actuarial.orderBy(F.col("loss_ratio").desc_nulls_last(),
-                                                 "line_of_business", "accident_year"),
-        "p1_claims": triage.filter(F.col("triage_priority") == "P1").orderBy(
-            F.col("fraud_score").desc_nulls_last(), "claim_id"),
-        "journals": log.orderBy("batch_id", "claim_id", "account_code", "origin_period"),
-    }
-
-
 # Dashboard datasets -------------------------------------------------------------------
 
 def finance_kpis(fin: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import controls as A
 from ledgerflow.plans.pipeline import Pipeline, _now
-from ledgerflow.schemas import CONTROL_EXCEPTION, INGESTION_AUDIT, LANDED_ENTITIES
+from ledgerflow.schemas import CONTROL_EXCEPTION, ENTITY_KEYS, INGESTION_AUDIT
 from ledgerflow.sources.raw import read_landed, stamp_lineage, with_source_file, write_by_source
 from ledgerflow.sources.tables import union_all
 
@@ -20,8 +20,8 @@ from ledgerflow.sources.tables import union_all
 def land(p: Pipeline) -> None:
     """Writes every raw entity as one Parquet folder per source system."""
     def build():
-        p._parallel(lambda e=e: write_by_source(p.raw(e), p.store.path(f"landing/{e}"))
-                    for e in LANDED_ENTITIES)
+        p._parallel(lambda e=e: write_by_source(p.raw(e), p.store.new_path(f"landing/{e}"))
+                    for e in p.landed)
     p._stage("landing", build)
 
 
@@ -37,13 +37,13 @@ def landing_counts(p: Pipeline) -> DataFrame:
         read_landed(p.spark, p.store.path(f"landing/{e}"), e)
         .groupBy("source_system").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(e).alias("entity"), "source_system", "row_count")
-        for e in LANDED_ENTITIES
+        for e in p.landed
     ])
 
 
 def _log(p: Pipeline, balanced: DataFrame, run_id: str, started) -> None:
     ended = _now()
-    paths = {e: p.store.path(f"landing/{e}") for e in LANDED_ENTITIES}
+    paths = {e: p.store.path(f"landing/{e}") for e in p.landed}
     p.store.append_log("logs/ingestion_audit",
                        A.ingestion_audit(balanced, run_id, "raw", started, ended, paths),
                        INGESTION_AUDIT)
@@ -52,22 +52,43 @@ def _log(p: Pipeline, balanced: DataFrame, run_id: str, started) -> None:
 
 
 def ingest(p: Pipeline, run_id: str = "R1") -> None:
-    """Stages each landed entity with lineage, balances it, logs, gates, then publishes."""
-    def build():
+    """Stages each landed entity with lineage, balances it, logs, gates, then publishes.
+
+    What is logged is complete before the gate decides, and stays if the gate stops the load.
+    """
+    def stage_and_log():
         started = _now()
-        sources = {e: landed(p, e) for e in LANDED_ENTITIES}
+        sources = {e: landed(p, e) for e in p.landed}
         p._parallel(lambda e=e: p.store.write(
             f"raw/{run_id}/staged/{e}",
-            stamp_lineage(sources[e], f"{started:%Y%m%d%H%M%S}", run_id)) for e in LANDED_ENTITIES)
-        targets = {e: p.store.read(f"raw/{run_id}/staged/{e}") for e in LANDED_ENTITIES}
+            stamp_lineage(sources[e], f"{started:%Y%m%d%H%M%S}", run_id)) for e in p.landed)
+        targets = {e: p.store.read(f"raw/{run_id}/staged/{e}") for e in p.landed}
         p.store.write(f"raw/{run_id}/balance", A.balance(A.profile_pairs(sources, targets)))
-        balanced = p.store.read(f"raw/{run_id}/balance")
-        _log(p, balanced, run_id, started)
-        A.control_gate(balanced)
-        p.store.write(f"raw/{run_id}/published", p.spark.createDataFrame(
-            [(run_id, e, p.store.path(f"raw/{run_id}/staged/{e}")) for e in LANDED_ENTITIES],
-            "abc_run_id string, entity string, path string"))
-    p._stage(f"ingest:{run_id}", build)
+        _log(p, p.store.read(f"raw/{run_id}/balance"), run_id, started)
+
+    def gate():
+        p._stage(f"balance:{run_id}", stage_and_log)
+        A.control_gate(p.store.read(f"raw/{run_id}/balance"))
+    p._stage(f"ingest:{run_id}", gate)
+
+
+def load_account(p: Pipeline) -> DataFrame:
+    """What became of every landed row, per entity: an older extract or a copy, quarantined, or
+    clean. Raises ``IngestionGateError`` if the gate stops the load."""
+    p.organized()
+    parts = []
+    for entity in p.entities:
+        copies = p.gated(entity).groupBy(ENTITY_KEYS[entity]).count().agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("raw_rows"),
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("superseded_rows"))
+        checked = p.flagged(entity).agg(
+            F.count_if(F.col("_dq_status") == "FAIL").alias("quarantined_rows"),
+            F.count_if(F.col("_dq_status") == "PASS").alias("clean_rows"))
+        parts.append(copies.crossJoin(checked).withColumn("entity", F.lit(entity)))
+    balance = p.store.read("raw/R1/balance")
+    return union_all(parts).join(balance, "entity").select(
+        "entity", F.col("source_row_count").alias("source_rows"), "raw_rows", "superseded_rows",
+        "quarantined_rows", "clean_rows", F.col("status").alias("gate_status"))
 
 
 def lossy_stand_in(p: Pipeline, run_id: str = "R2") -> DataFrame:
@@ -78,8 +99,8 @@ def lossy_stand_in(p: Pipeline, run_id: str = "R2") -> DataFrame:
     """
     def build():
         started = _now()
-        sources = {e: with_source_file(p.raw(e)) for e in LANDED_ENTITIES}
-        targets = {e: p.raw(e).distinct() for e in LANDED_ENTITIES}
+        sources = {e: with_source_file(p.raw(e)) for e in p.landed}
+        targets = {e: p.raw(e).distinct() for e in p.landed}
         p.store.write(f"raw/{run_id}/balance", A.balance(A.profile_pairs(sources, targets)))
         _log(p, p.store.read(f"raw/{run_id}/balance"), run_id, started)
     p._stage(f"lossy:{run_id}", build)

@@ -2,7 +2,8 @@
 
 Stages, in dependency order:
 
-1. ``organized``: conform every raw entity and apply the rule suite, parents first; the
+1. ``organized``: ingest the extracts under control, conform what the gate published and
+   apply the rule suite, parents first (a failed gate stops everything after it); the
    flagged rows are written once, partitioned by ``_dq_status``, so the clean table and
    the quarantine are the PASS and FAIL folders of one write.
 2. ``hub`` and ``spokes``: master data, quote, policy, fee and claim facts.
@@ -43,14 +44,14 @@ from ledgerflow.operators import ledger as G
 from ledgerflow.operators import products as D
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.quality import (
-    SUITE,
     flag_rows,
     metrics_from_counts,
     rule_counts,
     rule_metrics,
+    rules_of,
 )
 from ledgerflow.schemas import (
-    BASE_ENTITIES,
+    LANDED_ENTITIES,
     RAW_SCHEMAS,
     DQ_RESULT,
     GL_DETAIL,
@@ -59,7 +60,7 @@ from ledgerflow.schemas import (
 )
 from ledgerflow.sources.raw import read_entity, stamp_lineage, with_source_file
 from ledgerflow.sources.store import TableStore, checkpoint_root, new_run_id
-from ledgerflow.sources.tables import align_to_schema, union_all
+from ledgerflow.sources.tables import align_to_schema, replace_keys, union_all, upsert
 
 COMMIT_LOG = StructType([
     StructField("batch_seq", LongType()), StructField("batch_id", StringType()),
@@ -78,7 +79,7 @@ def _now() -> datetime:
 def _publish_order(entity: str) -> tuple[int, int]:
     """Parents first (so children waiting on them never hold every worker), then the rest."""
     chain = ("policy", "claim", "fnol")
-    return (0, chain.index(entity)) if entity in chain else (1, BASE_ENTITIES.index(entity))
+    return (0, chain.index(entity)) if entity in chain else (1, 0)
 
 
 def month_of(d: date) -> str:
@@ -97,8 +98,13 @@ class Pipeline:
     """One run of the pipeline over a folder of raw extracts (``<raw_dir>/<entity>.parquet``)."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None,
-                 actor: str = "controller", late_root: str = "late", parallelism: int = 8):
+                 actor: str = "controller", late_root: str = "late", parallelism: int = 8,
+                 landed: tuple[str, ...] = LANDED_ENTITIES):
+        """``root`` names the state folder of an earlier run to go on with; ``landed`` are the
+        entities that are ingested, late facts included."""
         self.spark = spark
+        self.landed = landed
+        self.entities = tuple(e for e in landed if e != "late_claim")
         self.raw_dir = raw_dir.rstrip("/")
         fresh = root is None
         root = root or f"{checkpoint_root(spark)}/ledgerflow/{new_run_id()}"
@@ -128,9 +134,9 @@ class Pipeline:
                 f.result()
 
     def _stage(self, name: str, build) -> None:
-        """Runs a stage once. A completed stage leaves a marker, written after its tables, so
-        a pipeline reopened on the same state folder skips it. Late batches carry their own
-        commit log and are always re-checked for new arrivals."""
+        """Runs a stage once. The store lists a stage when it is complete, so a pipeline
+        reopened on the same state folder skips it, and repeats one that died midway. Late
+        batches carry their own commit log and are always re-checked for new arrivals."""
         # Built stages return without the lock: worker threads of a later stage call these
         # guards while the thread that runs that stage holds it.
         if name in self._done:
@@ -138,21 +144,17 @@ class Pipeline:
         with self._lock:
             if name in self._done:
                 return
-            marker = "_stages/" + name.replace(":", "-")
-            durable = not name.startswith("late")
-            if durable and self.store.exists(marker):
-                self._done.add(name)
-                return
-            build()
-            if durable:
-                self.store.write(marker, self.spark.createDataFrame(
-                    [(name, _now())], "stage string, completed_at timestamp"))
+            if name.startswith("late"):
+                build()
+            elif name not in self.store.completed():
+                with self.store.stage(name):
+                    build()
             self._done.add(name)
 
     def fork(self, late_root: str) -> "Pipeline":
         """A pipeline sharing this one's base tables with a separate late-batch state."""
         other = Pipeline(self.spark, self.raw_dir, self.store.root, self.actor, late_root,
-                         self.parallelism)
+                         self.parallelism, self.landed)
         # Base stages are shared (built once for both); late stages are keyed by their root.
         other.store = self.store
         other._done = self._done
@@ -162,22 +164,29 @@ class Pipeline:
 
     # -- organized zone ----------------------------------------------------------------
 
+    def gated(self, entity: str) -> DataFrame:
+        """The raw table of an entity, as the control gate let it pass."""
+        return self.store.read(f"raw/R1/staged/{entity}", RAW_SCHEMAS[entity])
+
     def _flag_entity(self, entity: str) -> DataFrame:
-        conformed = conform(entity, self.raw(entity))
+        raw = self.gated(entity)
         parents = {p: self.clean(p) for p in REFERENCE_PARENTS.get(entity, ())}
-        return flag_rows(conformed, SUITE[entity], parents)
+        return flag_rows(conform(entity, raw), rules_of(entity), parents, raw)
 
     def _publish_flagged(self, entity: str) -> DataFrame:
         """Writes one entity's flagged rows; rule counts are observed during the write, so
         the metrics need no second pass over the data."""
         obs = Observation(f"dq_{entity}")
-        flagged = self._flag_entity(entity).observe(obs, *rule_counts(SUITE[entity]))
+        flagged = self._flag_entity(entity).observe(obs, *rule_counts(rules_of(entity)))
         self.store.write(f"organized/{entity}", flagged, ["_dq_status"])
-        return metrics_from_counts(self.spark, entity, SUITE[entity], obs.get)
+        return metrics_from_counts(self.spark, entity, rules_of(entity), obs.get)
 
     def organized(self) -> None:
-        """Conform, check and publish every entity; record rule metrics as run DQ1."""
+        """Ingest, conform, check and publish every entity; record rule metrics as run DQ1."""
+        from ledgerflow.plans.ingestion import ingest
+
         def build():
+            ingest(self, "R1")
             # Each entity starts as soon as the parents its reference rules read are
             # published; the rest run side by side.
             with ThreadPoolExecutor(max_workers=max(self.parallelism, 1)) as pool:
@@ -187,9 +196,9 @@ class Pipeline:
                     for parent in REFERENCE_PARENTS.get(entity, ()):
                         futures[parent].result()
                     return self._publish_flagged(entity)
-                for entity in sorted(BASE_ENTITIES, key=_publish_order):
+                for entity in sorted(self.entities, key=_publish_order):
                     futures[entity] = pool.submit(publish, entity)
-                frames = [futures[e].result() for e in BASE_ENTITIES]
+                frames = [futures[e].result() for e in self.entities]
             self.store.append_log("logs/dq_result", self._metrics_rows(union_all(frames), "DQ1"),
                                   DQ_RESULT)
         self._stage("organized", build)
@@ -213,9 +222,9 @@ class Pipeline:
         return align_to_schema(out, DQ_RESULT)
 
     def quality_run(self, run_id: str) -> None:
-        """Re-evaluates the rule suite over the raw extracts and appends its metrics."""
+        """Re-evaluates the rule suite over the raw tables and appends its metrics."""
         self.organized()
-        frames = [rule_metrics(self._flag_entity(e), e, SUITE[e]) for e in BASE_ENTITIES]
+        frames = [rule_metrics(self._flag_entity(e), e, rules_of(e)) for e in self.entities]
         self.store.append_log("logs/dq_result", self._metrics_rows(union_all(frames), run_id),
                               DQ_RESULT)
 
@@ -280,7 +289,8 @@ class Pipeline:
         if self.commits() and not reset:
             raise LedgerResetRequired(
                 "late batches closed months in this state; pass reset=True to rebuild")
-        return Pipeline(self.spark, self.raw_dir, actor=self.actor, parallelism=self.parallelism)
+        return Pipeline(self.spark, self.raw_dir, actor=self.actor, parallelism=self.parallelism,
+                        landed=self.landed)
 
     def ledger(self) -> None:
         """Posts the base load, builds both balances, registers periods, summarises cessions."""
@@ -372,8 +382,7 @@ class Pipeline:
         latest = union_all(changes)
         newest = latest.groupBy(key).agg(F.max("_batch_seq").alias("_last"))
         latest = latest.join(newest, key).filter(F.col("_batch_seq") == F.col("_last"))
-        kept = base.join(newest.select(key), key, "left_anti")
-        return kept.unionByName(latest.select(*base.columns))
+        return upsert(base, latest, [key])
 
     def current_claims(self) -> DataFrame:
         """Clean claims after every committed batch, with late-arrival stamps."""
@@ -398,8 +407,7 @@ class Pipeline:
             .groupBy("claim_id").agg(F.max("_batch_seq").alias("_batch_seq"))
         rows = union_all(self._from_commits("triage_changes"))
         current = rows.join(last, ["claim_id", "_batch_seq"], "left_semi")
-        kept = base.join(last.select("claim_id"), "claim_id", "left_anti")
-        return kept.unionByName(current.select(*base.columns))
+        return replace_keys(base, last, current, ["claim_id"])
 
     def late_log(self) -> DataFrame:
         """The late-arrival log of every committed batch (however it was applied)."""
@@ -424,8 +432,8 @@ class Pipeline:
             for booking in self.booking_dates():
                 self.apply_late_batch(booking)
             # Facts without a delivery time belong to no batch; they go to quarantine.
-            self.store.write(f"{self.late_root}/{new_run_id('undated')}",
-                             L.undated_facts(self.raw("late_claim")))
+            self.store.write_at(f"{self.late_root}/{new_run_id('undated')}",
+                                L.undated_facts(self.raw("late_claim")))
         self._stage(f"late:{self.late_root}", build)
 
     def apply_late_batch(self, booking: date, rows: DataFrame | None = None) -> bool:
@@ -469,7 +477,7 @@ class Pipeline:
 
         def w(name: str, df: DataFrame, part: list[str] | None = None) -> None:
             t = _now()
-            self.store.write(f"{attempt}/{name}", df, part)
+            self.store.write_at(f"{attempt}/{name}", df, part)
             self.step_times[name] = (_now() - t).total_seconds()
 
         def r(name: str) -> DataFrame:
@@ -497,6 +505,9 @@ class Pipeline:
         ])
         changes = r("claim_changes")
         keys = changes.select("claim_id")
+        # The ledger is read once for what it holds of the affected claims.
+        w("claim_lines", L.claim_lines(gl_before, keys))
+        lines = r("claim_lines")
         # Notices and parties are narrowed to the affected claims before the fact is rebuilt.
         notices = self.clean("fnol").join(keys, "claim_id", "left_semi")
         insureds = self.clean("party").join(
@@ -511,18 +522,18 @@ class Pipeline:
         self._parallel([
             lambda: w("triage_changes", D.fraud_triage(facts)),
             lambda: w("required", L.required_postings(facts)),
-            lambda: w("booked", L.booked_positions(gl_before, keys)),
+            lambda: w("booked", L.booked_positions(lines, keys)),
             lambda: w("period_control", G.close_periods(
                 calendar, month_before(booking), month_of(booking), self.actor, at)),
         ])
         routed = L.route_journals(L.delta_journals(r("required"), r("booked")),
                                   r("period_control"), booking)
         w("routed", routed)
-        attrs = L.journal_attributes(gl_before, changes, keys)
+        attrs = L.journal_attributes(lines, changes, keys)
         # Journals are written before any balance is touched; every later step reads them.
         # Their line count is observed during the write.
         posted = Observation(f"journals_{seq}")
-        w("journals", L.post_journals(gl_before, r("routed"), attrs, batch_id, seq, booking, at)
+        w("journals", L.post_journals(lines, r("routed"), attrs, batch_id, seq, booking, at)
           .observe(posted, F.count(F.lit(1)).alias("lines")), ["posting_period"])
         journals = self.store.read(f"{attempt}/journals", GL_DETAIL)
         gl_after = gl_before.unionByName(journals)
@@ -541,6 +552,6 @@ class Pipeline:
         lines_added = int(posted.get.get("lines", 0) or 0)
         commit = self.spark.createDataFrame(
             [(seq, batch_id, requested, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
-        self.store.append(f"{self.late_root}/commits", commit)
+        self.store.write_at(f"{self.late_root}/commits", commit, mode="append")
         self._commits = None
         return True

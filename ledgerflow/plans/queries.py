@@ -33,21 +33,23 @@ from ledgerflow.schemas import (
     DQ_SEMANTIC_RESULT,
     ENTITY_KEYS,
     LANDED_ENTITIES,
+    LOOKUP_ENTITIES,
     PERIOD_CONTROL,
 )
 from ledgerflow.sources.raw import read_entity, stamp_lineage as stamp, with_source_file
 from ledgerflow.sources.tables import union_all
 
-_PIPELINES: dict[tuple[str, str], Pipeline] = {}
+_PIPELINES: dict[tuple, Pipeline] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def pipeline_for(spark: SparkSession, raw_dir: str) -> Pipeline:
-    """The shared pipeline run for this Spark application and raw folder."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+def pipeline_for(spark: SparkSession, raw_dir: str,
+                 landed: tuple[str, ...] = LANDED_ENTITIES) -> Pipeline:
+    """The shared pipeline run for this Spark application, raw folder and choice of entities."""
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), landed)
     with _REGISTRY_LOCK:
         if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, raw_dir)
+            _PIPELINES[key] = Pipeline(spark, raw_dir, landed=landed)
         return _PIPELINES[key]
 
 
@@ -187,6 +189,11 @@ def raw_ingestion_with_controls(spark: SparkSession, raw_dir: str) -> DataFrame:
         "control_total_variance", "rows_balanced", "control_total_balanced", "status", "message")
 
 
+def gated_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every base and lookup table loaded through the control gate, with an account of its rows."""
+    return I.load_account(pipeline_for(spark, raw_dir, BASE_ENTITIES + LOOKUP_ENTITIES))
+
+
 def control_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return union_all([
         A.control_profile(with_source_file(read_entity(spark, raw_dir, e)), e,

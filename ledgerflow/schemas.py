@@ -82,6 +82,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("plan_id", S), ("cost_center", S), ("line_of_business", S), ("period", S), ("metric", S),
         ("planned_amount", D), *_LINEAGE),
     "late_claim": struct(*_CLAIM_FIELDS, *_LINEAGE),
+    "reserve_factor": struct(
+        ("factor_id", S), ("line_of_business", S), ("accident_year", L), ("development_period", L),
+        ("ldf", D), ("ultimate_loss_ratio", D), *_LINEAGE),
+    "conformance_rule": struct(
+        ("rule_id", S), ("dataset", S), ("column_name", S), ("rule_type", S), ("severity", S),
+        ("description", S), *_LINEAGE),
 }
 
 # Entities of a base load, parents before children so reference rules see cleaned parents.
@@ -91,6 +97,8 @@ BASE_ENTITIES = (
 )
 # Everything that is landed and balanced, late claim facts included.
 LANDED_ENTITIES = BASE_ENTITIES + ("late_claim",)
+# Small catalogues that are only deduplicated.
+LOOKUP_ENTITIES = ("reserve_factor", "conformance_rule")
 
 ENTITY_KEYS: dict[str, str] = {
     "party": "party_id",
@@ -105,6 +113,8 @@ ENTITY_KEYS: dict[str, str] = {
     "headcount": "employee_id",
     "plan_forecast": "plan_id",
     "late_claim": "claim_id",
+    "reserve_factor": "factor_id",
+    "conformance_rule": "rule_id",
 }
 
 # The column whose total balances an ingestion; entities without one balance on row count only.

@@ -5,13 +5,17 @@ fresh path, so a rerun never overwrites or deletes what an earlier run produced.
 that must be "replaced" (a quarantine on replay, a refreshed balance) is written as a new
 version and readers pick the newest committed one. Written tables also cut lineage: a
 later stage reads the files, so losing an executor never replays the whole pipeline.
+
+What a stage writes becomes visible to later runs when the stage is complete, by one append to
+the list of stages. A stage that died midway leaves folders that nobody reads, so it can be
+run again and its log rows count once.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -19,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+STAGES = "_stages"
+STAGE_LIST = "stage string, name string, folder string"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -55,68 +63,97 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fresh = fresh
         self._known: set[str] = set()
+        self._building: list[list[tuple[str, str]]] = []  # (table, folder) per stage under way
+        self._stages: set[str] | None = set() if fresh else None
+        self._folders: dict[str, list[str]] = {}
+
+    def completed(self) -> set[str]:
+        """The stages that are complete; of an existing root, the list is read once."""
+        if self._stages is None:
+            self._stages = set()
+            if self.exists(STAGES):
+                for row in self.spark.read.schema(STAGE_LIST).parquet(f"{self.root}/{STAGES}").collect():
+                    self._stages.add(row["stage"])
+                    if row["name"] is not None:
+                        self._folders.setdefault(row["name"], []).append(row["folder"])
+        return self._stages
+
+    @contextmanager
+    def stage(self, name: str):
+        """Everything written inside becomes part of the store if the block succeeds."""
+        self.completed()
+        written: list[tuple[str, str]] = []
+        self._building.append(written)
+        try:
+            yield
+            rows = [(name, None, None), *((name, table, folder) for table, folder in written)]
+            self.write_at(STAGES, self.spark.createDataFrame(rows, STAGE_LIST).coalesce(1),
+                          mode="append")
+            self._stages.add(name)
+        except BaseException:
+            for table, folder in written:
+                self._folders[table].remove(folder)
+            raise
+        finally:
+            self._building.pop()
+
+    def new_path(self, name: str) -> str:
+        """A fresh folder for ``name``, which belongs to the stage under way."""
+        folder = f"{name}/{new_run_id('v')}"
+        self._building[-1].append((name, folder))
+        self._folders.setdefault(name, []).append(folder)
+        return f"{self.root}/{folder}"
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold a table: several for a log, one for any other."""
+        self.completed()
+        return [f"{self.root}/{folder}" for folder in self._folders.get(name) or [name]]
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.paths(name)[-1]
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Writes a table of the stage under way."""
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(self.new_path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              mode: str = "errorifexists") -> str:
+    def write_at(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                 mode: str = "errorifexists") -> None:
+        """Writes to the folder ``name`` itself, for tables with a commit log of their own."""
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(f"{self.root}/{name}")
         self._known.add(name)
-        return self.path(name)
-
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        return self.write(name, df, partition_by, mode="append")
 
-    def publish_snapshot(self, name: str, df: DataFrame,
-                         partition_by: list[str] | None = None) -> str:
-        """Publishes a table's complete new contents (schema included) as ``name``.
-
-        Snapshots are never overwritten in place: a replacement is published under a new
-        name (a new run or batch attempt folder), which readers then resolve.
-        """
-        return self.write(name, df, partition_by)
-
-    def append_log(self, name: str, df: DataFrame, schema: StructType) -> bool:
+    def append_log(self, name: str, df: DataFrame, schema: StructType) -> None:
         """Appends rows to a fixed-schema log: columns aligned to ``schema`` (missing ones as
-        typed NULLs, extra ones dropped); an empty input writes nothing. Returns whether
-        anything was written."""
+        typed NULLs, extra ones dropped)."""
         from ledgerflow.sources.tables import align_to_schema
 
-        aligned = align_to_schema(df, schema)
-        if aligned.isEmpty():
-            return False
-        self.append(name, aligned)
-        return True
+        self.write(name, align_to_schema(df, schema))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(*self.paths(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or an empty frame of ``schema`` when it was never written."""
-        if self.exists(name):
+        self.completed()
+        if self._folders.get(name):
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
     def exists(self, name: str) -> bool:
-        if name in self._known:
+        if name in self._known or self._folders.get(name):
             return True
         if self.fresh:
             return False
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(f"{self.root}/{name}").schema
         except AnalysisException:
             return False
         self._known.add(name)
         return True
-
-
-def local_scratch(prefix: str) -> str:
-    """A fresh local folder; for tests and examples on a single machine only."""
-    return tempfile.mkdtemp(prefix=f"{prefix}-", dir=os.environ.get("TMPDIR"))

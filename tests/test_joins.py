@@ -18,8 +18,11 @@ def _frames(spark):
 
 def test_salted_lookup_equals_plain_join(spark):
     fees, policies = _frames(spark)
-    assert [r[0] for r in hot_keys(fees, "policy_id", threshold=100).collect()] == ["HOT"]
-    salted = skew_safe_lookup(fees, policies, "policy_id", threshold=100, buckets=8)
+    # The fleet policy has 350 fees, every other at most 15; salt values follow.
+    assert [tuple(r) for r in hot_keys(fees, "policy_id", threshold=100).collect()] == [("HOT", 14)]
+    several = {r["_hot_key"]: r["_salts"] for r in hot_keys(fees, "policy_id", threshold=10).collect()}
+    assert len(several) > 1 and several.pop("HOT") == 140 and set(several.values()) <= {4, 5, 6}
+    salted = skew_safe_lookup(fees, policies, "policy_id", threshold=10)
     plain = fees.join(policies, "policy_id", "left")
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
