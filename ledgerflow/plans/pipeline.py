@@ -321,8 +321,8 @@ class Pipeline:
 
     def booking_dates(self) -> list[date]:
         """Distinct booking dates of the late facts, oldest first (one per batch)."""
-        rows = (self.raw("late_claim").select(F.to_date(F.substring("extract_ts", 1, 10))
-                                              .alias("d")).distinct().orderBy("d").collect())
+        rows = (self.raw("late_claim").select(F.substring("extract_ts", 1, 10)
+                                              .try_cast("date").alias("d")).distinct().orderBy("d").collect())
         return [r[0] for r in rows if r[0] is not None]
 
     def commits(self) -> list:

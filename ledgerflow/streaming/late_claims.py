@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.operators.late import undated_facts
 from ledgerflow.plans.pipeline import Pipeline
 from ledgerflow.schemas import RAW_SCHEMAS
+from ledgerflow.sources.store import new_run_id
 
 
 def apply_micro_batch(p: Pipeline, batch: DataFrame) -> int:
@@ -30,11 +32,13 @@ def apply_micro_batch(p: Pipeline, batch: DataFrame) -> int:
 
     The micro-batch is written once per booking date by the batch job itself (its raw
     landing), so it is not cached here. Only the distinct booking dates, one row per
-    batch, come back to the driver.
+    batch, come back to the driver. Facts without a delivery date go to quarantine.
     """
-    booking = F.to_date(F.substring("extract_ts", 1, 10))
-    dates: list[date] = [r[0] for r in batch.select(booking.alias("d")).distinct()
-                         .orderBy("d").collect() if r[0] is not None]
+    booking = F.substring("extract_ts", 1, 10).try_cast("date")
+    found = [r[0] for r in batch.select(booking.alias("d")).distinct().orderBy("d").collect()]
+    dates: list[date] = [d for d in found if d is not None]
+    if None in found:
+        p.store.write_at(f"{p.late_root}/{new_run_id('undated')}", undated_facts(batch))
     applied = 0
     for d in dates:
         rows = batch.filter(F.col("extract_ts").startswith(f"{d:%Y-%m-%d}"))

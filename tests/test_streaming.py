@@ -2,7 +2,7 @@
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.pipeline import Pipeline
-from ledgerflow.streaming.late_claims import run_late_claim_stream
+from ledgerflow.streaming.late_claims import apply_micro_batch, run_late_claim_stream
 
 
 def test_split_delivery_and_replay(spark, data_dir, tmp_path_factory):
@@ -78,3 +78,11 @@ def test_stream_then_log_applies_nothing_twice(spark, data_dir, tmp_path_factory
     p.late()
     assert [c["batch_id"] for c in p.commits()] == ids
     assert all(i.endswith("_LATE") for i in ids) and len(ids) == len(p.booking_dates())
+
+
+def test_streamed_facts_without_a_delivery_date_are_quarantined(spark, tmp_path):
+    p = Pipeline(spark, str(tmp_path / "raw"), root=str(tmp_path / "state"))
+    batch = spark.createDataFrame([("C1", None), ("C2", "soon")], "claim_id string, extract_ts string")
+    assert apply_micro_batch(p, batch) == 0
+    kept = spark.read.parquet(f"{p.store.root}/late/undated-*")
+    assert sorted((r["claim_id"], r["_dq_status"]) for r in kept.collect()) == [("C1", "FAIL"), ("C2", "FAIL")]
