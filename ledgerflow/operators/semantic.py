@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from ledgerflow.functions.columns import ratio_half_up
 from ledgerflow.functions.sampling import sample_rows
 from ledgerflow.schemas import DQ_SEMANTIC_RESULT
-from ledgerflow.sources.tables import align_to_schema
+from ledgerflow.sources.tables import align_to_schema, union_all
 
 Judge = Callable[[DataFrame], DataFrame]
 """A judge adds a ``_verdict`` struct column (ok, issue) to the frame it is given."""
@@ -176,25 +176,21 @@ def error_metrics(spark: SparkSession, check: SemanticCheck, judge_name: str, ru
 
 
 def semantic_metrics(spark: SparkSession, checks, run_id: str, n: int = 200,
-                     enabled: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Runs each (check, frame, judge, judge name) and gathers flagged rows and metrics.
+                     publish: Callable[[SemanticCheck, DataFrame], None] | None = None,
+                     enabled: bool = True) -> DataFrame:
+    """Runs each (check, frame, judge, judge name); returns one metrics row per check.
 
-    A check that fails is recorded with its error in the metrics; the others still run.
-    When disabled nothing is judged and the metrics are empty.
+    ``publish`` writes the rows that a check flagged. A check that fails, while it is planned or
+    while it runs, is recorded with its error; the others still run. When disabled nothing is
+    judged and the metrics are empty.
     """
-    flagged: dict[str, DataFrame] = {}
-    metrics = []
-    if enabled:
-        for check, df, judge, name in checks:
-            try:
-                rows, m = semantic_check(df, check, judge, name, run_id, n)
-                flagged[check.check_name] = rows
-                metrics.append(m)
-            except Exception as err:  # one failing check must not stop the others
-                metrics.append(error_metrics(spark, check, name, run_id, n, str(err)))
-    if not metrics:
-        return flagged, spark.createDataFrame([], DQ_SEMANTIC_RESULT)
-    out = metrics[0]
-    for m in metrics[1:]:
-        out = out.unionByName(m)
-    return flagged, out
+    metrics = [spark.createDataFrame([], DQ_SEMANTIC_RESULT)]
+    for check, df, judge, name in checks if enabled else ():
+        try:
+            flagged, row = semantic_check(df, check, judge, name, run_id, n)
+            if publish is not None:
+                publish(check, flagged)
+            metrics.append(spark.createDataFrame(row.collect(), DQ_SEMANTIC_RESULT))
+        except Exception as err:  # one failing check must not stop the others
+            metrics.append(error_metrics(spark, check, name, run_id, n, str(err)))
+    return union_all(metrics)

@@ -29,7 +29,6 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     LongType,
     StringType,
@@ -66,7 +65,6 @@ COMMIT_LOG = StructType([
     StructField("batch_seq", LongType()), StructField("batch_id", StringType()),
     StructField("booking_date", DateType()), StructField("attempt", StringType()),
     StructField("lines_added", LongType()), StructField("committed_at", TimestampType()),
-    StructField("source_files", ArrayType(StringType())),
 ])
 
 REFERENCE_PARENTS = {"claim": ("policy",), "fnol": ("claim",)}
@@ -442,9 +440,8 @@ class Pipeline:
         ``rows`` defaults to the raw late facts whose ``extract_ts`` falls on ``booking``.
         Rows equal to ones already applied for this booking date are a replay and post
         nothing; new rows (a delivery split over several files, or a straggler) are applied
-        as a follow-up batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. Each
-        commit records the source files it applied. Only file names, never rows, come back
-        to the driver.
+        as a follow-up batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. The
+        batch's raw table names the source file of every row.
         """
         self.ledger()
         base_id = L.batch_id_for(booking)
@@ -463,8 +460,7 @@ class Pipeline:
                                for c in same_day])
             same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(prior[c]) for c in cols])
             rows = rows.join(prior, same, "left_anti")
-        new_files = sorted(r[0] or "" for r in rows.select("_source_file").distinct().collect())
-        if not new_files:
+        if rows.isEmpty():
             return False
         batch_id = base_id if not same_day else f"{base_id}_{len(same_day) + 1}"
         # Facts that arrive after a later booking date was applied are booked in the
@@ -551,7 +547,7 @@ class Pipeline:
             raise L.ClosedPeriodChanged(f"{batch_id} would change closed months; not committed")
         lines_added = int(posted.get.get("lines", 0) or 0)
         commit = self.spark.createDataFrame(
-            [(seq, batch_id, requested, attempt, lines_added, _now(), new_files)], COMMIT_LOG)
+            [(seq, batch_id, requested, attempt, lines_added, _now())], COMMIT_LOG)
         self.store.write_at(f"{self.late_root}/commits", commit, mode="append")
         self._commits = None
         return True

@@ -2,11 +2,14 @@
 
 ``raw_dir`` is a folder of raw extracts, one ``<entity>.parquet`` per entity. Functions
 that need pipeline state share one ``Pipeline`` per Spark application and folder, so the
-stages each of them depends on run once and later calls read the published tables.
+stages each of them depends on run once and later calls read the published tables. With
+``spark.ledgerflow.stateDir`` set to a shared folder, later applications go on with that state:
+complete stages are read, and the stream resumes after the batches it has applied.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from datetime import date
 
@@ -41,15 +44,26 @@ from ledgerflow.sources.tables import union_all
 
 _PIPELINES: dict[tuple, Pipeline] = {}
 _REGISTRY_LOCK = threading.Lock()
+STATE_DIR = "spark.ledgerflow.stateDir"
+
+
+def _state_folder(spark: SparkSession, raw_dir: str, landed: tuple[str, ...]) -> str | None:
+    """The lasting state folder of these extracts, or None where the session names none."""
+    state_dir = spark.conf.get(STATE_DIR, None)
+    if not state_dir:
+        return None
+    source = "\n".join((raw_dir.rstrip("/"), *landed))
+    return f"{state_dir.rstrip('/')}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
 def pipeline_for(spark: SparkSession, raw_dir: str,
                  landed: tuple[str, ...] = LANDED_ENTITIES) -> Pipeline:
     """The shared pipeline run for this Spark application, raw folder and choice of entities."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), landed)
+    root = _state_folder(spark, raw_dir, landed)
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), landed, root)
     with _REGISTRY_LOCK:
         if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, raw_dir, landed=landed)
+            _PIPELINES[key] = Pipeline(spark, raw_dir, root=root, landed=landed)
         return _PIPELINES[key]
 
 
@@ -146,31 +160,35 @@ def conform_conformance_rule(spark: SparkSession, raw_dir: str) -> DataFrame:
     return conform_lookup(spark.read.parquet(f"{raw_dir}/conformance_rule.parquet"), "rule_id")
 
 
-def _plausibility_checks(p: Pipeline) -> list[tuple]:
-    """(check, rows, judge, judge's name) for each plausibility check."""
+def _plausibility_checks(p: Pipeline, n: int | None = None) -> list[tuple]:
+    """(check, rows, judge, judge's name) for each plausibility check.
+
+    With ``n``, notices are sampled before they look up their claims."""
+    notices, claims = p.clean("fnol"), p.clean("claim")
+    if n is not None:
+        notices = hash_sample(notices, J.DESCRIPTION_CHECK.key, n).drop("sample_rank")
+        claims = claims.join(notices.select("claim_id"), "claim_id", "left_semi")
     return [
         (J.LEGAL_NAME_CHECK, p.clean("party"), J.legal_name_judge(), "rules:name-patterns"),
         (J.CAUSE_LINE_CHECK, p.clean("claim"), J.cause_line_judge(p.spark),
          "rules:cause-line-pairs"),
-        (J.DESCRIPTION_CHECK, J.notices_with_cause(p.clean("fnol"), p.clean("claim")),
+        (J.DESCRIPTION_CHECK, J.notices_with_cause(notices, claims),
          J.description_cause_judge(), "rules:text-contains-cause"),
     ]
 
 
-def semantic_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Advisory plausibility checks on sampled names, causes and notice texts."""
+def semantic_quality_checks(spark: SparkSession, raw_dir: str, n: int = 200) -> DataFrame:
+    """Advisory plausibility checks on ``n`` sampled names, causes and notice texts each."""
     p = pipeline_for(spark, raw_dir)
 
     def build():
         p.organized()
-        checks = _plausibility_checks(p)
-        flagged, metrics = J.semantic_metrics(spark, checks, "DQAI1")
-        by_name = {c.check_name: c for c, _, _, _ in checks}
-        for name, rows in flagged.items():
-            # Replaced on every run, even when empty, so no earlier flags linger.
-            p.store.write(f"organized_semantic/{by_name[name].entity}_flagged", rows)
+        # Flags are replaced on every run, even by none, so no earlier ones linger.
+        metrics = J.semantic_metrics(
+            spark, _plausibility_checks(p, n), "DQAI1", n,
+            lambda check, rows: p.store.write(f"organized_semantic/{check.entity}_flagged", rows))
         p.store.append_log("logs/dq_semantic_result", metrics, DQ_SEMANTIC_RESULT)
-    p._stage("semantic", build)
+    p._stage(f"semantic:{n}", build)
     return p.table("logs/dq_semantic_result")
 
 
@@ -466,19 +484,22 @@ def refresh_trial_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _late(spark, raw_dir).batch_table(1, "trial_balance")
 
 
-def booked_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per posting month the first batch touched: losses and ratios before and after."""
-    p = _late(spark, raw_dir)
-    return L.booked_impact(p.table("ledger/trial_balance"), p.batch_table(1, "trial_balance"),
-                           p.batch_table(1, "journals"))
+def _around_batch(p: Pipeline, batch: int, balance: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A balance before and after a late batch (1 is the first), and the batch's journals."""
+    before = (p.table(f"ledger/{balance}") if batch == 1 else p.batch_table(batch - 1, balance))
+    return before, p.batch_table(batch, balance), p.batch_table(batch, "journals")
 
 
-def restatement_impact(spark: SparkSession, raw_dir: str, k: int = 12) -> DataFrame:
-    """The k origin months whose restated losses the first batch moved most."""
-    p = _late(spark, raw_dir)
-    return L.restatement_impact(p.table("ledger/trial_balance_by_origin"),
-                                p.batch_table(1, "trial_balance_by_origin"),
-                                p.batch_table(1, "journals"), k)
+def booked_impact(spark: SparkSession, raw_dir: str, batch: int = 1) -> DataFrame:
+    """Per posting month that a late batch touched: losses and ratios before and after it."""
+    return L.booked_impact(*_around_batch(_late(spark, raw_dir), batch, "trial_balance"))
+
+
+def restatement_impact(spark: SparkSession, raw_dir: str, k: int = 12,
+                       batch: int = 1) -> DataFrame:
+    """The k origin months whose restated losses a late batch moved most."""
+    return L.restatement_impact(
+        *_around_batch(_late(spark, raw_dir), batch, "trial_balance_by_origin"), k)
 
 
 def late_impact_by_batch(spark: SparkSession, raw_dir: str) -> DataFrame:

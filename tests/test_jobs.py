@@ -107,21 +107,26 @@ def test_name_judge_flags_placeholders_only(spark):
 
 
 def test_failing_check_is_recorded_and_others_run(spark):
-    check = J.LEGAL_NAME_CHECK
-    df = spark.createDataFrame([("1", "Acme Ltd")], "party_id string, legal_name string")
+    df = spark.createDataFrame([("1", "Acme Ltd"), ("2", "test")], "party_id string, legal_name string")
 
-    def broken(frame):
+    def unplanned(frame):
         raise RuntimeError("judge unavailable")
-    try:
-        J.semantic_check(df, check, broken, "broken", "RUN")
-        raised = False
-    except RuntimeError as err:
-        raised = True
-        row = J.error_metrics(spark, check, "broken", "RUN", 200, str(err)).collect()[0]
-        assert row["error"] == "judge unavailable" and row["rows_evaluated"] is None
-    assert raised
-    flagged, metrics = J.semantic_check(df, check, J.legal_name_judge(), "rules", "RUN")
-    assert flagged.count() == 0 and metrics.collect()[0]["rows_evaluated"] == 1
+
+    def crashes(batch):
+        raise ValueError("model ran out of memory")
+
+    published = {}
+    checks = [(J.LEGAL_NAME_CHECK, df, judge, name) for judge, name in (
+        (unplanned, "unplanned"), (J.pandas_judge(crashes), "crashes"),
+        (J.legal_name_judge(), "rules"))]
+    metrics = J.semantic_metrics(spark, checks, "RUN", 200, lambda check, rows: published.update(
+        {check.entity: [r["party_id"] for r in rows.collect()]}))
+    got = {r["model"]: r for r in metrics.collect()}
+    assert got["unplanned"]["error"] == "judge unavailable"
+    assert "model ran out of memory" in got["crashes"]["error"]
+    assert got["crashes"]["rows_evaluated"] is None
+    assert (got["rules"]["rows_evaluated"], got["rules"]["rows_flagged"]) == (2, 1)
+    assert published == {"party": ["2"]}
 
 
 def test_batch_judge_runs_per_arrow_batch(spark):

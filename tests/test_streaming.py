@@ -1,6 +1,7 @@
 """Late facts applied as a stream: split deliveries, restarts and equality with batches."""
 from pyspark.sql import functions as F
 
+from ledgerflow.plans import queries as Q
 from ledgerflow.plans.pipeline import Pipeline
 from ledgerflow.streaming.late_claims import apply_micro_batch, run_late_claim_stream
 
@@ -86,3 +87,32 @@ def test_streamed_facts_without_a_delivery_date_are_quarantined(spark, tmp_path)
     assert apply_micro_batch(p, batch) == 0
     kept = spark.read.parquet(f"{p.store.root}/late/undated-*")
     assert sorted((r["claim_id"], r["_dq_status"]) for r in kept.collect()) == [("C1", "FAIL"), ("C2", "FAIL")]
+
+
+def test_queries_go_on_with_the_state_folder_that_the_session_names(spark, data_dir, tmp_path):
+    raw = f"{data_dir}/sf0.001"
+    spark.conf.set(Q.STATE_DIR, str(tmp_path))
+    try:
+        first = Q.continuous_late_claim_ingestion(spark, raw)
+        before = Q.pipeline_for(spark, raw)
+        applied = before.fork("late-stream").commits()
+        Q._PIPELINES.clear()  # as in a new application
+        again = Q.continuous_late_claim_ingestion(spark, raw)
+        after = Q.pipeline_for(spark, raw)
+        assert after is not before and after.store.root == before.store.root
+        assert after.fork("late-stream").commits() == applied and len(applied) == 3
+        assert sorted(first.collect(), key=str) == sorted(again.collect(), key=str)
+    finally:
+        spark.conf.unset(Q.STATE_DIR)
+
+
+def test_impact_of_a_chosen_batch(spark, data_dir):
+    raw = f"{data_dir}/sf0.001"
+    each = Q.late_impact_by_batch(spark, raw).collect()
+    second = sorted({r["batch_id"] for r in each})[1]
+    for view, query in (("BOOKED", Q.booked_impact), ("RESTATED", Q.restatement_impact)):
+        got = {(r[0], r["losses_before"], r["losses_after"], r["loss_ratio_after"])
+               for r in query(spark, raw, batch=2).collect()}
+        want = {(r["period"], r["losses_before"], r["losses_after"], r["loss_ratio_after"])
+                for r in each if (r["batch_id"], r["view"]) == (second, view)}
+        assert got and got <= want and (view == "RESTATED" or got == want)
