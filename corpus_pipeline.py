@@ -22,20 +22,21 @@ from ledgerflow.llm.simhash import near_duplicates
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    verdicts = quality_rules(rows.select(F.col("_row").alias("doc_id"), "lang", "text"))
-    rejected = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias("_row"))
-    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    verdicts = quality_rules(docs.select(row.alias("doc_id"), "lang", "text"))
+    rejected = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
     found = near_duplicates(docs.filter("doc_id is not null"))
     copies = (found.filter(F.col("doc_id") != F.col("component_id"))
-              .select(F.col("doc_id").alias("_row")).distinct())
-    rows = docs.withColumn("_row", F.coalesce("doc_id", F.xxhash64("text")))
-    return (rows.join(copies, "_row", "left_anti").dropDuplicates(["_row"])
-            .select(*docs.columns))
+              .select(F.col("doc_id").alias("row")).distinct())
+    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("row"),
+                       F.struct("*").alias("doc"))
+    return rows.join(copies, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

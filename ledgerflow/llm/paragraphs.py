@@ -9,7 +9,8 @@ paragraph (smallest doc_id, then furthest up) stays and the others are removed.
 Equal paragraphs are one node from the start, so a passage that very many documents share is
 compared once. Paragraphs that share a band are linked by a spanning forest, which keeps every
 connection without listing every pair; groups that several bands have in common are verified
-once.
+once. A large group is dealt into blocks, and each task verifies two of them against each other,
+so every pair still meets and no task holds more than two blocks.
 
 Words are compared in lower case (A-Z), and white space does not count. A null text has no
 paragraphs. Rows that repeat a doc_id count as one document with several texts.
@@ -19,13 +20,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import components, map_batches, staged, utf8
 
 MIN_WORDS, SHINGLE_WORDS, SIMILARITY = 25, 5, 0.8
 BANDS, BAND_HASHES = 10, 3
+#: Different paragraphs of a group in one block, about.
+BLOCK = 5_000
 #: Odd multipliers and offsets of the hash functions behind the signature.
 MULTIPLY, ADD = np.random.default_rng(20).integers(
     1, 1 << 63, (2, BANDS * BAND_HASHES), dtype=np.uint64) | np.uint64(1)
@@ -89,6 +92,28 @@ def _verify(table: pa.Table) -> pa.Table:
                      pa.array([nodes[j] for _, j in links], pa.int64())], ["a", "b"])
 
 
+def band_groups(banded: DataFrame) -> DataFrame:
+    """(node, group, size) for every node (node, bands) that shares a band with others. Bands with
+    the same nodes are one group, told by their size, smallest node and combined hash."""
+    band = Window.partitionBy("band")
+    return (banded.select("node", F.explode("bands").alias("band"))
+            .select("node", F.count("*").over(band).alias("size"), F.struct(
+                F.count("*").over(band), F.min("node").over(band),
+                F.bit_xor(F.xxhash64("node")).over(band)).alias("group"))
+            .filter("size > 1").repartition("node").distinct())
+
+
+def in_cells(members: DataFrame, block: int) -> DataFrame:
+    """Members of groups (node, group, size), once for each ``cell``: a pair of their group's
+    blocks, the member's own and another one. A group of one block has one cell."""
+    blocks = F.ceil(F.col("size") / block)
+    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    return (members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .filter((own != other) | (blocks == 1))
+            .withColumn("cell", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
+            .drop("group", "size", "other"))
+
+
 def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, first_doc_id, first_paragraph, removed) for every paragraph that has a
     near duplicate, in ``docs`` (doc_id, text). Paragraphs are numbered by line, from 0."""
@@ -103,13 +128,8 @@ def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     banded = map_batches(texts, lambda r: {
         "node": r["node"], "bands": [bands(shingles(w.split())) for w in r["words"]]},
         "node long, bands array<long>")
-    groups = (banded.select("node", F.explode("bands").alias("band"))
-              .groupBy("band").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-              .filter(F.size("nodes") > 1)
-              .select("nodes", F.xxhash64("nodes").alias("group"), F.size("nodes").alias("size"))
-              .dropDuplicates(["group", "size"]))
-    members = groups.select("group", F.explode("nodes").alias("node"))
-    edges = members.join(texts, "node").groupBy("group").applyInArrow(_verify, "a long, b long")
+    members = in_cells(band_groups(banded).join(texts, "node"), BLOCK)
+    edges = members.groupBy("cell").applyInArrow(_verify, "a long, b long")
     linked = components(edges)
     clusters = (distinct.drop("words").join(linked, "node", "left")
                 .filter("copies > 1 or component is not null")

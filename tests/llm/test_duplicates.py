@@ -106,7 +106,9 @@ def test_suffix_order_is_alphabetical():
     assert shared[0] == -1 and shared.max() == 12
 
 
-def test_paragraph_groups_equal_all_pairs(documents):
+@pytest.mark.parametrize("block", [paragraphs.BLOCK, 2])
+def test_paragraph_groups_equal_all_pairs(documents, monkeypatch, block):
+    monkeypatch.setattr(paragraphs, "BLOCK", block)
     rng = random.Random(11)
     shared, rows = [invented(rng, 60) for _ in range(8)], [(98, None), (99, "short line\nshort line")]
     for i in range(40):
