@@ -1,5 +1,6 @@
 """Deduplication operators against brute force, on texts made up for the tests."""
 import random
+import re
 
 import numpy as np
 import pytest
@@ -121,5 +122,31 @@ def test_paragraph_groups_equal_all_pairs(documents, monkeypatch, block):
     component = smallest_reachable(sorted(texts), lambda a, b: len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]))
     sizes = list(component.values())
     want = {(*place, *first, place != first) for place, first in component.items() if sizes.count(first) > 1}
-    assert {tuple(r) for r in paragraphs.duplicate_paragraphs(documents(rows)).collect()} == want
+    found = paragraphs.duplicate_paragraphs(documents(rows)).filter("whole").collect()
+    assert {tuple(r)[:5] for r in found} == want
     assert paragraphs.duplicate_paragraphs(documents([])).count() == 0
+
+
+def test_passages_inside_other_text(documents):
+    rng = random.Random(13)
+    passages = [invented(rng, n) for n in (24, 40, 90)]
+    rows = [(i, " ".join(invented(rng, 70 + i) + passages[i % 3] + invented(rng, 50))) for i in range(12)]
+    rows[9] = (9, re.sub(r"((?:\S+ ){9})", r"\1\n", rows[9][1]))
+    found = paragraphs.duplicate_paragraphs(documents(rows)).filter("removed").collect()
+    spans = {r.doc_id: r for r in found}
+    assert len(found) == len(spans) and set(spans) == set(range(3, 12))
+    for i, r in spans.items():
+        length = len(passages[i % 3])
+        assert r.first_doc_id == i % 3 and not r.whole
+        assert 70 + i <= r.start < r.end <= 70 + i + length
+        assert r.end - r.start >= max(12, length - 24)
+
+
+def test_a_passage_stays_somewhere_when_its_paragraph_goes(documents):
+    rng = random.Random(14)
+    text, passage = invented(rng, 400), invented(rng, 30)
+    edited = text[:200] + passage + text[230:]
+    other = invented(rng, 100) + passage + invented(rng, 100)
+    rows = [(1, " ".join(text)), (2, " ".join(edited)), (3, " ".join(other))]
+    found = paragraphs.duplicate_paragraphs(documents(rows)).filter("removed").collect()
+    assert [(r.doc_id, r.whole) for r in found] == [(2, True)]
