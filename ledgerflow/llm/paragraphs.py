@@ -1,10 +1,12 @@
 """Repeated paragraphs and passages across documents, by MinHash banding and winnowing.
 
-A paragraph is a line. The MinHash signature of a paragraph of ``MIN_WORDS`` words or more, over
-five-word shingles, is cut into ten bands of three hashes: two paragraphs of Jaccard similarity 0.8
-share a band with probability 0.9992. Those that share one are compared by exact Jaccard similarity
-of their shingles, and links of 0.8 and more are joined to components. In each component the first
-paragraph (smallest doc_id, then furthest up) stays and the others are removed.
+A paragraph is a line. In a text with blank lines, lines of fewer than ``MIN_WORDS`` words that
+follow each other are wrapped text and count as one paragraph. The MinHash signature of a paragraph
+of ``MIN_WORDS`` words or more, over five-word shingles, is cut into ten bands of three hashes: two
+paragraphs of Jaccard similarity 0.8 share a band with probability 0.9992. Those that share one are
+compared by exact Jaccard similarity of their shingles, and links of 0.8 and more are joined to
+components. Shorter paragraphs are grouped if they are equal. In each group the first paragraph
+(smallest doc_id, then furthest up) stays and the others are removed.
 
 What stays is searched for passages that repeat inside otherwise different text. Of every 13
 runs of 12 words that follow each other, the one with the smallest hash is an anchor, so a passage
@@ -24,6 +26,7 @@ paragraphs. Rows that repeat a doc_id count as one document with several texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,8 @@ from ledgerflow.llm.common import components, map_batches, staged, utf8
 
 MIN_WORDS, SHINGLE_WORDS, SIMILARITY = 25, 5, 0.8
 BANDS, BAND_HASHES = 10, 3
+#: Between two lines with words.
+BLANK_LINE = re.compile(rb"\n[ \t\r\f\v]*\n\s*\S")
 #: Words of an anchor, and how many runs of words that follow each other share one at least.
 ANCHOR_WORDS, ANCHOR_WINDOW = 12, 13
 #: Different paragraphs of a group in one block, about.
@@ -61,11 +66,18 @@ def bands(grams: set[bytes]) -> list[int]:
 
 def split_paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
     """(number of its first line, number of its first word, words) of every paragraph."""
-    start = 0
+    wrapped = BLANK_LINE.search(text.lstrip()) is not None
+    at, start, short, open_ = 0, 0, True, []
     for number, line in enumerate(text.lower().split(b"\n")):
-        if words := line.split():
-            yield number, start, words
-            start += len(words)
+        words = line.split()
+        joins = wrapped and short and 0 < len(words) < MIN_WORDS
+        if open_ and not joins:
+            yield at, start, open_
+            start, open_ = start + len(open_), []
+        at, short = at if open_ else number, len(words) < MIN_WORDS
+        open_ = open_ + words
+    if open_:
+        yield at, start, open_
 
 
 def anchors(words: list[bytes]) -> list[tuple[int, int, int]]:
@@ -226,7 +238,7 @@ def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("bytes"))
     found = staged(map_batches(rows, _found, FOUND), "paragraphs")
     place = F.struct("doc_id", "start", "paragraph")
-    distinct = staged(found.filter("bands is not null").groupBy("node").agg(
+    distinct = staged(found.groupBy("node").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"),
         F.any_value("bands").alias("bands")), "distinct-paragraphs")
     linked = components(_similar(rows, distinct))

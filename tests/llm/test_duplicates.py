@@ -118,15 +118,27 @@ def test_paragraph_groups_equal_all_pairs(documents, monkeypatch, block):
             words[rng.randrange(60)] = f"new{i}"
         rows.append((i, "\n".join([" ".join(invented(rng, 30)), "  ".join(words).upper() if i % 2 else " ".join(words)])))
     texts = {(i, n): paragraphs.shingles(line.encode().lower().split())
-             for i, text in rows for n, line in enumerate((text or "").split("\n")) if len(line.split()) >= 25}
+             for i, text in rows for n, line in enumerate((text or "").split("\n")) if line.split()}
     component = smallest_reachable(sorted(texts), lambda a, b: len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]))
     sizes = list(component.values())
     want = {(*place, *first, place != first) for place, first in component.items() if sizes.count(first) > 1}
+    assert (99, 1, 99, 0, True) in want
     found = paragraphs.duplicate_paragraphs(documents(rows)).filter("whole").collect()
     assert {tuple(r)[:5] for r in found} == want
     assert paragraphs.duplicate_paragraphs(documents([])).count() == 0
 
 
+def test_short_and_wrapped_paragraphs(documents):
+    rng = random.Random(12)
+    short, long = " ".join(invented(rng, 9)), invented(rng, 60)
+
+    def wrapped(width):
+        return "\n".join(" ".join(long[i:i + width]) for i in range(0, 60, width))
+    rows = [(1, f"{short}\n\n{wrapped(10)}"), (2, f"{wrapped(12)}\n \n{short}\n")]
+    found = paragraphs.duplicate_paragraphs(documents(rows)).filter("removed").collect()
+    assert {tuple(r) for r in found} == {(2, 0, 1, 2, True, 0, 60, True), (2, 6, 1, 0, True, 60, 69, True)}
+
+
 def test_passages_inside_other_text(documents):
     rng = random.Random(13)
     passages = [invented(rng, n) for n in (24, 40, 90)]
