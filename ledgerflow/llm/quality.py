@@ -4,7 +4,8 @@ Every document gets two histograms: its characters by class, and its common word
 declared language against all its other words. The references are the same histograms
 pooled over all documents of a language that pass the base rules. A document is rejected if
 the Jensen-Shannon distance (base 2, 0 to 1) of either histogram to its reference is above
-a bound. Short texts have noisy histograms, so each comparison has a minimum length.
+a bound. Short texts have noisy histograms, so each bound is a constant plus a term that
+shrinks with the square root of the number of words, as the noise does.
 
 Base rules: fewer than 50 words, or over half of the words inside repeated 3-word windows.
 
@@ -30,6 +31,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par plus au sur ne se pas",
 }
 MIN_WORDS = 50
+#: Constant and noise term of the bounds. Fitted on labelled documents so that clean ones stay.
+CHAR_BOUND, WORD_BOUND = (0.09, 1.6), (0.055, 2.6)
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\v\f\r"
 
@@ -125,12 +128,17 @@ def language_references(features: DataFrame) -> DataFrame:
     return pooled.withColumn("ref_words", F.filter("ref_words", lambda x: x.isNotNull()))
 
 
-def quality_rules(docs: DataFrame, max_char_distance: float = 0.29, min_chars: int = 200,
-                  max_word_distance: float = 0.33, min_words: int = 100) -> DataFrame:
+def _bound(terms: tuple[float, float]) -> Column:
+    constant, noise = terms
+    return constant + noise / F.sqrt(F.greatest("n_words", F.lit(1)))
+
+
+def quality_rules(docs: DataFrame, char_bound: tuple[float, float] = CHAR_BOUND,
+                  word_bound: tuple[float, float] = WORD_BOUND) -> DataFrame:
     """One row per document: its counts, both distances, ``base_failed`` and ``kept``.
 
-    ``docs`` has doc_id, text and lang; other columns are ignored. A distance is null where
-    the text is shorter than ``min_chars`` or ``min_words``, or its language has no reference.
+    ``docs`` has doc_id, text and lang; other columns are ignored. A distance is null where the
+    language has no reference or the text is empty, that of words also below ``MIN_WORDS``.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"),
                        utf8().alias("bytes"))
@@ -140,13 +148,13 @@ def quality_rules(docs: DataFrame, max_char_distance: float = 0.29, min_chars: i
     features = staged(features, "quality-features")
     judged = features.join(F.broadcast(language_references(features)), "lang", "left")
     judged = judged.withColumns({
-        "char_distance": F.when(F.col("n_chars") >= min_chars,
+        "char_distance": F.when(F.col("n_chars") > 0,
                                 js_distance(F.col("char_counts"), F.col("ref_chars"))),
-        "word_distance": F.when(F.col("n_words") >= min_words,
+        "word_distance": F.when(F.col("n_words") >= MIN_WORDS,
                                 js_distance(F.col("word_counts"), F.col("ref_words"))),
     })
-    far = (F.coalesce(F.col("char_distance") > max_char_distance, F.lit(False))
-           | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False)))
+    far = (F.coalesce(F.col("char_distance") > _bound(char_bound), F.lit(False))
+           | F.coalesce(F.col("word_distance") > _bound(word_bound), F.lit(False)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~far).alias("kept"),
