@@ -4,7 +4,7 @@ Each stage is a function of (spark, docs, sf_dir) that works on everything its p
 Its result is written as Parquet and read again, so a lost executor repeats one stage at most.
 All but the last return the columns of documents.
 
-A document without an id is never removed as a near copy. Where an id repeats, one row stays.
+Ids may repeat or be missing. Rows are told apart by id and text, and of equal rows one stays.
 """
 
 from __future__ import annotations
@@ -30,12 +30,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    found = near_duplicates(docs.filter("doc_id is not null"))
-    copies = (found.filter(F.col("doc_id") != F.col("component_id"))
-              .select(F.col("doc_id").alias("row")).distinct())
-    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("row"),
-                       F.struct("*").alias("doc"))
+    """Keeps the document with the smallest id of every group of near copies. Documents without
+    an id come last."""
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    ids = docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", row.alias("row"))
+                      .alias("order")).distinct()
+    members = found.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+    firsts = members.groupBy("component_id").agg(F.min("order").alias("first"))
+    copies = (members.join(firsts, "component_id").filter(F.col("row") != F.col("first.row"))
+              .select("row"))
+    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
     return rows.join(copies, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 

@@ -115,3 +115,11 @@ def test_stages_return_the_columns_they_get(spark, documents, stage):
     assert corpus_pipeline.STAGES[stage][1](spark, docs.limit(0), "").count() == 0
     kept = sorted(str(r.doc_id) for r in result.collect())
     assert stage != 1 or kept == ["1", "2", "None"]
+
+
+def test_near_copies_are_told_apart_by_row(spark, documents):
+    a, b, c, d = (" ".join(f"{name}{i * i}" for i in range(80)) for name in ("red", "oak", "sun", "ice"))
+    docs = documents([(1, a), (2, a), (2, b), (3, c), (3, d), (None, c), (None, "no copy of it"), (4, b)])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, a), (2, b), (3, c), (3, d), (None, "no copy of it")}
+    assert len(kept) == 5
