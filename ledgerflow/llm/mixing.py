@@ -9,8 +9,8 @@ no sort, a rerun takes the same documents, and a larger budget only adds documen
 A budget above the source's size takes every document once or twice in whole, and the rest of
 the budget by threshold; nothing is repeated more than three times.
 
-A null text has no words. Documents without a source form a source of their own. Rows with the
-same doc_id have the same hash and are taken together.
+A null text has no words. Documents without a source form a source of their own. The hash covers
+doc_id and text, so documents without an id spread too; only equal rows are taken together.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def _key() -> Column:
 
 
 def _hash() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - BITS * LEVELS)
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), "text"), 64 - BITS * LEVELS)
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
