@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import common, paragraphs, simhash, suffix_dedup
+from ledgerflow.llm import common, minhash, paragraphs, simhash, suffix_dedup
 
 
 def smallest_reachable(nodes, linked):
@@ -162,3 +162,44 @@ def test_a_passage_stays_somewhere_when_its_paragraph_goes(documents):
     rows = [(1, " ".join(text)), (2, " ".join(edited)), (3, " ".join(other))]
     found = paragraphs.duplicate_paragraphs(documents(rows)).filter("removed").collect()
     assert [(r.doc_id, r.whole) for r in found] == [(2, True)]
+
+
+def plain_sets(rows):
+    sets = {}
+    for i, text in rows:
+        words = [w.lower() for w in re.split(r"[ \t-\r]+", text or "") if w]
+        sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+    return sets
+
+
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_minhash_groups_equal_all_pairs(documents, monkeypatch, small_blocks):
+    if small_blocks:
+        monkeypatch.setattr(minhash, "FAMILY_BLOCK", 3)
+        monkeypatch.setattr(minhash, "KEY_BLOCK", 2)
+        monkeypatch.setattr(minhash, "SAMPLE", 1)
+        monkeypatch.setattr(minhash, "BROADCAST_ROWS", 0)
+    rng = random.Random(15)
+    rows = [(900, None), (901, " \n"), (902, "one"), (903, "ONE"), (904, "one two"), (905, "")]
+    for i in range(60):
+        words = invented(rng, rng.choice([5, 40, 150]))
+        rows.append((i, " ".join(words)))
+        for copy in range(i % 6):
+            words[rng.randrange(len(words))] = f"changed{copy}"
+            rows.append((100 + 8 * i + copy, "\t".join(words).upper() if copy == 2 else " ".join(words)))
+    rows += [(i + 1000, text) for i, text in rows[6:40:3]]
+    sets = plain_sets(rows)
+    want = smallest_reachable(sorted(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0)
+    found = minhash.near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), want[i]) for i in sets}
+    assert len(found) == len(rows) > len(set(want.values())) + 40
+
+
+def test_minhash_of_rows_without_id_long_texts_and_no_rows(documents):
+    rng = random.Random(16)
+    long = invented(rng, 300_000)
+    rows = [(7, " ".join(long)), (None, " ".join(long[:-9])), (None, "a b c"), (3, "a b c"), (3, "a b c"), (None, "x")]
+    found = minhash.near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in found) == [(-1, -1), (-1, 3), (-1, 7), (3, 3), (3, 3), (7, 7)]
+    assert minhash.near_duplicates(documents([])).count() == 0
+    assert [r.component_id for r in minhash.near_duplicates(documents([(1, None)])).collect()] == [1]
