@@ -1,8 +1,9 @@
 """Aligns the tokens of two tokenizers over the same text, and counts which ids go together.
 
-Both tokenizers tell where a token stands in the text: one as characters, the other as bytes.
-Where such a span is as long as the token's own bytes, it is taken as it is. Tokens that hold only
-part of a character have no span of their own, so their ends follow from the bytes they decode to.
+Both tokenizers tell where a token stands in the text. Where all characters are single bytes, these
+spans are taken as they are. Elsewhere one tokenizer counts characters and the other bytes, and
+tokens that hold only part of a character have no span of their own; there the ends follow from the
+bytes that tokens decode to.
 
 No token of either kind reaches over a single space or line break between two words. So texts are
 cut there, each distinct piece is aligned once, and a document's result is put together from its
@@ -20,8 +21,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from hashlib import sha256
+from itertools import accumulate, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,38 +33,34 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import map_batches, staged, utf8
 
 CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
+UNKNOWN = ()
 #: Pairs that are broadcast at most, about 40 bytes each.
 FREQUENT_PAIRS = 400_000
 
 
-def byte_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Where every token ends, in bytes. ``spans`` are the places that its tokenizer tells."""
-    ends, at = [], 0
-    for (start, end), token in zip(spans, tokens):
-        exact = start == at and end - start == len(token)
-        at = end if exact else at + len(token)
-        ends.append(at)
-    return ends
+def byte_ends(ends: list[int], tokens: list[bytes], whole: bytes) -> list[int]:
+    """Where every token ends, in bytes. ``ends`` are the places that its tokenizer tells; they hold
+    unless characters of several bytes are about, which tokens may share."""
+    if whole.isascii():
+        return ends
+    return list(accumulate(map(len, tokens)))
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]
-          ) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-    """The smallest groups of tokens that end together, and the overlapping pairs of ids, each as
-    one number: the first id times 2**32 plus the second."""
-    groups, pairs, i, j = [([], [])], [], 0, 0
-    new_a = new_b = True
-    while i < len(a) and j < len(b):
+def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
+    """The smallest groups of tokens that end together, as text, and the overlapping pairs of ids,
+    each as one number: the first id times 2**32 plus the second."""
+    groups, pairs = [], []
+    i = j = first_i = first_j = 0
+    while i < len(a):
         pairs.append((a[i] << 32) + b[j])
-        if new_a:
-            groups[-1][0].append(a[i])
-        if new_b:
-            groups[-1][1].append(b[j])
-        new_a, new_b = a_ends[i] <= b_ends[j], b_ends[j] <= a_ends[i]
-        if new_a and new_b:
-            groups.append(([], []))
-        i, j = i + new_a, j + new_b
-    return groups[:-1], pairs
+        ahead = a_ends[i] - b_ends[j]
+        i += ahead <= 0
+        j += ahead >= 0
+        if not ahead:
+            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+            first_i, first_j = i, j
+    return groups, pairs
 
 
 class Aligner(dict):
@@ -87,44 +86,36 @@ class Aligner(dict):
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
 
-    def learn(self, pieces: list[str]) -> None:
-        """Aligns pieces that are not known yet."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
+    def learn(self, pieces: list[str]) -> dict[str, tuple | None]:
+        """Aligns pieces that are not known. They are kept while there is room; what comes first is
+        mostly what comes often."""
         ones = self.a.encode_batch(pieces, add_special_tokens=False)
         # The second tokenizer puts a space before every text. It replaces the piece's own, or
         # stands alone before a line break and is dropped.
         others = self.b.encode([p.removeprefix(" ") for p in pieces], return_type="proto", num_threads=1)
+        found = {}
         for piece, one, other in zip(pieces, ones, others):
-            whole = piece.encode()
-            a = one.ids
-            b = [(p.id, p.begin, p.end) for p in other.pieces]
-            spaced = piece[0] == " "
-            if not spaced:
-                b = b[1:]
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i, _, _ in b]
+            whole, spaced = piece.encode(), piece[0] == " "
+            a, tokens = one.ids, other.pieces if spaced else other.pieces[1:]
+            b = [t.id for t in tokens]
+            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
             if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-                self[piece] = None
+                found[piece] = None
                 continue
-            spans = one.offsets
-            if len(whole) != len(piece):
-                at = np.cumsum([0, *(len(c.encode()) for c in piece)]).tolist()
-                spans = [(at[start], at[end]) for start, end in spans]
-            b_ids = [i for i, _, _ in b]
-            groups, pairs = align(a, byte_ends(spans, a_bytes), b_ids, byte_ends(
-                [(start + spaced if start else 0, end + spaced) for _, start, end in b], b_bytes))
-            self[piece] = (len(a), len(b), len(groups), ";".join(
-                ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups),
-                np.array(pairs, np.int64).tobytes())
+            groups, pairs = align(a, byte_ends([end for _, end in one.offsets], a_bytes, whole),
+                                  b, byte_ends([t.end + spaced for t in tokens], b_bytes, whole))
+            found[piece] = len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes()
+        if len(self) < CACHED_PIECES:
+            self.update(found)
+        return found
 
     def document(self, text: str) -> tuple[int, int, int, str, list[int], list[int]]:
         """(n_a, n_b, n_groups, groups_sha256, distinct linked pairs, times each is linked)."""
         pieces = CUTS.split(" " + text) if text else []
-        if new := [p for p in dict.fromkeys(pieces) if p not in self]:
-            self.learn(new)
-            if not all(p in self for p in pieces):  # the cache was emptied
-                self.learn(list(dict.fromkeys(pieces)))
-        found = [self[p] for p in pieces]
+        found = list(map(self.get, pieces, repeat(UNKNOWN)))
+        if UNKNOWN in found:
+            new = self.learn(list({p for p, known in zip(pieces, found) if known is UNKNOWN}))
+            found = [new[p] if known is UNKNOWN else known for p, known in zip(pieces, found)]
         if not found or None in found:
             return 0, 0, 0, "", [], []
         n_a, n_b, n_groups, groups, pairs = zip(*found)
