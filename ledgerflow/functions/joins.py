@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1 << 20
+#: Over how many salt values rows without a key are spread.
+SPREAD = 1 << 12
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -43,11 +45,14 @@ def skew_safe_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left
                      threshold: int = HOT_KEY_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` for a ``dim`` with one row per key, with hot keys salted.
 
+    Rows without a key match nothing and are spread over tasks too.
+
     Output columns are those of ``fact.join(dim, key, how)``. Where ``fact`` is costly to compute,
     ``counted`` is a cheaper table with the same key column to count keys in.
     """
     hot = F.broadcast(hot_keys(fact if counted is None else counted, key, threshold))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_salts")).cast("int")
+    salts = F.when(fact[key].isNull(), F.lit(SPREAD)).otherwise(F.col("_salts"))
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), salts).cast("int")
     salted_fact = (fact.join(hot, fact[key] == hot["_hot_key"], "left")
                    .withColumn("_salt", F.coalesce(salt_of_row, F.lit(0)))
                    .drop("_hot_key", "_salts"))

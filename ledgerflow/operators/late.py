@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import period, period_start
@@ -55,9 +55,16 @@ def screen_late_claims(batch: DataFrame, clean_policies: DataFrame) -> DataFrame
     return flag_rows(claim_columns(deduped), SUITE["claim"], {"policy": policies})
 
 
+def delivery_day(extract_ts: str = "extract_ts") -> Column:
+    """The day a late fact was delivered, NULL if its time stamp names none. Months and days may
+    have one digit."""
+    return F.split_part(F.split_part(F.trim(extract_ts), F.lit("T"), F.lit(1)), F.lit(" "),
+                        F.lit(1)).try_cast("date")
+
+
 def undated_facts(facts: DataFrame) -> DataFrame:
     """Late facts that no batch can take because they lack a delivery date, as quarantine rows."""
-    return (facts.filter(F.substring("extract_ts", 1, 10).try_cast("date").isNull())
+    return (facts.filter(delivery_day().isNull())
             .withColumns({"_dq_failed_rules": F.lit("LATE_extract_ts"), "_dq_status": F.lit("FAIL")}))
 
 
@@ -65,7 +72,10 @@ def superseded_facts(batch: DataFrame, claims: DataFrame) -> DataFrame:
     """Late facts that are older than what is known of their claim: a delivery that was
     overtaken by a later one. They are recorded, but must not replace newer values."""
     known = claims.select("claim_id", F.col("extract_ts").alias("_known_ts"))
-    return (batch.join(known, "claim_id").filter(F.col("extract_ts") < F.col("_known_ts"))
+    # As text where a time stamp cannot be read.
+    older = F.coalesce(F.col("extract_ts").try_cast("timestamp") < F.col("_known_ts").try_cast("timestamp"),
+                       F.col("extract_ts") < F.col("_known_ts"))
+    return (batch.join(known, "claim_id").filter(older)
             .drop("_known_ts").select(*batch.columns))
 
 
@@ -114,6 +124,33 @@ def claim_lines(gl: DataFrame, claim_keys: DataFrame) -> DataFrame:
         "left_semi").select(*gl.columns)
 
 
+def condensed_lines(gl: DataFrame) -> DataFrame:
+    """One line per claim, account and origin month instead of all that were posted there: their
+    sum, with the attributes of the latest. Condensed lines can be condensed again together with
+    later ones."""
+    latest = ("_batch_seq", "posting_date", "gl_id", "line_of_business", "region", "currency")
+    return (gl.filter(F.col("ref_type") == "CLAIM")
+            .groupBy("source_ref", "ref_type", "account_code", "origin_period")
+            .agg(F.sum("amount").cast(BALANCE).alias("amount"), F.max(F.struct(*latest)).alias("_latest"))
+            .select("source_ref", "ref_type", "account_code", "origin_period", "amount", "_latest.*"))
+
+
+def ledger_positions(required: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the ledger holds per claim, account and origin month beside what the claim requires;
+    either is 0 where it is missing."""
+    r = required.alias("r")
+    b = lines.alias("b")
+    same = ((F.col("r.claim_id") == F.col("b.source_ref"))
+            & (F.col("r.account_code") == F.col("b.account_code"))
+            & F.col("r.origin_period").eqNullSafe(F.col("b.origin_period")))
+    booked, needed = (F.coalesce(F.col(c), F.lit(0)).cast(BALANCE) for c in ("b.amount", "r.required"))
+    return r.join(b, same, "full_outer").select(
+        F.coalesce("r.claim_id", "b.source_ref").alias("claim_id"),
+        F.coalesce("r.account_code", "b.account_code").alias("account_code"),
+        F.coalesce("r.origin_period", "b.origin_period").alias("origin_period"),
+        booked.alias("booked"), needed.alias("required"), (needed - booked).cast(BALANCE).alias("difference"))
+
+
 def booked_positions(gl: DataFrame, claim_keys: DataFrame) -> DataFrame:
     """What the ledger holds per claim, loss account and origin month, originals and earlier
     adjustments alike. Reads only claim lines of the affected claims."""

@@ -10,9 +10,12 @@ Stages, in dependency order:
 3. ``ledger``: the base ledger partitioned by posting month, both trial balances, the
    period calendar and the ceded reinsurance summary.
 4. ``late``: late claim batches in booking order. Each batch writes everything it derives
-   into a fresh attempt folder and becomes visible only when its row is appended to the
-   commit log, last. Readers resolve the current state from committed batches, so a crash
-   mid-batch leaves nothing half-applied and a replay of a committed batch posts nothing.
+   into a fresh attempt folder and becomes visible only when its number in the commit log is
+   taken, last. Readers resolve the current state from committed batches, so a crash
+   mid-batch leaves nothing half-applied and a replay of a committed batch posts nothing. A
+   number can be taken once, so of two writers on one state folder the slower one looks again
+   at what is left to post. After a number of batches, their changes are folded into one
+   version, so that what a read opens does not grow with the years.
 
 Every stage reads the tables the previous one wrote, which cuts lineage: a lost executor
 recomputes at most one stage. Independent writes inside a stage are submitted from a
@@ -67,6 +70,15 @@ COMMIT_LOG = StructType([
     StructField("lines_added", LongType()), StructField("committed_at", TimestampType()),
 ])
 
+#: Versions that hold every batch up to ``batch_seq``, in the folder ``attempt``.
+FOLDED_VERSIONS = StructType([StructField("batch_seq", LongType()), StructField("attempt", StringType())])
+
+UNDATED = StructType([*RAW_SCHEMAS["late_claim"].fields, StructField("_dq_failed_rules", StringType()),
+                      StructField("_dq_status", StringType())])
+
+#: Claims whose ledger positions are kept in one folder.
+POSITION_CLAIMS = 1 << 20
+
 REFERENCE_PARENTS = {"claim": ("policy",), "fnol": ("claim",)}
 
 
@@ -97,9 +109,10 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None,
                  actor: str = "controller", late_root: str = "late", parallelism: int = 8,
-                 landed: tuple[str, ...] = LANDED_ENTITIES):
+                 landed: tuple[str, ...] = LANDED_ENTITIES, fold_after: int = 16):
         """``root`` names the state folder of an earlier run to go on with; ``landed`` are the
-        entities that are ingested, late facts included."""
+        entities that are ingested, late facts included. After every ``fold_after`` late batches,
+        their changes are folded into one version."""
         self.spark = spark
         self.landed = landed
         self.entities = tuple(e for e in landed if e != "late_claim")
@@ -115,6 +128,8 @@ class Pipeline:
         self._lock = threading.RLock()
         self.step_times: dict[str, float] = {}
         self._commits: list | None = None
+        self._folded: list | None = None
+        self.fold_after = fold_after
 
     # -- plumbing ---------------------------------------------------------------------
 
@@ -152,7 +167,7 @@ class Pipeline:
     def fork(self, late_root: str) -> "Pipeline":
         """A pipeline sharing this one's base tables with a separate late-batch state."""
         other = Pipeline(self.spark, self.raw_dir, self.store.root, self.actor, late_root,
-                         self.parallelism, self.landed)
+                         self.parallelism, self.landed, self.fold_after)
         # Base stages are shared (built once for both); late stages are keyed by their root.
         other.store = self.store
         other._done = self._done
@@ -288,7 +303,7 @@ class Pipeline:
             raise LedgerResetRequired(
                 "late batches closed months in this state; pass reset=True to rebuild")
         return Pipeline(self.spark, self.raw_dir, actor=self.actor, parallelism=self.parallelism,
-                        landed=self.landed)
+                        landed=self.landed, fold_after=self.fold_after)
 
     def ledger(self) -> None:
         """Posts the base load, builds both balances, registers periods, summarises cessions."""
@@ -309,6 +324,9 @@ class Pipeline:
                     empty_cal, base.select("posting_period"))),
                 lambda: self.store.write("ledger/reinsurance_ceded",
                                          G.reinsurance_ceded(self.clean("reinsurance_contract"))),
+                lambda: self.store.write("ledger/claim_positions",
+                                         self._dealt_positions(L.condensed_lines(base)),
+                                         ["folders", "folder"]),
             ])
         self._stage("ledger", build)
 
@@ -319,24 +337,111 @@ class Pipeline:
 
     def booking_dates(self) -> list[date]:
         """Distinct booking dates of the late facts, oldest first (one per batch)."""
-        rows = (self.raw("late_claim").select(F.substring("extract_ts", 1, 10)
-                                              .try_cast("date").alias("d")).distinct().orderBy("d").collect())
+        rows = self.raw("late_claim").select(L.delivery_day().alias("d")).distinct().orderBy("d").collect()
         return [r[0] for r in rows if r[0] is not None]
 
     def commits(self) -> list:
         """Committed late batches, in order; the commit log is one row per batch.
 
-        Read once per pipeline object and refreshed by every commit it makes.
+        Read once per pipeline object, and again before each batch it applies.
         """
         if self._commits is None:
-            name = f"{self.late_root}/commits"
-            rows = self.store.read(name, COMMIT_LOG).collect() if self.store.exists(name) else []
+            rows = self.store.published(f"{self.late_root}/commits", COMMIT_LOG).collect()
             self._commits = sorted(rows, key=lambda r: r["batch_seq"])
         return list(self._commits)
 
+    def _look_again(self) -> None:
+        """Forgets what other writers may have changed since."""
+        self._commits = self._folded = None
+
+    def _version(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table as of the last folding, or None if no batches were folded yet."""
+        last = self._last_folding()
+        return self.store.read(f"{last['attempt']}/{table}", schema) if last else None
+
+    def _last_folding(self):
+        if self._folded is None:
+            rows = self.store.published(f"{self.late_root}/folded", FOLDED_VERSIONS).collect()
+            # A folding of batches that were committed after this object looked is not for it.
+            self._folded = [r for r in rows if r["batch_seq"] <= len(self.commits())]
+        return max(self._folded, key=lambda r: r["batch_seq"], default=None)
+
+    def _unfolded(self) -> list:
+        """The batches committed since the last folding."""
+        last = self._last_folding()
+        return [c for c in self.commits() if last is None or c["batch_seq"] > last["batch_seq"]]
+
+    def fold_batches(self) -> bool:
+        """Folds all late batches into one version of claims, claim fact, triage and claim positions,
+        and their journals and log into one folder each. Base ledger lines never change and are
+        not copied. Returns False if no batch came since the last time.
+
+        Readers go on with the earlier version until the new one is complete.
+        """
+        self.ledger()
+        unfolded = self._unfolded()
+        if not unfolded:
+            return False
+        seq = unfolded[-1]["batch_seq"]
+        folder = f"{self.late_root}/versions/{seq:06d}/{new_run_id('attempt')}"
+        self._parallel([
+            lambda: self.store.write_at(f"{folder}/claims", self.current_claims()),
+            lambda: self.store.write_at(f"{folder}/fact_claim", self.current_fact_claim()),
+            lambda: self.store.write_at(f"{folder}/fraud_triage", self.current_triage()),
+            lambda: self.store.write_at(f"{folder}/claim_positions", self._dealt_positions(
+                self.claim_positions()), ["folders", "folder"]),
+            lambda: self.store.write_at(f"{folder}/log", self.late_log()),
+            lambda: self.store.write_at(f"{folder}/journals", self.journals().hint(
+                "rebalance", "posting_period"), ["posting_period"]),
+        ])
+        version = self.spark.createDataFrame([(seq, folder)], FOLDED_VERSIONS)
+        self.store.publish_once(f"{self.late_root}/folded/{seq:06d}", version)
+        self._folded = None
+        return True
+
+    def _dealt_positions(self, lines: DataFrame) -> DataFrame:
+        """Condensed claim lines with the folder of their claim, so that a batch reads only the
+        folders of its claims."""
+        folders = max(1, round(self.clean("claim").count() / POSITION_CLAIMS))
+        return lines.withColumns({"folders": F.lit(folders), "folder": F.pmod(
+            F.xxhash64("source_ref"), F.lit(folders)).cast("int")}).repartition("folder")
+
+    def claim_positions(self, keys: DataFrame | None = None) -> DataFrame:
+        """What the ledger holds per claim, account and origin month, as condensed ledger lines: the
+        positions kept since the base load or last folding, and the journals posted since. ``keys``
+        (claim_id) narrows them to some claims."""
+        kept = self._version("claim_positions")
+        if kept is None:
+            kept = self.store.read("ledger/claim_positions")
+        journals = [self.store.read(f"{c['attempt']}/journals", GL_DETAIL) for c in self._unfolded()]
+        if keys is not None:
+            first = kept.select("folders").first()
+            if first is not None and first[0] > 1:  # one number for each of the batch's folders
+                folder = F.pmod(F.xxhash64("claim_id"), F.lit(first[0])).cast("int")
+                kept = kept.filter(F.col("folder").isin(
+                    [r[0] for r in keys.select(folder).distinct().collect()]))
+            kept, *journals = (L.claim_lines(lines, keys) for lines in (kept, *journals))
+        kept = kept.drop("folders", "folder")
+        return L.condensed_lines(union_all([kept, *(j.select(*kept.columns) for j in journals)])) \
+            if journals else kept
+
+    def undated(self) -> DataFrame:
+        """Late facts without a delivery date. They belong to no batch and stay in quarantine."""
+        return self.store.published(f"{self.late_root}/undated-*", UNDATED)
+
+    def quarantine_undated(self, facts: DataFrame) -> None:
+        """Records the facts that lack a delivery date, each once however often it is delivered."""
+        rows = align_to_schema(L.undated_facts(facts), UNDATED).distinct()
+        known = self.undated()
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(known[c]) for c in UNDATED.names])
+        new = rows.join(known, same, "left_anti")
+        if not new.isEmpty():
+            self.store.write_at(f"{self.late_root}/{new_run_id('undated')}", new)
+
     def _from_commits(self, table: str, schema: StructType | None = None) -> list[DataFrame]:
+        """A table of every batch since the last folding, with the batch's number."""
         out = []
-        for c in self.commits():
+        for c in self._unfolded():
             df = self.store.read(f"{c['attempt']}/{table}", schema) if schema else \
                 self.store.read(f"{c['attempt']}/{table}")
             out.append(df.withColumn("_batch_seq", F.lit(c["batch_seq"]).cast("bigint"))
@@ -352,13 +457,13 @@ class Pipeline:
     def current_gl(self) -> DataFrame:
         """The ledger: base lines plus the journals of every committed batch."""
         self.ledger()
-        return union_all([self.base_gl()] + self._from_commits("journals", GL_DETAIL)) \
-            .select(*GL_DETAIL.fieldNames())
+        return union_all([self.base_gl(), self.journals()])
 
     def journals(self) -> DataFrame:
         """The journals of every committed late batch."""
-        return union_all([self.spark.createDataFrame([], GL_DETAIL)]
-                         + self._from_commits("journals", GL_DETAIL))
+        folded = self._version("journals", GL_DETAIL)
+        return union_all([self.spark.createDataFrame([], GL_DETAIL) if folded is None else folded]
+                         + self._from_commits("journals", GL_DETAIL)).select(*GL_DETAIL.fieldNames())
 
     def current_tb(self) -> DataFrame:
         self.ledger()
@@ -385,19 +490,24 @@ class Pipeline:
     def current_claims(self) -> DataFrame:
         """Clean claims after every committed batch, with late-arrival stamps."""
         self.ledger()
-        base = self.clean("claim").withColumns({
-            "_late_arrival": F.lit(False), "_booking_date": F.lit(None).cast("date")})
+        base = self._version("claims")
+        if base is None:
+            base = self.clean("claim").withColumns({
+                "_late_arrival": F.lit(False), "_booking_date": F.lit(None).cast("date")})
         return self._merge_on_read(base, "claim_changes")
 
     def current_fact_claim(self) -> DataFrame:
         self.ledger()
-        return self._merge_on_read(self.table("spoke/fact_claim"), "fact_changes")
+        base = self._version("fact_claim")
+        return self._merge_on_read(self.table("spoke/fact_claim") if base is None else base, "fact_changes")
 
     def current_triage(self) -> DataFrame:
         """Triage after every batch: a touched claim appears only if its newest fact
         still qualifies."""
         self.ledger()
-        base = self.table("spoke/fraud_triage")
+        base = self._version("fraud_triage")
+        if base is None:
+            base = self.table("spoke/fraud_triage")
         touched = self._from_commits("claim_changes")
         if not touched:
             return base
@@ -410,10 +520,9 @@ class Pipeline:
     def late_log(self) -> DataFrame:
         """The late-arrival log of every committed batch (however it was applied)."""
         self.ledger()
-        logs = self._from_commits("log", LATE_ARRIVAL_LOG)
-        if not logs:
-            return self.spark.createDataFrame([], LATE_ARRIVAL_LOG)
-        return union_all(logs).select(*LATE_ARRIVAL_LOG.fieldNames())
+        folded = self._version("log", LATE_ARRIVAL_LOG)
+        return union_all([self.spark.createDataFrame([], LATE_ARRIVAL_LOG) if folded is None else folded]
+                         + self._from_commits("log", LATE_ARRIVAL_LOG)).select(*LATE_ARRIVAL_LOG.fieldNames())
 
     def batch_table(self, seq: int, table: str) -> DataFrame:
         """An artifact of committed batch ``seq`` (required, booked, routed, journals, ...)."""
@@ -429,9 +538,7 @@ class Pipeline:
             self.ledger()
             for booking in self.booking_dates():
                 self.apply_late_batch(booking)
-            # Facts without a delivery time belong to no batch; they go to quarantine.
-            self.store.write_at(f"{self.late_root}/{new_run_id('undated')}",
-                                L.undated_facts(self.raw("late_claim")))
+            self.quarantine_undated(self.raw("late_claim"))
         self._stage(f"late:{self.late_root}", build)
 
     def apply_late_batch(self, booking: date, rows: DataFrame | None = None) -> bool:
@@ -442,14 +549,30 @@ class Pipeline:
         nothing; new rows (a delivery split over several files, or a straggler) are applied
         as a follow-up batch ``<yyyyMMdd>_LATE_<n>``, so no late fact is dropped. The
         batch's raw table names the source file of every row.
+
+        If another writer commits a batch meanwhile, this one starts over from the new state.
         """
         self.ledger()
+        while True:
+            self._look_again()
+            commit = self._write_batch(booking, rows)
+            if commit is None:
+                return False
+            name = f"{self.late_root}/commits/{commit.first()['batch_seq']:06d}"
+            if self.store.publish_once(name, commit):
+                self._look_again()
+                if len(self._unfolded()) >= self.fold_after:
+                    self.fold_batches()
+                return True
+
+    def _write_batch(self, booking: date, rows: DataFrame | None) -> DataFrame | None:
+        """Writes everything that a batch derives; returns the row that commits it, or None when
+        there is nothing new."""
         base_id = L.batch_id_for(booking)
         commits = self.commits()
         same_day = [c for c in commits if c["booking_date"] == booking]
         if rows is None:
-            rows = with_source_file(self.raw("late_claim")).filter(
-                F.col("extract_ts").startswith(f"{booking:%Y-%m-%d}"))
+            rows = with_source_file(self.raw("late_claim")).filter(L.delivery_day() == F.lit(booking))
         elif "_source_file" not in rows.columns:
             rows = rows.withColumn("_source_file", F.lit(None).cast("string"))
         if same_day:
@@ -461,7 +584,7 @@ class Pipeline:
             same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(prior[c]) for c in cols])
             rows = rows.join(prior, same, "left_anti")
         if rows.isEmpty():
-            return False
+            return None
         batch_id = base_id if not same_day else f"{base_id}_{len(same_day) + 1}"
         # Facts that arrive after a later booking date was applied are booked in the
         # current booking period: their own month may already be closed.
@@ -501,8 +624,8 @@ class Pipeline:
         ])
         changes = r("claim_changes")
         keys = changes.select("claim_id")
-        # The ledger is read once for what it holds of the affected claims.
-        w("claim_lines", L.claim_lines(gl_before, keys))
+        # What the ledger holds of the affected claims comes from the positions, not from its lines.
+        w("claim_lines", self.claim_positions(keys))
         lines = r("claim_lines")
         # Notices and parties are narrowed to the affected claims before the fact is rebuilt.
         notices = self.clean("fnol").join(keys, "claim_id", "left_semi")
@@ -529,7 +652,7 @@ class Pipeline:
         # Journals are written before any balance is touched; every later step reads them.
         # Their line count is observed during the write.
         posted = Observation(f"journals_{seq}")
-        w("journals", L.post_journals(lines, r("routed"), attrs, batch_id, seq, booking, at)
+        w("journals", L.post_journals(self.journals(), r("routed"), attrs, batch_id, seq, booking, at)
           .observe(posted, F.count(F.lit(1)).alias("lines")), ["posting_period"])
         journals = self.store.read(f"{attempt}/journals", GL_DETAIL)
         gl_after = gl_before.unionByName(journals)
@@ -546,8 +669,5 @@ class Pipeline:
         if not check["unchanged"]:
             raise L.ClosedPeriodChanged(f"{batch_id} would change closed months; not committed")
         lines_added = int(posted.get.get("lines", 0) or 0)
-        commit = self.spark.createDataFrame(
+        return self.spark.createDataFrame(
             [(seq, batch_id, requested, attempt, lines_added, _now())], COMMIT_LOG)
-        self.store.write_at(f"{self.late_root}/commits", commit, mode="append")
-        self._commits = None
-        return True

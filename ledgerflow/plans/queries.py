@@ -37,6 +37,7 @@ from ledgerflow.schemas import (
     ENTITY_KEYS,
     LANDED_ENTITIES,
     LOOKUP_ENTITIES,
+    MONEY,
     PERIOD_CONTROL,
 )
 from ledgerflow.sources.raw import read_entity, stamp_lineage as stamp, with_source_file
@@ -124,14 +125,16 @@ def rejection_cascade(spark: SparkSession, raw_dir: str) -> DataFrame:
     for rule, child, col, parent, key in (("CR003", "claim", "policy_id", "policy", "policy_id"),
                                           ("DQ_fnol_claim_ref", "fnol", "claim_id", "claim", "claim_id")):
         failing = p.flagged(child).filter(
-            F.array_contains(F.split("_dq_failed_rules", ","), F.lit(rule))).select(col)
+            F.array_contains(F.split("_dq_failed_rules", ","), F.lit(rule))).groupBy(col).count()
         parents = p.flagged(parent).select(F.col(key).alias("_pk")).distinct() \
             .withColumn("_known", F.lit(True))
         joined = failing.join(parents, failing[col] == parents["_pk"], "left")
+        def rows(condition):
+            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
         out.append(joined.agg(
-            F.count(F.lit(1)).alias("failed"),
-            F.count_if(F.col("_known").isNotNull()).alias("parent_quarantined"),
-            F.count_if(F.col("_known").isNull()).alias("parent_missing"),
+            rows(F.lit(True)).alias("failed"),
+            rows(F.col("_known").isNotNull()).alias("parent_quarantined"),
+            rows(F.col("_known").isNull()).alias("parent_missing"),
         ).select(F.lit(rule).alias("rule_id"), F.lit(child).alias("entity"), "failed",
                  "parent_quarantined", "parent_missing"))
     return union_all(out)
@@ -426,8 +429,11 @@ def classify_late_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def screen_late_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
     p = _late(spark, raw_dir)
-    return _per_batch(p, "screened").filter(F.col("_dq_status") == "FAIL").select(
-        "batch_id", "claim_id", "policy_id", "incurred_amount", "_dq_failed_rules")
+    columns = ("batch_id", "claim_id", "policy_id", "incurred_amount", "_dq_failed_rules")
+    rejected = _per_batch(p, "screened").filter(F.col("_dq_status") == "FAIL").select(*columns)
+    undated = p.undated().withColumns({"batch_id": F.lit(None).cast("string"),
+                                       "incurred_amount": F.col("incurred_amount").cast(MONEY)})
+    return rejected.unionByName(undated.select(*columns))
 
 
 def merge_late_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -517,6 +523,27 @@ def late_batch_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return L.late_batch_summary(_late(spark, raw_dir).late_log())
 
 
+def claim_ledger_positions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ledger position of every claim after all late batches, beside what the claim requires."""
+    p = _late(spark, raw_dir)
+    return L.ledger_positions(L.required_postings(p.current_claims()), p.claim_positions())
+
+
+def compact_late_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Folds all late batches into one stored version, and tells what readers then find in it."""
+    p = _late(spark, raw_dir)
+    p.fold_batches()
+    tables = {"claim": (p.current_claims(), "incurred_amount"),
+              "fact_claim": (p.current_fact_claim(), "incurred_amount"),
+              "fraud_triage": (p.current_triage(), "incurred_amount"),
+              "gl_detail": (p.current_gl(), "amount")}
+    total = "decimal(38,2)"
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(
+        F.sum(F.col(amount).cast(total)), F.lit(0)).cast(total).alias("total_amount"))
+        .select(F.lit(name).alias("table_name"), "row_count", "total_amount")
+        for name, (df, amount) in tables.items()])
+
+
 def ledger_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Line count and loss plus reserve total of the ledger after each load."""
     return L.ledger_as_of(_late(spark, raw_dir).current_gl())

@@ -126,6 +126,40 @@ class TableStore:
         writer.parquet(f"{self.root}/{name}")
         self._known.add(name)
 
+    def publish_once(self, name: str, df: DataFrame) -> bool:
+        """Writes ``df`` as the folder ``name``, or returns False if another writer has published
+        that name first. The rows are written aside and then renamed, which a shared file system
+        does for one writer only."""
+        from py4j.protocol import Py4JJavaError
+
+        draft = f"_drafts/{new_run_id('draft')}"
+        self.write_at(draft, df.coalesce(1))
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        source, target = (hadoop.Path(f"{self.root}/{path}") for path in (draft, name))
+        conf = context._jsc.hadoopConfiguration()
+        source = source.getFileSystem(conf).makeQualified(source)
+        files = hadoop.FileContext.getFileContext(source.toUri(), conf)
+        files.mkdir(target.getParent(), None, True)
+        without_overwriting = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(source, target, without_overwriting)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def published(self, name: str, schema: StructType) -> DataFrame:
+        """What writers have published below ``name`` so far, wherever they run."""
+        try:
+            return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                    .parquet(f"{self.root}/{name}"))
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in (error.getCondition() or ""):
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def append_log(self, name: str, df: DataFrame, schema: StructType) -> None:
         """Appends rows to a fixed-schema log: columns aligned to ``schema`` (missing ones as
         typed NULLs, extra ones dropped)."""

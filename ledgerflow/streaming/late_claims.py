@@ -17,14 +17,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from ledgerflow.operators.late import undated_facts
+from ledgerflow.operators.late import delivery_day
 from ledgerflow.plans.pipeline import Pipeline
 from ledgerflow.schemas import RAW_SCHEMAS
-from ledgerflow.sources.store import new_run_id
 
 
 def apply_micro_batch(p: Pipeline, batch: DataFrame) -> int:
@@ -34,14 +32,14 @@ def apply_micro_batch(p: Pipeline, batch: DataFrame) -> int:
     landing), so it is not cached here. Only the distinct booking dates, one row per
     batch, come back to the driver. Facts without a delivery date go to quarantine.
     """
-    booking = F.substring("extract_ts", 1, 10).try_cast("date")
+    booking = delivery_day()
     found = [r[0] for r in batch.select(booking.alias("d")).distinct().orderBy("d").collect()]
     dates: list[date] = [d for d in found if d is not None]
     if None in found:
-        p.store.write_at(f"{p.late_root}/{new_run_id('undated')}", undated_facts(batch))
+        p.quarantine_undated(batch)
     applied = 0
     for d in dates:
-        rows = batch.filter(F.col("extract_ts").startswith(f"{d:%Y-%m-%d}"))
+        rows = batch.filter(booking == F.lit(d))
         applied += int(p.apply_late_batch(d, rows))
     return applied
 
