@@ -51,22 +51,38 @@ def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> t
     """The smallest groups of tokens that end together, as text, and the overlapping pairs of ids,
     each as one number: the first id times 2**32 plus the second."""
     groups, pairs = [], []
-    i = j = first_i = first_j = 0
-    while i < len(a):
-        pairs.append((a[i] << 32) + b[j])
-        ahead = a_ends[i] - b_ends[j]
-        i += ahead <= 0
-        j += ahead >= 0
-        if not ahead:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
+    b_tokens = zip(b, b_ends)
+    b_id, b_end = next(b_tokens)
+    a_text, b_text = "", str(b_id)
+    for a_id, a_end in zip(a, a_ends):
+        a_text = f"{a_text},{a_id}" if a_text else str(a_id)
+        high = a_id << 32
+        pairs.append(high + b_id)
+        while b_end < a_end:
+            b_id, b_end = next(b_tokens)
+            b_text = f"{b_text},{b_id}"
+            pairs.append(high + b_id)
+        if a_end == b_end:
+            groups.append(f"{a_text}|{b_text}")
+            b_id, b_end = next(b_tokens, (0, 0))
+            a_text, b_text = "", str(b_id)
     return groups, pairs
 
 
+def pieces_of(text: str) -> list[str]:
+    """The pieces of a text before which a space was put. A piece's own leading space is left out
+    where a word follows it."""
+    words = text.replace("\n", " \n").split(" ")
+    others = len("".join(text.split())) + text.count(" ") + text.count("\n") < len(text)
+    if not others and "" not in words and "\n" not in words:
+        return words  # nothing but single spaces and line breaks between words
+    return [p[1:] if p[0] == " " and p[1:2].strip() else p for p in CUTS.split(" " + text)]
+
+
 class Aligner(dict):
-    """Pieces of text, each beginning with a space or line break, with what their alignment
-    adds to a document: (tokens of the one kind, of the other, groups, groups as text, pairs of ids
-    as bytes), or None if the piece does not survive a tokenizer."""
+    """Pieces of text (see ``pieces_of``) with what their alignment adds to a document: (tokens of
+    the one kind, of the other, groups, groups as text, pairs of ids as bytes), or None if the piece
+    does not survive a tokenizer."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
         import sentencepiece
@@ -89,13 +105,14 @@ class Aligner(dict):
     def learn(self, pieces: list[str]) -> dict[str, tuple | None]:
         """Aligns pieces that are not known. They are kept while there is room; what comes first is
         mostly what comes often."""
-        ones = self.a.encode_batch(pieces, add_special_tokens=False)
+        texts = [p if p[0] in " \n" else " " + p for p in pieces]
+        ones = self.a.encode_batch(texts, add_special_tokens=False)
         # The second tokenizer puts a space before every text. It replaces the piece's own, or
         # stands alone before a line break and is dropped.
-        others = self.b.encode([p.removeprefix(" ") for p in pieces], return_type="proto", num_threads=1)
+        others = self.b.encode([t.removeprefix(" ") for t in texts], return_type="proto", num_threads=1)
         found = {}
-        for piece, one, other in zip(pieces, ones, others):
-            whole, spaced = piece.encode(), piece[0] == " "
+        for piece, text, one, other in zip(pieces, texts, ones, others):
+            whole, spaced = text.encode(), text[0] == " "
             a, tokens = one.ids, other.pieces if spaced else other.pieces[1:]
             b = [t.id for t in tokens]
             a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
@@ -111,7 +128,7 @@ class Aligner(dict):
 
     def document(self, text: str) -> tuple[int, int, int, str, list[int], list[int]]:
         """(n_a, n_b, n_groups, groups_sha256, distinct linked pairs, times each is linked)."""
-        pieces = CUTS.split(" " + text) if text else []
+        pieces = pieces_of(text) if text else []
         found = list(map(self.get, pieces, repeat(UNKNOWN)))
         if UNKNOWN in found:
             new = self.learn(list({p for p, known in zip(pieces, found) if known is UNKNOWN}))
