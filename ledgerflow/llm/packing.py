@@ -7,7 +7,8 @@ tree over the possible amounts of room finds that sequence in logarithmic time.
 
 Pieces are packed in groups of bounded size, chosen by hash, so packing runs in parallel; each
 group leaves a few sequences partly empty. A null text counts as empty and becomes a lone
-separator. Rows that repeat a doc_id are packed like any other.
+separator. Rows that repeat a doc_id, or have none, are packed like any other. A special token
+written out in a text becomes that token's id, as its tokenizer has it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ledgerflow.llm.common import map_batches, staged, utf8
 SEQUENCE = 2048
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The vocabulary's only special token. Its id follows those of the byte pairs.
+SPECIAL = "<|endoftext|>"
 CACHED_WORDS = 300_000
 GROUP_PIECES = 100_000
 
@@ -40,10 +43,9 @@ class WordIds(dict):
         import tiktoken
 
         super().__init__()
-        self.encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT, special_tokens={},
-            mergeable_ranks={base64.b64decode(token): int(rank)
-                             for token, rank in map(bytes.split, ranks.splitlines())})
+        pairs = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=pairs,
+                                          special_tokens={SPECIAL: len(pairs)})
 
     def ids(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -59,6 +61,8 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         """The ids of a whole text. No token reaches over a single space between words, so
         words are encoded one by one, and frequent ones only once."""
+        if SPECIAL in text:
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         first, *words = text.split(" ")
         try:
             if first[-1:].isspace():
@@ -154,9 +158,12 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """``pieces`` with sequence_id and offset. It has doc_id, piece and length (1 to
     ``capacity``); further columns are kept. Sequences are gapless from offset 0."""
-    pieces = staged(pieces, "pieces")
+    columns = pieces.schema
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Pieces without a doc_id are spread by row.
+    key = F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("_row")))
+    grouped = pieces.withColumn("_group", F.pmod(key, F.lit(groups))).drop("_row")
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
@@ -166,7 +173,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
                 .append_column("sequence_id", pa.array([first + w for w in where], pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64())))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
     return grouped.groupBy("_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 

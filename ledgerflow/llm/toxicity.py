@@ -123,7 +123,8 @@ def predict_toxicity(docs: DataFrame, labelled: DataFrame, categories: tuple[str
     """(doc_id, p_<category>..., toxic) for every row of ``docs`` (doc_id, text).
 
     ``labelled`` has doc_id, text and a 0/1 column per category, in the order of the chain; the
-    last one decides ``toxic``.
+    last one decides ``toxic``, by a probability above ``threshold``. Without labelled documents all
+    probabilities are 0.5, and none is toxic.
     """
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in categories])
     sample = staged(labelled.filter(complete).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -147,7 +148,7 @@ def predict_toxicity(docs: DataFrame, labelled: DataFrame, categories: tuple[str
     def score(rows: dict[str, list]) -> dict[str, list]:
         p = apply_chain(_occurrences(rows["bytes"], place), models)
         return ({"doc_id": rows["doc_id"]} | {f"p_{c}": p[:, i] for i, c in enumerate(categories)}
-                | {"toxic": p[:, -1] >= threshold})
+                | {"toxic": p[:, -1] > threshold})
 
     fields = ", ".join(f"p_{c} double" for c in categories)
     return map_batches(docs.select(F.col("doc_id").cast("long"), utf8().alias("bytes")), score,

@@ -64,9 +64,12 @@ def test_toxicity_on_held_out_documents(spark):
     assert not any(r.toxic for r in found if r.doc_id >= 1000)
     nobody = toxicity.predict_toxicity(docs, known.filter("toxic = 0"), ("toxic",))
     assert nobody.filter("toxic").count() == 0
+    unlabelled = toxicity.predict_toxicity(docs, known.filter("toxic > 1"), ("insult", "toxic"))
+    assert unlabelled.filter("not toxic").count() == docs.count()
 
 
-TEXTS = ["Plain words, here.", "  two  spaces \n\n and\tmore ", "don't <|endoftext|> stop", "é" * 50, "",
+TEXTS = ["Plain words, here.", "  two  spaces \n\n and\tmore ", "don't <|endoftext|> stop", "x<|endoftext|><|endoftext|>\n y",
+         "é" * 50, "",
          "a\n b", "tail ", " \n x", "word " * 3000, "x y   z"]
 
 
@@ -74,7 +77,6 @@ def test_tokens_equal_the_tokenizer_and_pieces_round_trip(documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.token_pieces(documents([*enumerate(TEXTS), (99, None)])).orderBy("doc_id", "piece").collect()
     for i, text in [*enumerate(TEXTS), (99, "")]:
         own = [r for r in rows if r.doc_id == i]
@@ -103,6 +105,14 @@ def test_best_fit_takes_the_tightest_sequence():
         assert at <= 100
 
 
+def test_documents_without_an_id_are_spread(documents, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    rows = packing.pack_documents(documents([(None, "same text")] * 400)).collect()
+    groups = {r.sequence_id >> 32 for r in rows}
+    assert len(rows) == 400 and len(groups) == 8
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 400
+
+
 def test_packing_no_documents(documents):
     assert packing.pack_documents(documents([])).count() == 0
 
