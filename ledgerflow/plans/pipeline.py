@@ -220,10 +220,13 @@ class Pipeline:
         self.organized()
         return self.store.read(f"organized/{entity}")
 
+    def clean_flagged(self, entity: str) -> DataFrame:
+        """The clean rows with the rules they fail, none of which is HIGH."""
+        return self.store.read(f"organized/{entity}").filter(F.col("_dq_status") == "PASS")
+
     def clean(self, entity: str) -> DataFrame:
         """The clean table: conformed rows that fail no HIGH rule (the PASS partition)."""
-        df = self.store.read(f"organized/{entity}")
-        return df.filter(F.col("_dq_status") == "PASS").drop("_dq_failed_rules", "_dq_status")
+        return self.clean_flagged(entity).drop("_dq_failed_rules", "_dq_status")
 
     def quarantine(self, entity: str) -> DataFrame:
         self.organized()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.sampling import sample_rows as hash_sample
 from ledgerflow.operators import controls as A
 from ledgerflow.operators import forecasts as P
+from ledgerflow.operators import history as H
 from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 from ledgerflow.operators import reports as R
@@ -27,8 +28,11 @@ from ledgerflow.operators.conform import conform_lookup
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.masking import masked_kyc_profile as mask_kyc
 from ledgerflow.operators.masking import masked_party_dimension
+from ledgerflow.operators.matching import party_matching as match_parties
+from ledgerflow.operators.premium import earned_premium as premium_by_month
 from ledgerflow.operators.quality import latest_quality_run as latest_run
 from ledgerflow.operators.reconciliation import source_to_ledger
+from ledgerflow.operators.scorecard import producer_scorecard as score_producers
 from ledgerflow.plans import ingestion as I
 from ledgerflow.plans.pipeline import Pipeline, month_before, month_of
 from ledgerflow.schemas import (
@@ -277,6 +281,11 @@ kyc_profile = _hub_table("kyc_profile")
 dim_producer = _hub_table("dim_producer")
 
 
+def party_matching(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Parties held under several ids, each with the first id of its group of matches."""
+    return match_parties(hub_master_data(spark, raw_dir), kyc_profile(spark, raw_dir))
+
+
 def governance_masking(spark: SparkSession, raw_dir: str, groups: tuple[str, ...] = ()) -> DataFrame:
     return masked_party_dimension(hub_master_data(spark, raw_dir), groups)
 
@@ -387,6 +396,13 @@ def source_to_ledger_reconciliation(spark: SparkSession, raw_dir: str) -> DataFr
                             p.base_gl())
 
 
+def earned_premium(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Written, earned and unearned premium by line of business, region and month."""
+    p = pipeline_for(spark, raw_dir)
+    p.organized()
+    return premium_by_month(p.clean("policy"))
+
+
 # -- late batches -------------------------------------------------------------------------
 
 LOG_COLUMNS = ("batch_id", "booking_date", "claim_id", "late_type", "account_code", "gl_category",
@@ -553,6 +569,28 @@ def ledger_history(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
     return L.ledger_history(_late(spark, raw_dir).current_gl(), k)
 
 
+def claim_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of every claim that was delivered, in base extracts and late batches."""
+    return H.claim_history(*[read_entity(spark, raw_dir, e) for e in ("claim", "late_claim")])
+
+
+def ledger_source_trace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The extract row behind every ledger line, late journals included."""
+    p = _late(spark, raw_dir)
+    base = p.base_gl()
+    traced = [H.trace_lines(base.filter(F.col("account_code").isin(*accounts)),
+                            H.posted_sources(entity, p.gated(entity), p.clean_flagged(entity)), entity)
+              for entity, accounts in H.POSTED_AMOUNTS.items()]
+    applied = union_all([
+        H.posted_sources("claim", p.store.read(f"{c['attempt']}/raw").join(
+            p.store.read(f"{c['attempt']}/superseded"), ["claim_id", "extract_ts"], "left_anti"),
+            p.store.read(f"{c['attempt']}/screened").filter(F.col("_dq_status") == "PASS"))
+        .withColumn("batch_id", F.lit(c["batch_id"])) for c in p.commits()]) if p.commits() else None
+    if applied is not None:
+        traced.append(H.trace_lines(p.journals(), applied, "late_claim"))
+    return union_all(traced)
+
+
 # -- reports ------------------------------------------------------------------------------
 
 def actuarial_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -582,6 +620,13 @@ def risk_fraud_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.risk_fraud_report(_late(spark, raw_dir).current_triage())
 
 
+def producer_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Producers by business bound, commission billed and agreed, and losses after late batches."""
+    p = _late(spark, raw_dir)
+    return score_producers(dim_producer(spark, raw_dir), p.clean("quote"), p.table("spoke/fact_policy"),
+                           p.table("spoke/fact_policy_fee"), p.current_claims())
+
+
 def policy_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     p = pipeline_for(spark, raw_dir)
     p.spokes()

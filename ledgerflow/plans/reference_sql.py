@@ -38,6 +38,11 @@ def _mean(c: str, k: int, scale: int = 10) -> str:
     return _ratio(total, f"COUNT({c})", k, scale)
 
 
+def _plain(c: str) -> str:
+    """Text without regard to case and spacing."""
+    return f"nullif(lower(trim(regexp_replace({c}, '\\s+', ' ', 'g'))), '')"
+
+
 def _latest(table: str, key: str) -> str:
     return (f"SELECT * FROM {table} QUALIFY row_number() OVER "
             f"(PARTITION BY {key} ORDER BY extract_ts DESC) = 1")
@@ -325,6 +330,73 @@ SELECT claim_id, CAST(row_number() OVER (ORDER BY md5('42' || claim_id), claim_i
     AS sample_rank
 FROM claim_ok ORDER BY md5('42' || claim_id), claim_id LIMIT 200""")
 
+CLAIM_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT * FROM (SELECT * FROM claim UNION ALL SELECT * FROM late_claim)
+    WHERE claim_id IS NOT NULL),
+extracts AS (
+    SELECT claim_id, extract_ts, COUNT(*) AS copies,
+        lead(extract_ts) OVER (PARTITION BY claim_id ORDER BY extract_ts NULLS FIRST) AS valid_to
+    FROM versions GROUP BY claim_id, extract_ts)
+SELECT v.claim_id, v.extract_ts AS valid_from, e.valid_to, e.copies > 1 AS is_conflicting,
+    policy_id, party_id, line_of_business, region, {_date('loss_date')} AS loss_date,
+    {_date('report_date')} AS report_date, upper(claim_status) AS claim_status, cause_of_loss,
+    {_money('incurred_amount')} AS incurred_amount, {_money('paid_amount')} AS paid_amount,
+    {_money('reserve_amount')} AS reserve_amount, currency, fraud_score, fraud_flag,
+    litigation_flag, source_system
+FROM versions v JOIN extracts e
+    ON v.claim_id = e.claim_id AND v.extract_ts IS NOT DISTINCT FROM e.extract_ts"""
+
+# Earned per day of cover: what a month earns is what its end has earned and its start had not.
+EARNED_PREMIUM_SQL = _with("""
+SELECT line_of_business, region, period, CAST(SUM(written) AS DECIMAL(38,2)) AS written_premium,
+    CAST(SUM(earned) AS DECIMAL(38,2)) AS earned_premium,
+    CAST(SUM(SUM(written) - SUM(earned)) OVER (PARTITION BY line_of_business, region
+        ORDER BY period NULLS FIRST) AS DECIMAL(38,2)) AS unearned_premium
+FROM (SELECT line_of_business, region, strftime(month, '%Y-%m') AS period,
+          CASE WHEN month = date_trunc('month', starts) THEN premium ELSE 0 END AS written,
+          CAST((cents * 2 * least(days, date_diff('day', starts, CAST(month + INTERVAL 1 MONTH AS DATE)))
+                + days) // (2 * days)
+               - (cents * 2 * greatest(0, date_diff('day', starts, month)) + days) // (2 * days)
+               AS DECIMAL(30,2)) / 100 AS earned
+      FROM months
+      UNION ALL
+      SELECT line_of_business, region, NULL, gross_written_premium, gross_written_premium
+      FROM policy_ok WHERE inception_date IS NULL)
+GROUP BY line_of_business, region, period""", """cover AS (
+    SELECT line_of_business, region, inception_date AS starts, gross_written_premium AS premium,
+        CAST(gross_written_premium * 100 AS HUGEINT) AS cents,
+        CASE WHEN expiry_date > inception_date THEN date_diff('day', inception_date, expiry_date)
+             ELSE 1 END AS days
+    FROM policy_ok WHERE inception_date IS NOT NULL),
+months AS (
+    SELECT *, CAST(unnest(generate_series(date_trunc('month', starts),
+        CAST(starts + CAST(days - 1 AS INTEGER) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM cover)""")
+
+PARTY_MATCHES_SQL = f"""WITH RECURSIVE {CLEAN_CTES},
+plain AS (
+    SELECT party_id, {_plain('legal_name')} AS name, {_plain('tax_id')} AS tax,
+        {_plain('phone')} AS phone, date_of_birth,
+        CASE WHEN regexp_matches(email, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$') THEN lower(email) END AS email
+    FROM party_ok),
+shared AS (
+    SELECT party_id, 'tax' AS kind, NULL AS name, tax AS value FROM plain
+    UNION ALL SELECT party_id, 'email', name, email FROM plain WHERE name IS NOT NULL
+    UNION ALL SELECT party_id, 'phone', name, phone FROM plain WHERE name IS NOT NULL
+    UNION ALL SELECT party_id, 'birth', name, CAST(date_of_birth AS VARCHAR) FROM plain
+        WHERE name IS NOT NULL),
+pairs AS (
+    SELECT DISTINCT a.party_id AS party_id, b.party_id AS other FROM shared a JOIN shared b
+        ON a.kind = b.kind AND a.name IS NOT DISTINCT FROM b.name AND a.value = b.value),
+reach AS (
+    SELECT party_id, party_id AS other FROM party_ok
+    UNION SELECT r.party_id, p.other FROM reach r JOIN pairs p ON r.other = p.party_id)
+SELECT r.party_id, min(r.other) AS master_party_id, COUNT(*) AS group_size,
+    coalesce(bool_or(k.kyc_status = 'REVIEW' OR k.pep_flag OR NOT k.sanctions_checked), false)
+        AS group_review_required
+FROM reach r JOIN party_ok k ON r.other = k.party_id GROUP BY r.party_id"""
+
 REJECTION_CASCADE_SQL = _with("""
 SELECT 'CR003' AS rule_id, 'claim' AS entity, COUNT(*) AS failed,
     COUNT(*) FILTER (WHERE policy_id IN (SELECT policy_id FROM c_policy WHERE policy_id IS NOT NULL)) AS parent_quarantined,
@@ -486,4 +558,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reinsurance_ceded": CEDED_REINSURANCE_SQL,
     "sample_rows": CLAIM_REVIEW_SAMPLE_SQL,
     "rejection_cascade": REJECTION_CASCADE_SQL,
+    "claim_history": CLAIM_HISTORY_SQL,
+    "earned_premium": EARNED_PREMIUM_SQL,
+    "party_matching": PARTY_MATCHES_SQL,
 }
