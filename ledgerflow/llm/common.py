@@ -1,25 +1,17 @@
-"""Helpers that the text operators share: staging tables, mapping Arrow batches, components."""
+"""Helpers that the text operators share, next to the library's own for staging and components."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.store import checkpoint_root
+from ledgerflow.functions.graph import components
+from ledgerflow.sources.store import staged
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the cluster's shared checkpoint folder and read back.
-
-    Later steps read the files, so a lost executor never repeats the work behind them.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["components", "map_batches", "staged", "utf8"]
 
 
 def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]],
@@ -40,37 +32,3 @@ def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]],
 def utf8(column: str = "text"):
     """The text's UTF-8 bytes; a null text counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
-
-
-def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """Connected components of an undirected graph: (node, component), component the smallest
-    node reachable. ``edges`` has two long columns, ``a`` and ``b``; nodes without an edge
-    do not appear.
-
-    Alternates two contractions until the edges no longer change: every node's larger
-    neighbours are linked to its smallest neighbour, then every node's smaller neighbours
-    are. That ends in stars around the smallest nodes after a logarithmic number of rounds.
-    Every step is a grouped minimum (combined before the shuffle) and a join back, so a node
-    with very many links is never gathered in one task.
-    """
-    stars = staged(edges.filter("a <> b").selectExpr("greatest(a, b) node", "least(a, b) parent")
-                   .distinct(), "edges")
-    for _ in range(max_rounds):
-        both = stars.unionByName(stars.selectExpr("parent node", "node parent"))
-        low = both.groupBy("node").agg(F.min("parent").alias("low"))
-        large = (both.join(low, "node").filter("parent > node")
-                 .selectExpr("parent node", "least(low, node) parent").distinct())
-        large = staged(large, "large-stars")
-        low = large.groupBy("node").agg(F.min("parent").alias("low"))
-        small = (large.join(low, "node").filter("parent <> low")
-                 .selectExpr("parent node", "low parent")
-                 .unionByName(low.selectExpr("node", "low parent")).distinct())
-        small = staged(small, "small-stars")
-        changed = small.exceptAll(stars).limit(1).count() or stars.exceptAll(small).limit(1).count()
-        stars = small
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return stars.selectExpr("node", "parent component").unionByName(
-        stars.selectExpr("parent node", "parent component").distinct())
