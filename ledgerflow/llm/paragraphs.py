@@ -5,13 +5,17 @@ follow each other are wrapped text and count as one paragraph. The MinHash signa
 of ``MIN_WORDS`` words or more, over five-word shingles, is cut into ten bands of three hashes: two
 paragraphs of Jaccard similarity 0.8 share a band with probability 0.9992. Those that share one are
 compared by exact Jaccard similarity of their shingles, and links of 0.8 and more are joined to
-components. Shorter paragraphs are grouped if they are equal. In each group the first paragraph
-(smallest doc_id, then furthest up) stays and the others are removed.
+components. In each group the first paragraph (smallest doc_id, then furthest up) stays and the
+others are removed.
+
+Shorter paragraphs are grouped if they are equal. They are listed but stay: a heading or list item
+that many documents use is no copied text. They go only as part of a longer passage that repeats.
 
 What stays is searched for passages that repeat inside otherwise different text. Of every 13
 runs of 12 words that follow each other, the one with the smallest hash is an anchor, so a passage
 has the same anchors whatever surrounds it, and one of 24 words or more has at least one. The first
 place of an anchor stays, the others are removed, and neighbouring anchors are joined to one span.
+A span within one short paragraph stays too.
 Anchors run across line breaks, so wrapping does not hide a passage.
 
 Equal paragraphs are one node from the start, so a passage that very many documents share is
@@ -203,8 +207,10 @@ def _similar(rows: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _passages(found: DataFrame, removed: DataFrame) -> DataFrame:
     """Spans that repeat in the paragraphs that stay."""
-    every = found.select("doc_id", "text_hash", "paragraph", F.col("start").alias("from"),
-                         F.inline("anchors"))
+    every = (found.select("doc_id", "text_hash", "paragraph", F.col("start").alias("from"),
+                          F.col("end").alias("to"), F.inline("anchors"))
+             .withColumn("lone", (F.col("to") - F.col("from") < MIN_WORDS) & (F.col("end") <= F.col("to")))
+             .drop("to"))
     often = every.groupBy("hash").agg(F.count("*").alias("copies")).filter("copies > 1")
     repeated = every.join(often.select("hash"), "hash")
     gone = removed.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("of"),
@@ -223,8 +229,11 @@ def _passages(found: DataFrame, removed: DataFrame) -> DataFrame:
             .withColumn("span", F.sum("apart").over(text))
             .groupBy("doc_id", "text_hash", "span", "removed")
             .agg(F.min(F.struct("start", "paragraph", "kept")).alias("head"),
-                 F.max("end").alias("end"))
-            .select("doc_id", "head.paragraph", "head.start", "end", "head.kept", "removed"))
+                 F.max("end").alias("end"), F.every("lone").alias("lone"),
+                 F.min("kept.doc_id").eqNullSafe(F.max("kept.doc_id")).alias("one_source"))
+            .select("doc_id", "head.paragraph", "head.start", "end", "head.kept", (
+                F.col("removed") & (~F.col("lone") | F.col("one_source") & (
+                    F.col("end") - F.col("head.start") >= MIN_WORDS))).alias("removed")))
 
 
 def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
@@ -248,7 +257,8 @@ def duplicate_paragraphs(docs: DataFrame) -> DataFrame:
     firsts = clusters.groupBy("component").agg(F.min("first").alias("kept"))
     kept = clusters.select("node", "component").join(firsts, "component").select("node", "kept")
     whole = staged(found.drop("bands", "anchors").join(kept, "node").withColumn(
-        "removed", ~place.eqNullSafe(F.col("kept"))), "repeated-paragraphs")
+        "removed", ~place.eqNullSafe(F.col("kept")) & (F.col("end") - F.col("start") >= MIN_WORDS)),
+        "repeated-paragraphs")
     columns = ["doc_id", "paragraph", F.col("kept.doc_id").alias("first_doc_id"),
                F.col("kept.paragraph").alias("first_paragraph"), "removed", "start", "end"]
     return whole.select(*columns, F.lit(True).alias("whole")).unionByName(

@@ -121,8 +121,9 @@ def test_paragraph_groups_equal_all_pairs(documents, monkeypatch, block):
              for i, text in rows for n, line in enumerate((text or "").split("\n")) if line.split()}
     component = smallest_reachable(sorted(texts), lambda a, b: len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]))
     sizes = list(component.values())
-    want = {(*place, *first, place != first) for place, first in component.items() if sizes.count(first) > 1}
-    assert (99, 1, 99, 0, True) in want
+    want = {(*place, *first, place != first and place[0] != 99)  # short lines are listed, but stay
+            for place, first in component.items() if sizes.count(first) > 1}
+    assert (99, 1, 99, 0, False) in want
     found = paragraphs.duplicate_paragraphs(documents(rows)).filter("whole").collect()
     assert {tuple(r)[:5] for r in found} == want
     assert paragraphs.duplicate_paragraphs(documents([])).count() == 0
@@ -135,8 +136,20 @@ def test_short_and_wrapped_paragraphs(documents):
     def wrapped(width):
         return "\n".join(" ".join(long[i:i + width]) for i in range(0, 60, width))
     rows = [(1, f"{short}\n\n{wrapped(10)}"), (2, f"{wrapped(12)}\n \n{short}\n")]
+    found = {tuple(r) for r in paragraphs.duplicate_paragraphs(documents(rows)).collect()}
+    assert {r for r in found if r[4]} == {(2, 0, 1, 2, True, 0, 60, True)}
+    assert (2, 6, 1, 0, False, 60, 69, True) in found
+
+
+def test_short_lines_go_only_inside_a_longer_repeated_block(documents):
+    rng = random.Random(15)
+    lines = [" ".join(invented(rng, n)) for n in (20, 7, 16, 22)]
+    heading = " ".join(invented(rng, 18))
+    rows = [(i, "\n".join([" ".join(invented(rng, 40)), heading, " ".join(invented(rng, 40))])) for i in range(4)]
+    rows += [(i, "\n".join([" ".join(invented(rng, 30)), *lines, " ".join(invented(rng, 30))])) for i in (5, 6)]
     found = paragraphs.duplicate_paragraphs(documents(rows)).filter("removed").collect()
-    assert {tuple(r) for r in found} == {(2, 0, 1, 2, True, 0, 60, True), (2, 6, 1, 0, True, 60, 69, True)}
+    assert [(r.doc_id, r.first_doc_id, r.whole) for r in found] == [(6, 5, False)]
+    assert 30 <= found[0].start <= 42 and 83 <= found[0].end <= 95
 
 
 def test_passages_inside_other_text(documents):
