@@ -19,6 +19,7 @@ them. Records that repeat inside a group are settled there, so a passage that ve
 documents share arrives once for each group, not for each document.
 
 A null text counts as empty. Rows that repeat a doc_id are separate documents, ordered by text.
+Those without an id come last, in a fixed order, and are spread over the groups by their text.
 """
 
 from __future__ import annotations
@@ -247,7 +248,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("bytes"))
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     n_groups, n_buckets = total // GROUP_BYTES + 1, total // BUCKET_BYTES + 1
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).cast("int"))
+    grouped = rows.withColumn("group", F.pmod(
+        F.xxhash64(F.coalesce("doc_id", F.xxhash64("bytes"))), F.lit(n_groups)).cast("int"))
 
     def list_anchors(table: pa.Table) -> pa.Table:
         group = table["group"][0].as_py()
@@ -290,8 +292,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def sort_suffixes(table: pa.Table) -> pa.Table:
         records = np.concatenate([np.frombuffer(b, layout.record)
                                   for b in table["records"].to_pylist()])
-        records = records[np.lexsort((records["at"], records["row"], records["doc"],
-                                      records["anchor"]))]
+        records = records[np.lexsort((records["at"], records["group"], records["row"],
+                                      records["doc"], records["anchor"]))]
         new = np.r_[True, records["anchor"][1:] != records["anchor"][:-1]]
         alone = new & np.r_[new[1:], True]
         records, new = records[~alone], np.flatnonzero(new[~alone])

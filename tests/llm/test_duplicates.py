@@ -107,6 +107,18 @@ def test_suffix_order_is_alphabetical():
     assert shared[0] == -1 and shared.max() == 12
 
 
+def test_documents_without_id_are_spread_and_keep_one_copy(documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 2_000)
+    rng = random.Random(16)
+    shared = " ".join(invented(rng, 40)).encode()
+    own = [" ".join(invented(rng, 30)).encode() for _ in range(40)]
+    rows = [(None, (text + b"|" + shared + b"|").decode()) for text in own]
+    kept = [bytes(r.kept) for r in suffix_dedup.remove_repeats(documents(rows)).collect()]
+    assert len(kept) == 40 and sum(shared in k for k in kept) == 1
+    # Texts that end in the same letters repeat these too, together with what follows.
+    assert all(sum(text[:-8] in k for k in kept) == 1 for text in own)
+
+
 @pytest.mark.parametrize("block", [paragraphs.BLOCK, 2])
 def test_paragraph_groups_equal_all_pairs(documents, monkeypatch, block):
     monkeypatch.setattr(paragraphs, "BLOCK", block)
