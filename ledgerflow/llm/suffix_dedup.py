@@ -14,9 +14,13 @@ a smaller id, or further left in the same one) is removed. Strings are judged on
 3. Strings are equal if their right and left parts lie in the same run of either order. All but
    the first are repeats.
 
-Texts are spread over groups of bounded size once, and that shuffle serves all three passes over
-them. Records that repeat inside a group are settled there, so a passage that very many
-documents share arrives once for each group, not for each document.
+An anchor with very many records, such as one at the edge of a passage that many documents share,
+would fill a task. Its strings are hashed whole instead, and only those that occur twice travel, each
+to the task of its own hash.
+
+Texts are spread over groups of bounded size once, and that shuffle serves every pass over them.
+Records that repeat inside a group are settled there, so a passage that very many documents share
+arrives once for each group, not for each document. Long texts are read in pieces that overlap.
 
 A null text counts as empty. Rows that repeat a doc_id are separate documents, ordered by text.
 Those without an id come last, in a fixed order, and are spread over the groups by their text.
@@ -24,6 +28,9 @@ Those without an id come last, in a fixed order, and are spread over the groups
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +43,8 @@ LENGTH, GRAM = 100, 32
 GROUP_BYTES, BUCKET_BYTES = 8 << 20, 32 << 20
 #: Bytes hashed at a time, and records sorted at a time.
 CHUNK, SORT_ROWS = 1 << 20, 20_000
+#: An anchor that occurs more often is split by whole strings.
+HOT_ANCHOR = 20_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 POSITION_BITS = 24
 NO_ID = np.iinfo(np.int64).max
@@ -119,29 +128,69 @@ class Layout:
 
 
 SPAN = np.dtype([("row", "i8"), ("start", "i8"), ("end", "i8")])
-
-
-def anchors(texts: list[bytes], layout: Layout):
-    """Yields, for a few texts at a time: the joined text, and for each run of strings with a
-    common anchor its text's number, the anchor's hash and place, and the first and last start."""
-    number = 0
-    while number < len(texts):
-        chunk, size = [], 0
-        while number + len(chunk) < len(texts) and (not chunk or size < CHUNK):
-            size += len(texts[number + len(chunk)])
-            chunk.append(texts[number + len(chunk)])
-        sizes = np.array([len(t) for t in chunk])
-        number += len(chunk)
-        if size < layout.length:
-            continue
-        joined = np.frombuffer(b"".join(chunk), np.uint8)
+COUNTED = np.dtype([("hash", "u8"), ("count", "u4")])
+
+
+class Runs(NamedTuple):
+    """Runs of strings with a common anchor. Places count from the start of ``joined``; less
+    ``offset`` they count from the start of the text."""
+    joined: np.ndarray
+    prefix: np.ndarray
+    back: np.ndarray
+    offset: np.ndarray
+    row: np.ndarray
+    anchor: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    last: np.ndarray
+
+    def strings(self, hot: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the run, the start and the hash of every string in the ``hot`` runs."""
+        sizes = (self.last - self.start + 1)[hot]
+        run = np.repeat(hot, sizes)
+        start = self.start[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return run, start, _mix((self.prefix[start + length] - self.prefix[start]) * self.back[start])
+
+
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def _pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """(row, begin, bytes) of the texts, in lists of about CHUNK bytes. Pieces of a long text overlap,
+    so that each string lies in exactly one."""
+    some, size = [], 0
+    for row, text in enumerate(texts):
+        for begin in range(0, len(text) - length + 1, CHUNK):
+            some.append((row, begin, text[begin:begin + CHUNK + length - 1]))
+            size += len(some[-1][2])
+            if size >= CHUNK:
+                yield some
+                some, size = [], 0
+    if some:
+        yield some
+
+
+def anchors(texts: list[bytes], layout: Layout) -> Iterator[Runs]:
+    """The runs of strings with a common anchor, for a few texts at a time."""
+    mask = np.uint64((1 << POSITION_BITS) - 1)
+    for pieces in _pieces(texts, layout.length):
+        rows, begins = np.array([p[:2] for p in pieces], np.int64).T
+        sizes = np.array([len(p[2]) for p in pieces])
+        joined = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
+        size = len(joined)
         powers = _powers(int(BASE), size + 1)
         back = _powers(pow(int(BASE), -1, 1 << 64), size + 1)
         prefix = np.r_[np.uint64(0), np.cumsum((joined + np.uint64(1)) * powers[:-1])]
-        grams = (prefix[GRAM:] - prefix[:-GRAM]) * back[:size - GRAM + 1]
-        grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        grams ^= grams >> np.uint64(32)
-        mask = np.uint64((1 << max(POSITION_BITS, size.bit_length())) - 1)
+        grams = _mix((prefix[GRAM:] - prefix[:-GRAM]) * back[:size - GRAM + 1])
         least = (grams & ~mask) | np.arange(len(grams), dtype=np.uint64)
         span, want = 1, layout.reach + 1
         while span < want:
@@ -150,16 +199,14 @@ def anchors(texts: list[bytes], layout: Layout):
             span += step
         place = (least & mask).astype(np.int64)  # leftmost smallest piece of the string at i
         ends = np.cumsum(sizes)
-        text = np.repeat(np.arange(len(chunk)), sizes)[:len(place)]
+        text = np.repeat(np.arange(len(pieces)), sizes)[:len(place)]
         fits = np.arange(len(place)) + layout.length <= ends[text]
         new = np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])]
         start = np.flatnonzero(new & fits)
-        if not len(start):
-            continue
         last = np.minimum(np.r_[np.flatnonzero(new)[1:], len(place)][
             np.searchsorted(np.flatnonzero(new), start)] - 1, ends[text[start]] - layout.length)
-        yield (joined, (ends - sizes)[text[start]], text[start] + number - len(chunk),
-               grams[place[start]], place[start], start, last)
+        yield Runs(joined, prefix, back, (ends - sizes - begins)[text[start]], rows[text[start]],
+                   grams[place[start]], place[start], start, last)
 
 
 def _texts(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
@@ -178,37 +225,73 @@ def _parts(keys: np.ndarray, values: np.ndarray):
 
 
 def _records(ids: np.ndarray, texts: list[bytes], group: int, repeated: np.ndarray,
-             layout: Layout) -> np.ndarray:
-    """Records of the runs whose anchor occurs more than once in the corpus."""
-    found = []
-    for joined, offset, row, anchor, place, start, last in anchors(texts, layout):
-        at = np.searchsorted(repeated, anchor)
-        hit = np.flatnonzero(repeated[np.minimum(at, len(repeated) - 1)] == anchor)
-        out = np.zeros(len(hit), layout.record)
-        place, start, last = place[hit], start[hit], last[hit]
-        out["anchor"], out["row"], out["group"] = anchor[hit], row[hit], group
-        out["doc"], out["at"] = ids[row[hit]], place - offset[hit]
-        out["low"], out["high"] = place - last, place - start
-        around = place[:, None] + np.arange(-layout.reach, layout.length)
-        inside = (around >= start[:, None]) & (around < last[:, None] + layout.length)
-        out["bytes"] = np.where(inside, joined[np.where(inside, around, 0)], 0)
-        found.append(out)
-    return np.concatenate(found) if found else np.zeros(0, layout.record)
+             hot: np.ndarray, strings: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Records of the runs whose anchor occurs more than once in the corpus, and of the repeated
+    strings with a hot anchor; and the spans of those that only repeat an earlier record."""
+    found, done = [np.zeros(0, layout.record)], [np.zeros(0, SPAN)]
+
+    def settle(records: np.ndarray) -> np.ndarray:
+        first, repeat = _settle(records, layout)
+        again = records[repeat]
+        done.append(_merge(_spans(again, again["at"] - again["high"], again["at"] - again["low"],
+                                  layout.length)))
+        return first
+
+    for runs in anchors(texts, layout):
+        is_hot = _member(runs.anchor, hot)
+        run, start, string = runs.strings(np.flatnonzero(is_hot), layout.length)
+        known = _member(string, strings)
+        whole = np.flatnonzero(_member(runs.anchor, repeated) & ~is_hot)
+        every = np.r_[whole, run[known]]
+        starts, lasts = np.r_[runs.start[whole], start[known]], np.r_[runs.last[whole], start[known]]
+        keys = np.r_[runs.anchor[whole], string[known]]
+        for i in range(0, len(every), SORT_ROWS):
+            part = slice(i, i + SORT_ROWS)
+            at, first, last = every[part], starts[part, None], lasts[part, None]
+            place = runs.place[at, None]
+            out = np.zeros(len(at), layout.record)
+            out["anchor"], out["row"], out["group"] = keys[part], runs.row[at], group
+            out["doc"], out["at"] = ids[runs.row[at]], runs.place[at] - runs.offset[at]
+            out["low"], out["high"] = (place - last)[:, 0], (place - first)[:, 0]
+            around = place + np.arange(-layout.reach, layout.length)
+            inside = (around >= first) & (around < last + layout.length)
+            out["bytes"] = np.where(inside, runs.joined[np.where(inside, around, 0)], 0)
+            found.append(settle(out))
+    return settle(np.concatenate(found)), _merge(np.concatenate(done))
 
 
 def _settle(records: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """Splits records, in rank order, into first ones and whole repeats of an earlier one."""
-    content = records["bytes"].astype(np.uint64) @ _powers(int(BASE), records["bytes"].shape[1])
+    parts = [slice(i, i + SORT_ROWS) for i in range(0, len(records), SORT_ROWS)]
+    powers = _powers(int(BASE), records["bytes"].shape[1])
+    content = np.concatenate([np.zeros(0, np.uint64)] + [
+        records["bytes"][part].astype(np.uint64) @ powers for part in parts])
     content = (content * BASE + records["anchor"]) * BASE + (
         records["low"] * 256 + records["high"]).astype(np.uint64)
     _, first, which = np.unique(content, return_index=True, return_inverse=True)
-    twin = records[first[which]]
-    repeat = ((first[which] != np.arange(len(records))) & (twin["anchor"] == records["anchor"])
-              & (twin["low"] == records["low"]) & (twin["high"] == records["high"])
-              & (twin["bytes"] == records["bytes"]).all(axis=1))
+    twins = first[which]
+    repeat = twins != np.arange(len(records))
+    for part in parts:
+        own, twin = records[part], records[twins[part]]
+        repeat[part] &= ((twin["anchor"] == own["anchor"]) & (twin["low"] == own["low"])
+                         & (twin["high"] == own["high"])
+                         & (twin["bytes"] == own["bytes"]).all(axis=1))
     return records[~repeat], repeat
 
 
+def _merge(spans: np.ndarray) -> np.ndarray:
+    """The spans in order, with those that touch or overlap made one."""
+    if not len(spans):
+        return spans
+    spans = spans[np.lexsort((spans["start"], spans["row"]))]
+    begin, end = (spans["row"] << 32) + spans["start"], (spans["row"] << 32) + spans["end"]
+    reach = np.maximum.accumulate(end)
+    new = np.flatnonzero(np.r_[True, begin[1:] > reach[:-1]])
+    out = spans[new]
+    out["end"] = reach[np.r_[new[1:], len(spans)] - 1] & 0xFFFFFFFF
+    return out
+
+
 def _spans(records: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     out = np.zeros(len(records), SPAN)
     out["row"], out["start"], out["end"] = records["row"], first, last + length
@@ -251,40 +334,55 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     grouped = rows.withColumn("group", F.pmod(
         F.xxhash64(F.coalesce("doc_id", F.xxhash64("bytes"))), F.lit(n_groups)).cast("int"))
 
-    def list_anchors(table: pa.Table) -> pa.Table:
-        group = table["group"][0].as_py()
-        found = [a[3] for a in anchors(_texts(table)[1], layout)]
+    def by_bucket(group: int, found: list[np.ndarray]) -> pa.Table:
+        """The group's different hashes, those that occur in it more than once with their number."""
         unique, count = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]),
                                   return_counts=True)
-        out = [(bucket, group, unique[i][count[i] == 1].tobytes(), unique[i][count[i] > 1].tobytes())
-               for bucket, i in _parts(unique % np.uint64(n_buckets), np.arange(len(unique)))]
+        out = []
+        for bucket, i in _parts(unique % np.uint64(n_buckets), np.arange(len(unique))):
+            often = i[count[i] > 1]
+            counted = np.zeros(len(often), COUNTED)
+            counted["hash"], counted["count"] = unique[often], count[often]
+            out.append((bucket, group, unique[i][count[i] == 1].tobytes(), counted.tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(
             zip(*out) if out else [()] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
             ["bucket", "group", "once", "often"])
 
+    def list_anchors(table: pa.Table) -> pa.Table:
+        return by_bucket(table["group"][0].as_py(),
+                         [runs.anchor for runs in anchors(_texts(table)[1], layout)])
+
+    def list_hot_strings(table: pa.Table, lists: pa.Table) -> pa.Table:
+        hot = np.sort(np.frombuffer(b"".join(lists["hot"].to_pylist()), np.uint64))
+        if not table.num_rows or not len(hot):
+            return by_bucket(0, [])
+        return by_bucket(table["group"][0].as_py(), [
+            runs.strings(np.flatnonzero(_member(runs.anchor, hot)), length)[2]
+            for runs in anchors(_texts(table)[1], layout)])
+
     def find_repeated(table: pa.Table) -> pa.Table:
         once = [np.frombuffer(b, np.uint64) for b in table["once"].to_pylist()]
-        often = [np.frombuffer(b, np.uint64) for b in table["often"].to_pylist()]
-        unique, count = np.unique(np.concatenate(once + [np.unique(o) for o in often]),
-                                  return_counts=True)
-        repeated = np.union1d(unique[count > 1], np.concatenate(often))
-        lists = [np.union1d(a[np.isin(a, repeated)], b).tobytes() for a, b in zip(once, often)]
-        return pa.table([table["group"], pa.array(lists, pa.binary())], ["group", "repeated"])
+        often = [np.frombuffer(b, COUNTED) for b in table["often"].to_pylist()]
+        counted = np.concatenate(often)
+        unique, which = np.unique(np.concatenate([*once, counted["hash"]]), return_inverse=True)
+        total = np.bincount(which, np.r_[np.ones(len(which) - len(counted)), counted["count"]])
+        repeated, hot = unique[total > 1], unique[total > HOT_ANCHOR]
+        lists = [np.r_[a[_member(a, repeated)], b["hash"]] for a, b in zip(once, often)]
+        return pa.table([table["group"], pa.array([a.tobytes() for a in lists], pa.binary()),
+                         pa.array([a[_member(a, hot)].tobytes() for a in lists], pa.binary())],
+                        ["group", "repeated", "hot"])
 
     def make_records(table: pa.Table, lists: pa.Table) -> pa.Table:
         out: list[tuple] = []
         if table.num_rows and lists.num_rows:
             group = table["group"][0].as_py()
-            repeated = np.sort(np.frombuffer(b"".join(lists["repeated"].to_pylist()), np.uint64))
-            if len(repeated):
-                every = _records(*_texts(table), group, repeated, layout)
-                first, repeat = _settle(every, layout)
-                again = every[repeat]
-                done = _spans(again, again["at"] - again["high"], again["at"] - again["low"],
-                              length).tobytes()
-                for bucket, part in _parts(first["anchor"] % np.uint64(n_buckets), first):
-                    out.append((bucket, group, part.tobytes(), done))
-                    done = b""
+            first, done = _records(*_texts(table), group, *(
+                np.sort(np.frombuffer(b"".join(lists[name].to_pylist()), np.uint64))
+                for name in ("repeated", "hot", "strings")), layout)
+            spans = done.tobytes()
+            for bucket, part in _parts(first["anchor"] % np.uint64(n_buckets), first):
+                out.append((bucket, group, part.tobytes(), spans))
+                spans = b""
         return pa.table([pa.array(c, t) for c, t in zip(
             zip(*out) if out else [()] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
             ["bucket", "group", "records", "spans"])
@@ -294,10 +392,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                   for b in table["records"].to_pylist()])
         records = records[np.lexsort((records["at"], records["group"], records["row"],
                                       records["doc"], records["anchor"]))]
-        new = np.r_[True, records["anchor"][1:] != records["anchor"][:-1]]
-        alone = new & np.r_[new[1:], True]
-        records, new = records[~alone], np.flatnonzero(new[~alone])
         out = [(g, s) for g, s in zip(table["group"].to_pylist(), table["spans"].to_pylist()) if s]
+        first, repeat = _settle(records, layout)
+        again = records[repeat]
+        spans = _spans(again, again["at"] - again["high"], again["at"] - again["low"], length)
+        out += [(g, part.tobytes()) for g, part in _parts(again["group"], spans)]
+        new = np.r_[True, first["anchor"][1:] != first["anchor"][:-1]][:len(first)]
+        alone = new & np.r_[new[1:], True]
+        records, new = first[~alone], np.flatnonzero(new[~alone])
         start = 0
         while start < len(records):  # whole anchors, about SORT_ROWS records at a time
             later = new[np.searchsorted(new, start + SORT_ROWS):]
@@ -310,14 +412,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def cut_spans(table: pa.Table, lists: pa.Table) -> pa.Table:
         ids, texts = _texts(table)
-        spans = np.frombuffer(b"".join(lists["spans"].to_pylist()), SPAN)
-        spans = spans[np.lexsort((spans["start"], spans["row"]))]
-        removed: list[list[list[int]]] = [[] for _ in texts]
-        for row, start, end in spans.tolist():
-            if removed[row] and start <= removed[row][-1][1]:
-                removed[row][-1][1] = max(end, removed[row][-1][1])
-            else:
-                removed[row].append([start, end])
+        removed: list[list[tuple[int, int]]] = [[] for _ in texts]
+        for row, start, end in _merge(
+                np.frombuffer(b"".join(lists["spans"].to_pylist()), SPAN)).tolist():
+            removed[row].append((start, end))
         kept = []
         for text, cuts in zip(texts, removed):
             edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
@@ -330,10 +428,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     by_group = grouped.groupBy("group")
-    repeated = (by_group.applyInArrow(
-        list_anchors, "bucket int, group int, once binary, often binary")
-        .groupBy("bucket").applyInArrow(find_repeated, "group int, repeated binary"))
-    spans = (by_group.cogroup(repeated.groupBy("group")).applyInArrow(
+    listed, lists = "bucket int, group int, once binary, often binary", (
+        "group int, repeated binary, hot binary")
+    repeated = (by_group.applyInArrow(list_anchors, listed)
+                .groupBy("bucket").applyInArrow(find_repeated, lists))
+    strings = (by_group.cogroup(repeated.groupBy("group")).applyInArrow(list_hot_strings, listed)
+               .groupBy("bucket").applyInArrow(find_repeated, lists))
+    known = repeated.withColumn("strings", F.lit(b"")).unionByName(strings.select(
+        "group", F.lit(b"").alias("repeated"), F.lit(b"").alias("hot"),
+        F.col("repeated").alias("strings")))
+    spans = (by_group.cogroup(known.groupBy("group")).applyInArrow(
         make_records, "bucket int, group int, records binary, spans binary")
         .groupBy("bucket").applyInArrow(sort_suffixes, "group int, spans binary"))
     return by_group.cogroup(spans.groupBy("group")).applyInArrow(

@@ -74,8 +74,9 @@ def plain_removal(texts, length=100):
     return kept
 
 
-@pytest.mark.parametrize("small_tasks", [False, True])
-def test_substring_removal_equals_plain_search(documents, monkeypatch, small_tasks):
+@pytest.mark.parametrize("small_tasks, hot", [(False, 20_000), (True, 20_000), (True, 3), (False, 0)])
+def test_substring_removal_equals_plain_search(documents, monkeypatch, small_tasks, hot):
+    monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", hot)  # 3 and 0 split anchors by whole strings
     if small_tasks:  # the same texts over many groups, buckets and sorts
         monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 3000)
         monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 9000)
@@ -99,6 +100,13 @@ def test_substring_removal_of_repeated_rows_and_no_rows(documents):
     assert suffix_dedup.remove_repeats(documents([])).count() == 0
 
 
+def test_substring_removal_in_a_text_longer_than_a_piece(documents):
+    text = "".join(random.Random(2).choices("abcdefgh ", k=1_200_000))
+    texts = [text[:300] + text[1_048_400:1_048_800], text + text[5_000:5_500] + text[1_048_500:1_048_700]]
+    found = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(documents(enumerate(texts))).collect()}
+    assert [found[0], found[1]] == plain_removal([t.encode() for t in texts])
+
+
 def test_suffix_order_is_alphabetical():
     rng = np.random.default_rng(0)
     rows, group = rng.integers(0, 2, (400, 12), np.uint8), np.sort(rng.integers(0, 9, 400))
