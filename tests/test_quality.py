@@ -79,3 +79,18 @@ def test_suite_shape():
     assert len(ids) == len(set(ids)) == 30
     assert sum(1 for rules in SUITE.values() for r in rules if r.severity == "MEDIUM") == 8
     assert all(rules[0].rule_type == "NOT_NULL" for rules in SUITE.values())
+
+
+def test_references_are_checked_without_moving_the_rows(spark):
+    claims = spark.createDataFrame([("c1", "p1"), ("c2", "p2"), ("c3", None), ("c4", "p2")],
+                                   "claim_id string, policy_id string")
+    policies = spark.createDataFrame([("p1",), (None,)], "policy_id string")
+    rules = [rule for rule in SUITE["claim"] if rule.parent]
+
+    def flags(**how):
+        return flag_rows(claims, rules, {"policy": policies}, **how)
+    expected = [("c1", "PASS"), ("c2", "FAIL"), ("c3", "PASS"), ("c4", "FAIL")]
+    for how in ({}, {"raw": claims}, {"raw": claims, "max_absent": 0}):
+        assert sorted((r["claim_id"], r["_dq_status"]) for r in flags(**how).collect()) == expected
+    plan = flags(raw=claims)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "_salt" not in plan

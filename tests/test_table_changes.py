@@ -18,3 +18,16 @@ def test_changes_by_key_and_by_batch(spark):
     replaced = T.replace_batch(old, new, "batch", "y")
     assert state(replaced) == [("a", 1, "x"), ("b", 2, "x"), ("b", 9, "y"), ("c", 9, "y")]
     assert state(T.replace_batch(replaced, new, "batch", "y")) == state(replaced)
+
+
+def test_only_rows_of_repeated_keys_are_moved(spark):
+    rows = spark.createDataFrame(
+        [("a", "2025-01-01", 1), ("a", "2025-01-02", 2), ("b", "2025-01-01", 3), ("c", "2025-01-01", 4),
+         ("c", "2025-01-01", 4), (None, "2025-01-01", 5), (None, "2025-01-03", 6)], "k string, at string, v int")
+    newest = T.latest_by_few(rows, "k", ["at"])
+    expected = sorted(map(str, T.latest_by(rows, ["k"], ["at"]).collect()))
+    assert sorted(map(str, newest.collect())) == expected and len(expected) == 4
+    assert sorted(map(str, T.latest_by_few(rows, "k", ["at"], max_repeated=1).collect())) == expected
+    plan = newest._jdf.queryExecution().sparkPlan().toString()
+    once, repeated = plan.index("LeftAnti"), plan.index("SortAggregate")
+    assert once < repeated < plan.index("LeftSemi")  # rows that occur once reach no aggregate
