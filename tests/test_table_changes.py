@@ -31,3 +31,10 @@ def test_only_rows_of_repeated_keys_are_moved(spark):
     plan = newest._jdf.queryExecution().sparkPlan().toString()
     once, repeated = plan.index("LeftAnti"), plan.index("SortAggregate")
     assert once < repeated < plan.index("LeftSemi")  # rows that occur once reach no aggregate
+
+
+def test_tables_are_written_in_a_compact_codec(spark, tmp_path):
+    from ledgerflow.sources.store import TableStore
+
+    TableStore(spark, str(tmp_path), fresh=True).write_at("t", spark.range(3))
+    assert list(tmp_path.glob("t/*.zstd.parquet"))
