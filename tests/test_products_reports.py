@@ -71,3 +71,12 @@ def test_kpis_are_ratios_of_sums(spark):
     tb = _tb(spark, [("REVENUE", "1000"), ("EXPENSE", "150"), ("LOSS", "400"), ("RESERVE", "200")])
     k = R.finance_kpis(R.finance_report(tb)).collect()[0]
     assert k["claims_cost"] == Decimal("600.00") and k["combined_ratio"] == 0.75
+
+
+def test_lookups_of_a_fact_read_only_the_columns_it_holds(spark, tmp_path):
+    spark.createDataFrame([(*_claim("A", "5"), "2025-09-01")], CLAIM + ", extract_ts string") \
+        .write.parquet(f"{tmp_path}/claim")
+    fact = D.fact_claim(spark.read.parquet(f"{tmp_path}/claim"), spark.createDataFrame([], FNOL),
+                        spark.createDataFrame([("Y", "Insured Ltd", "LOW")], PARTY))
+    assert fact.first()["insured_name"] == "Insured Ltd"
+    assert "extract_ts" not in fact._jdf.queryExecution().sparkPlan().toString()
