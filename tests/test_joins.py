@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import joins as J
 from ledgerflow.functions.joins import bounded_broadcast, hot_keys, skew_safe_lookup
 
 
@@ -39,3 +40,21 @@ def test_bounded_broadcast_only_below_bound(spark):
     small = spark.range(10)
     assert bounded_broadcast(small, 10) is not small
     assert bounded_broadcast(small, 9) is small
+
+
+def test_listed_keys_are_broadcast_even_if_spark_would_move_the_large_table(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
+    keys = spark.createDataFrame([("b",), ("b",), ("c",), (None,)], "k string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        for limit, moved in ((J.LISTED_KEYS, False), (2, True)):
+            monkeypatch.setattr(J, "LISTED_KEYS", limit)
+            listed, others = J.among(rows, keys, "k"), J.among(rows, keys, "k", how="left_anti")
+            assert sorted(r["v"] for r in listed.collect()) == [2, 3]
+            assert sorted(r["v"] for r in others.collect()) == [1, 4]
+            plan = listed._jdf.queryExecution().sparkPlan().toString()
+            assert ("SortMergeJoin" in plan) == moved
+    finally:
+        spark.conf.set(threshold, before)
