@@ -1,4 +1,7 @@
 """The base load's ledger lines."""
+from datetime import date
+
+from ledgerflow.operators import late as L
 from ledgerflow.operators import ledger as G
 
 
@@ -16,3 +19,20 @@ def test_lines_dealt_by_month_are_the_same_and_derive_columns_afterwards(spark):
         "POLICY-P1-4000-ORIGINAL-2025-01", "Gross Written Premium", "REVENUE", "2025-01")
     moved = dealt._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
     assert "gl_id" not in moved and "Gross Written Premium" not in moved
+
+
+def test_positions_of_the_base_load_are_its_claim_lines_and_need_no_shuffle(spark):
+    source = "policy_id string, line_of_business string, region string, currency string, "
+    policies = spark.createDataFrame([("P1", "Marine", "US", "USD", 10.0, date(2025, 1, 31))],
+                                     source + "gross_written_premium double, inception_date date")
+    fees = spark.createDataFrame([], source + "fee_id string, fee_type string, amount double, billed_date date")
+    claims = spark.createDataFrame(
+        [("P1", "Marine", "US", "USD", "C1", 5.0, 7.0, date(2025, 2, 1), date(2025, 3, 1)),
+         ("P1", "Marine", "US", None, "C2", 5.0, 0.0, None, date(2025, 3, 1))],
+        source + "claim_id string, paid_amount double, reserve_amount double, loss_date date, report_date date")
+    gl = G.gl_detail(policies, fees, claims)
+    positions = L.base_positions(gl)
+    assert positions.schema.simpleString() == L.condensed_lines(gl).schema.simpleString()
+    assert sorted(map(str, positions.collect())) == sorted(map(str, L.condensed_lines(gl).collect()))
+    assert positions.count() == 3
+    assert "Exchange" not in positions._jdf.queryExecution().executedPlan().toString()
