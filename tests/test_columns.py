@@ -2,7 +2,8 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import iso_date, mean_half_up, money, period, ratio_half_up
+from ledgerflow.functions.columns import (
+    iso_date, mean_half_up, money, period, ratio_half_up, row_ratio_half_up)
 
 
 def _half_up(n: Decimal, d: Decimal, k: int) -> float:
@@ -81,3 +82,13 @@ def test_ratio_matches_decimal_arithmetic_on_random_values(spark):
             by_k[(r["n"], r["d"], k)] = r["r"]
     for n, d, k in rows:
         assert by_k[(n, d, k)] == _half_up(n, d, k), (n, d, k)
+
+
+def test_ratio_of_rows_equals_the_exact_one(spark):
+    pairs = [(1.0, 3.0), (-2.0, 3.0), (0.00005, 1.0), (-0.00005, 1.0), (1.00005, 1.0), (1.25, 1000.0), (-1e-9, 7.0),
+             (0.0, 5.0), (5.0, 0.0), (None, 2.0), (2.0, None), (3e9, 7.0), (0.3, 0.0007), (1e-12, 1e-12),
+             (329408.48, 333632.93), (-1.5, -4.0)]
+    df = spark.createDataFrame(pairs, "n double, d double")
+    for digits in (4, 6):
+        rows = df.select(row_ratio_half_up("n", "d", digits), ratio_half_up("n", "d", digits, scale=10)).collect()
+        assert [str(r[0]) for r in rows] == [str(r[1]) for r in rows]
