@@ -92,3 +92,9 @@ def test_ratio_of_rows_equals_the_exact_one(spark):
     for digits in (4, 6):
         rows = df.select(row_ratio_half_up("n", "d", digits), ratio_half_up("n", "d", digits, scale=10)).collect()
         assert [str(r[0]) for r in rows] == [str(r[1]) for r in rows]
+
+
+def test_dates_are_read_without_a_date_format(spark):
+    df = spark.createDataFrame([("2024-02-29\n",), ("0001-01-01",)], "t string").select(iso_date("t").alias("d"))
+    assert [str(r[0]) for r in df.collect()] == ["None", "0001-01-01"]
+    assert "gettimestamp" not in df._jdf.queryExecution().analyzed().toString().lower()

@@ -103,3 +103,8 @@ def test_scorecards_cover_all_quotes_and_policies(spark, data_dir):
     total = Q.producer_scorecard(spark, raw).agg(F.sum("quotes"), F.sum("policies"), F.sum("premium")).first()
     policies = p.clean("policy").agg(F.count("*"), F.sum("gross_written_premium")).first()
     assert tuple(total) == (p.clean("quote").count(), *policies)
+
+
+def test_checked_rows_are_written_as_they_come(spark, data_dir):
+    p = Q.pipeline_for(spark, f"{data_dir}/sf0.001")
+    assert not any("_dq_status=" in file for file in p.flagged("claim").inputFiles())
