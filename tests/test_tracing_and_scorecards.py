@@ -105,6 +105,12 @@ def test_scorecards_cover_all_quotes_and_policies(spark, data_dir):
     assert tuple(total) == (p.clean("quote").count(), *policies)
 
 
+def test_extracts_are_checked_again_with_known_repeated_keys(spark, data_dir):
+    p = Q.pipeline_for(spark, f"{data_dir}/sf0.001")
+    p.organized()
+    assert p.repeated_keys("claim") is p.repeated_keys("claim")
+
+
 def test_checked_rows_are_written_as_they_come(spark, data_dir):
     p = Q.pipeline_for(spark, f"{data_dir}/sf0.001")
     assert not any("_dq_status=" in file for file in p.flagged("claim").inputFiles())
