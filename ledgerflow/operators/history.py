@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.conform import claim_columns, dedup_latest
 from ledgerflow.schemas import ENTITY_KEYS
+from ledgerflow.sources.tables import latest_by_few
 
 #: The raw amount behind each account of the ledger, by table.
 POSTED_AMOUNTS = {
@@ -42,13 +43,17 @@ def claim_history(*extracts: DataFrame) -> DataFrame:
             .withColumnRenamed("extract_ts", "valid_from").select(*CLAIM_VERSION_COLUMNS))
 
 
-def posted_sources(entity: str, landed: DataFrame, flagged: DataFrame) -> DataFrame:
+def posted_sources(entity: str, landed: DataFrame, flagged: DataFrame,
+                   repeated: DataFrame | None = None) -> DataFrame:
     """The newest landed row of every key: where and when it was extracted, its raw amount for each
-    account, and the rules it fails. ``flagged`` has one checked row per key."""
+    account, and the rules it fails. ``flagged`` has one checked row per key. Of a stored table whose
+    ``repeated`` keys are known, only their rows are moved whole to find the newest."""
     key = ENTITY_KEYS[entity]
     amounts = F.create_map(*[x for account, column in POSTED_AMOUNTS[entity].items()
                              for x in (F.lit(account), F.col(column))])
-    newest = dedup_latest(landed.filter(F.col(key).isNotNull()), key)
+    keyed = landed.filter(F.col(key).isNotNull())
+    newest = (dedup_latest(keyed, key) if repeated is None
+              else latest_by_few(keyed, key, ["extract_ts"], repeated=repeated))
     return (newest.select(F.col(key).alias("source_key"), "source_system", "extract_ts",
                           amounts.alias("_amounts"))
             .join(flagged.select(F.col(key).alias("source_key"),
