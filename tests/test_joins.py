@@ -58,3 +58,13 @@ def test_listed_keys_are_broadcast_even_if_spark_would_move_the_large_table(spar
             assert ("SortMergeJoin" in plan) == moved
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_frequent_keys_of_a_stored_table_are_found_by_groups(spark):
+    fees, _ = _frames(spark)
+    for threshold in (1, 10, 100, 1000):
+        found, expected = (sorted(map(tuple, hot_keys(fees, "policy_id", threshold, stored=s).collect()))
+                           for s in (True, False))
+        assert found == expected
+    # Only keys of groups that are large enough are counted one by one.
+    assert "LeftSemi" in hot_keys(fees, "policy_id", 10, stored=True)._jdf.queryExecution().sparkPlan().toString()
