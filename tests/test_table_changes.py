@@ -33,6 +33,12 @@ def test_only_rows_of_repeated_keys_are_moved(spark):
     assert once < repeated < plan.index("LeftSemi")  # rows that occur once reach no aggregate
 
 
+def test_repeated_keys_are_found_by_short_hashes(spark):
+    rows = spark.range(1000).selectExpr("concat('K', id % 900) k")
+    found = [r[0] for r in T.repeated_keys(rows, "k").collect()]
+    assert len(found) == 100 and 0 <= min(found) and max(found) < 1 << 40
+
+
 def test_tables_are_written_in_a_compact_codec(spark, tmp_path):
     from ledgerflow.sources.store import TableStore
 
